@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,11 +41,11 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(ok, t.try_cast("double"))
 
 
-def polynomial(r: Column, coefficients: Sequence[float]) -> Column:
-    """Horner evaluation of c0 + c1 r + c2 r^2 + ..."""
-    out = F.lit(coefficients[-1])
+def _horner(r: str, coefficients: Sequence[float]) -> str:
+    """SQL text of c0 + c1 r + c2 r^2 + ... in Horner form."""
+    out = repr(float(coefficients[-1]))
     for c in reversed(coefficients[:-1]):
-        out = out * r + F.lit(c)
+        out = f"({out}) * {r} + {float(c)!r}"
     return out
 
 
@@ -71,18 +71,26 @@ _AS241_F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.4875361
             2.04426310338993978564e-15]
 
 
-def normal_quantile(p: str | Column) -> Column:
-    """Standard normal quantile of p in (0, 1), as a column expression (AS 241)."""
-    p = col_of(p)
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * polynomial(r_central, _AS241_A) / polynomial(r_central, _AS241_B)
-    r = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
-    near = polynomial(r - 1.6, _AS241_C) / polynomial(r - 1.6, _AS241_D)
-    far = polynomial(r - 5.0, _AS241_E) / polynomial(r - 5.0, _AS241_F)
-    tail = F.when(r <= 5.0, near).otherwise(far)
-    tail = F.when(q < 0, -tail).otherwise(tail)
-    return F.when(F.abs(q) <= 0.425, central).otherwise(tail)
+def _normal_quantile_sql(q: str, rc: str, r: str) -> str:
+    """SQL text of the AS 241 quantile given q = p - 0.5, rc = 0.180625 - q², r = sqrt(-ln(min(p, 1 - p)))."""
+    central = f"({q} * ({_horner(rc, _AS241_A)}) / ({_horner(rc, _AS241_B)}))"
+    near = f"(({_horner(f'({r} - 1.6)', _AS241_C)}) / ({_horner(f'({r} - 1.6)', _AS241_D)}))"
+    far = f"(({_horner(f'({r} - 5.0)', _AS241_E)}) / ({_horner(f'({r} - 5.0)', _AS241_F)}))"
+    tail = f"(CASE WHEN {r} <= 5.0 THEN {near} ELSE {far} END)"
+    return f"CASE WHEN abs({q}) <= 0.425 THEN {central} WHEN {q} < 0 THEN -{tail} ELSE {tail} END"
+
+
+def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
+    """Add ``out``, the standard normal quantile of ``p`` in (0, 1) (AS 241, JVM-side)."""
+    helpers = {
+        "_nq_p": p,
+    }
+    staged = df.withColumns(helpers).withColumns({
+        "_nq_q": F.col("_nq_p") - 0.5,
+        "_nq_r": F.sqrt(-F.log(F.least(F.col("_nq_p"), 1.0 - F.col("_nq_p")))),
+    }).withColumn("_nq_rc", F.lit(0.180625) - F.col("_nq_q") * F.col("_nq_q"))
+    body = F.expr(_normal_quantile_sql("_nq_q", "_nq_rc", "_nq_r"))
+    return staged.withColumn(out, body).drop("_nq_p", "_nq_q", "_nq_rc", "_nq_r")
 
 
 def md5_bucket(key: str | Column, seed: int, buckets: int = 100) -> Column:

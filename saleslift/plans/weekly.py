@@ -368,3 +368,11 @@ def fill_missing_features(spark: SparkSession, root: str) -> DataFrame:
     """Covariates as numbers with every missing or unreadable value as 0."""
     feats = distinct_features(spark, root).select("store_id", "week_date", "temperature", "fuel_price", *TEXT_COVARIATES)
     return clean.fill_zero(clean.text_to_number_or_zero(feats, TEXT_COVARIATES), ["temperature", "fuel_price"])
+
+
+def approx_weekly_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch 10th, 50th and 90th percentiles of current weekly sales per store, exact counts."""
+    from saleslift.operators.quantiles import approx_quantiles
+
+    return approx_quantiles(current_sales(spark, root), ["store_id"], "weekly_sales", [0.1, 0.5, 0.9],
+                            ["p10", "p50", "p90"])

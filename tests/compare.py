@@ -21,12 +21,15 @@ def data_root(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+def duckdb_frame(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` run by DuckDB over views of the tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    rows = cur.fetchall()
+    return [d[0] for d in cur.description], rows
 
 
 def _normal(v):
@@ -45,25 +48,28 @@ def _normal(v):
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    return [tuple(_normal(v) for v in rec) for rec in df.astype(object).itertuples(index=False, name=None)]
+def rows_of(rows) -> list[tuple]:
+    return [tuple(_normal(v) for v in rec) for rec in rows]
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
+    return tuple(
+        (0, 0.0, "") if v is None else (1, round(v, 6), "") if isinstance(v, (int, float)) and not isinstance(v, bool)
+        else (2, 0.0, str(v)) for v in row
+    )
 
 
-def assert_same(spark_df, duck: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9, ordered: bool = False):
+def assert_same(spark_df, duck, rel: float = 1e-9, abs_tol: float = 1e-9, ordered: bool = False):
     """Same columns and the same rows (as a multiset unless ``ordered``), floats within tolerance."""
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(duck.columns), (list(got.columns), list(duck.columns))
-    a, b = rows_of(got), rows_of(duck)
+    names, duck_rows = duck
+    assert spark_df.columns == list(names), (spark_df.columns, list(names))
+    a, b = rows_of(spark_df.collect()), rows_of(duck_rows)
     assert len(a) == len(b), (len(a), len(b))
     if not ordered:
         a, b = sorted(a, key=_key), sorted(b, key=_key)
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
+            if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
                 assert math.isclose(x, float(y), rel_tol=rel, abs_tol=abs_tol), (ra, rb)
             elif isinstance(x, tuple) and isinstance(y, tuple):
                 assert len(x) == len(y) and all(
