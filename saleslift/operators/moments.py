@@ -1,9 +1,15 @@
-"""Count, means and centred co-moments of numeric columns in one aggregate.
+"""Count, means and centred co-moments of numeric columns in one pass.
 
 Every Gaussian linear model here depends on the rows only through these.
-``covar_pop`` merges partial results exactly (pairwise Welford updates), so
-the aggregate is computed map-side and combined in a single small shuffle;
-only a p x p matrix reaches the driver.
+For a few columns the moments are one Spark aggregate of ``avg`` and
+``covar_pop``, which merge partial results exactly (pairwise Welford
+updates) map-side.  A wide matrix needs p(p+1)/2 covariance buffers, more
+than whole-stage code generation accepts, so there each task reduces its
+Arrow batches to (n, mean, centred cross-products) with NumPy and emits one
+row; those rows are merged with the parallel update of Chan, Golub and
+LeVeque (1979), first across a bounded number of tasks and then on the
+driver.  No observation leaves its task, and only p x p matrices reach the
+driver.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +65,75 @@ def moments_from_row(row, cols: Sequence[str], prefix: str = "") -> Moments:
     return Moments(tuple(cols), n, mean, cov)
 
 
+WIDE_MATRIX = 6
+MERGE_TASKS = 64
+
+
+def _merge(parts):
+    """Combine (n, mean, m2) triples with the parallel update; empty parts are skipped."""
+    n, mean, m2 = 0, None, None
+    for k, mb, m2b in parts:
+        if k == 0:
+            continue
+        if n == 0:
+            n, mean, m2 = k, np.array(mb, dtype=float), np.array(m2b, dtype=float)
+            continue
+        delta = np.asarray(mb) - mean
+        total = n + k
+        m2 = m2 + m2b + np.outer(delta, delta) * (n * k / total)
+        mean = mean + delta * (k / total)
+        n = total
+    return n, mean, m2
+
+
+def _partial_rows(p: int):
+    def reduce_batches(batches):
+        def parts():
+            for pdf in batches:
+                x = pdf.to_numpy(dtype=float)
+                if len(x):
+                    mb = x.mean(axis=0)
+                    d = x - mb
+                    yield len(x), mb, d.T @ d
+
+        n, mean, m2 = _merge(parts())
+        if n:
+            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+    return reduce_batches
+
+
+def _merge_rows(p: int):
+    def merge(batches):
+        def parts():
+            for pdf in batches:
+                for n, mb, m2b in zip(pdf["n"], pdf["mean"], pdf["m2"]):
+                    yield int(n), np.asarray(mb, dtype=float), np.asarray(m2b, dtype=float).reshape(p, p)
+
+        n, mean, m2 = _merge(parts())
+        if n:
+            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+    return merge
+
+
+PARTIAL_SCHEMA = "n long, mean array<double>, m2 array<double>"
+
+
+def partition_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
+    """Moments from per-task NumPy reductions merged in two levels (see module notes)."""
+    p = len(cols)
+    partial = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(_partial_rows(p), PARTIAL_SCHEMA)
+    merged = partial.repartition(MERGE_TASKS).mapInPandas(_merge_rows(p), PARTIAL_SCHEMA).collect()
+    n, mean, m2 = _merge((r["n"], np.array(r["mean"]), np.array(r["m2"]).reshape(p, p)) for r in merged)
+    if n == 0:
+        return Moments(tuple(cols), 0, np.full(p, np.nan), np.full((p, p), np.nan))
+    return Moments(tuple(cols), int(n), mean, m2 / n)
+
+
 def compute_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
-    """One aggregate over ``df``; rows with a missing value must be dropped first."""
+    """Moments of ``cols`` over ``df``; rows with a missing value must be dropped first."""
+    if len(cols) >= WIDE_MATRIX:
+        return partition_moments(df, cols)
     row = df.agg(*moment_exprs(cols)).collect()[0]
     return moments_from_row(row, cols)

@@ -334,7 +334,8 @@ def channel_return_report(spark: SparkSession, root: str) -> DataFrame:
     """
     out = output_dir(spark, "channel_return_report", root)
     raw = ad_budgets(spark, root)
-    distinct = clean.distinct_rows(raw)
+    # The distinct rows feed the profiles and the model rows: computed once.
+    distinct = clean.distinct_rows(raw).checkpoint(eager=True)
     profile.row_counts(raw).write.mode("overwrite").parquet(f"{out}/row_count")
     profile.describe(distinct, [*BUDGETS, LABEL]).write.mode("overwrite").parquet(f"{out}/describe")
     profile.null_counts(raw).write.mode("overwrite").parquet(f"{out}/null_counts")

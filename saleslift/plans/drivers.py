@@ -23,10 +23,10 @@ from saleslift.functions.values import small_frame
 from saleslift.operators import clean
 from saleslift.operators.bayes import BayesPosterior, GaussianData, fit_bayes, posterior_draws
 from saleslift.operators.features import ScalerStats
-from saleslift.operators.moments import Moments, moments_from_row
+from saleslift.operators.moments import Moments, compute_moments
 from saleslift.operators.ols import ols_from_moments
 from saleslift.plans import weekly
-from saleslift.session import output_dir
+from saleslift.session import output_dir, shared_dir
 
 FEATURES = (
     "temperature", "fuel_price", "markdown1", "markdown2", "markdown3", "markdown4", "markdown5", "cpi",
@@ -74,36 +74,32 @@ class TrainingStats:
         return GaussianData(n, xtx, xty, float(n * z.cov[-1, -1]))
 
 
-def _stats_from(r, m: Moments) -> TrainingStats:
-    n_train = int(r["n"])
+def _stats_from(m: Moments, test_rows: int) -> TrainingStats:
     sd = tuple(float(np.sqrt(max(v, 0.0))) for v in np.diag(m.cov))
-    return TrainingStats(n_train, int(r["test_rows"]), m, ScalerStats(m.names, tuple(map(float, m.mean)), sd))
+    return TrainingStats(m.n, int(test_rows), m, ScalerStats(m.names, tuple(map(float, m.mean)), sd))
 
 
 class DriverModel:
     """Modelling rows and the statistics and fits derived from them, each computed once."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows: DataFrame | None = None):
         self.spark = spark
         self.root = root
-        self.rows = model_rows(spark, root)
+        # The modelling rows feed several passes (moments, counts, scores), so
+        # they are computed once and saved to the shared checkpoint folder.
+        shared_dir(spark)
+        self.rows = (rows if rows is not None else model_rows(spark, root)).checkpoint(eager=True)
         self._stats: TrainingStats | None = None
         self._posterior: BayesPosterior | None = None
 
     @property
     def stats(self) -> TrainingStats:
+        """Training moments (one pass) and the test-row count."""
         if self._stats is None:
             cols = [*FEATURES, TARGET]
-            train = F.col("split") == "train"
-            staged = self.rows.select("split", *[F.when(train, F.col(c)).alias(c) for c in cols])
-            r = staged.agg(
-                F.count_if(train).alias("n"),
-                F.count_if(F.col("split") == "test").alias("test_rows"),
-                *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                *[F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}")
-                  for i in range(len(cols)) for j in range(i, len(cols))],
-            ).collect()[0]
-            self._stats = _stats_from(r, moments_from_row(r, cols))
+            m = compute_moments(self.rows.where(F.col("split") == "train"), cols)
+            test_rows = self.rows.where(F.col("split") == "test").count()
+            self._stats = _stats_from(m, test_rows)
         return self._stats
 
     @property
@@ -195,8 +191,7 @@ def sales_driver_report(spark: SparkSession, root: str) -> DataFrame:
     """
     out = output_dir(spark, "sales_driver_report", root)
     model_rows(spark, root).write.mode("overwrite").parquet(f"{out}/model_rows")
-    model = DriverModel(spark, root)
-    model.rows = spark.read.parquet(f"{out}/model_rows")
+    model = DriverModel(spark, root, spark.read.parquet(f"{out}/model_rows"))
     s = model.stats
     small_frame(spark, [("train", s.train_rows), ("test", s.test_rows)], "split string, rows bigint").write.mode(
         "overwrite").parquet(f"{out}/split_counts")

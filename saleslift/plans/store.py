@@ -35,7 +35,7 @@ from saleslift.operators.ols import COEFFICIENT_SCHEMA, OLSFit, ols_from_moments
 from saleslift.operators.moments import Moments
 from saleslift.operators.ordering import ordered_positions
 from saleslift.operators.quantiles import approx_quantiles, box_stats, exact_quantiles
-from saleslift.session import output_dir
+from saleslift.session import output_dir, shared_dir
 from saleslift.sources.tables import read_table
 
 LABEL = "sales"
@@ -59,7 +59,10 @@ class StoreModels:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.rows = panel_model_rows(spark, root)
-        self.groups = group_table(self.rows, LABEL, FEATURES, GROUP)
+        # One row per store, used by every fit and by the effects: computed
+        # once and saved to the shared checkpoint folder.
+        shared_dir(spark)
+        self.groups = group_table(self.rows, LABEL, FEATURES, GROUP).checkpoint(eager=True)
         self._summary = None
         self._fits: dict[str, MixedFit] = {}
 

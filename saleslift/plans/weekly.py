@@ -56,8 +56,8 @@ def current_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_features(spark: SparkSession, root: str) -> DataFrame:
-    """One covariate row per (store_id, week_date); rows equal on that key are copies."""
-    return clean.distinct_rows(read_table(spark, root, "store_week_features"), ["store_id", "week_date"])
+    """Distinct covariate rows: one per (store_id, week_date), since rows equal on that key are copies."""
+    return clean.distinct_rows(read_table(spark, root, "store_week_features"))
 
 
 def stores(spark: SparkSession, root: str) -> DataFrame:
