@@ -199,3 +199,38 @@ def sales_driver_report(spark: SparkSession, root: str) -> DataFrame:
         "overwrite").parquet(f"{out}/scaler")
     posterior_draws(spark, model.posterior, CHAINS, DRAWS).write.mode("overwrite").parquet(f"{out}/draws")
     return small_frame(spark, model.summary_rows(), SUMMARY_SCHEMA)
+
+
+HIERARCHICAL_SCHEMA_COLUMNS = (
+    "store_id", "n", "parameter", "feature", "mean", "sd", "population_mean", "population_sd",
+)
+
+
+def hierarchical_store_bayes(spark: SparkSession, root: str) -> DataFrame:
+    """Store-level intercepts and slopes of the twelve drivers, shrunk toward the chain-wide population.
+
+    On the standardised training rows, each store's coefficients are drawn
+    from a normal population whose mean and covariance are estimated from
+    all stores (empirical Bayes, see :mod:`saleslift.operators.hierarchical`).
+    One row per (store, parameter): the store's posterior mean and sd, and
+    the population mean and sd of that parameter.  Store size is constant
+    within a store, so it has no store-level slope: its effect is carried by
+    the store intercepts, and ``beta[9]`` is left out.
+    """
+    from saleslift.operators.hierarchical import estimate_population, group_cross_products, group_posteriors
+
+    model = DriverModel(spark, root)
+    z = model.standardized().where(F.col("split") == "train")
+    kept = [i for i, c in enumerate(FEATURES) if c != "store_size"]
+    feats = [f"z_{FEATURES[i]}" for i in kept]
+    groups = group_cross_products(z, "store_id", feats, f"z_{TARGET}").checkpoint(eager=True)
+    pop = estimate_population(groups, len(feats) + 1)
+    names = F.array(F.lit("intercept"), *[F.lit(PARAMETERS[i + 1]) for i in kept])
+    features = F.array(F.lit(None).cast("string"), *[F.lit(FEATURES[i]) for i in kept])
+    pop_mean = F.array(*[F.lit(float(v)) for v in pop.mu])
+    pop_sd = F.array(*[F.lit(float(np.sqrt(v))) for v in np.diag(pop.cov)])
+    i = F.col("term")
+    return group_posteriors(groups, pop).select(
+        F.col("grp").alias("store_id"), "n", names[i].alias("parameter"), features[i].alias("feature"),
+        "mean", "sd", pop_mean[i].alias("population_mean"), pop_sd[i].alias("population_sd"),
+    )

@@ -170,3 +170,34 @@ def test_ess_of_independent_and_correlated_chains(spark):
     assert 3000 < out["iid"]["ess_bulk"] < 5500
     assert 100 < out["ar"]["ess_bulk"] < 400
     assert out["ar"]["mcse_mean"] > out["iid"]["mcse_mean"]
+
+
+def test_hierarchical_groups_shrink_toward_the_population(spark):
+    from saleslift.operators.hierarchical import estimate_population, group_cross_products, group_posteriors
+
+    rng = np.random.default_rng(21)
+    rows = []
+    truth = {}
+    for g, n in enumerate([2000, 400, 400, 300, 200, 150, 40, 5]):
+        a, b = rng.normal(1.0, 0.5), rng.normal(2.0, 0.3)
+        truth[g] = (a, b)
+        x = rng.normal(0, 1, n)
+        y = a + b * x + rng.normal(0, 0.2, n)
+        rows += [(g, float(xi), float(yi)) for xi, yi in zip(x, y)]
+    df = spark.createDataFrame(rows, "g long, x double, y double").repartition(5)
+    groups = group_cross_products(df, "g", ["x"], "y")
+    pop = estimate_population(groups, 2)
+    assert pop.sigma2 == pytest.approx(0.04, rel=0.1)
+    post = {(r["grp"], r["term"]): r for r in group_posteriors(groups, pop).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "x", "y"])
+    for g in truth:
+        sub = pdf[pdf.g == g]
+        ols = np.polyfit(sub.x, sub.y, 1)[::-1]
+        m = np.array([post[(g, 0)]["mean"], post[(g, 1)]["mean"]])
+        if len(sub) >= 150:
+            assert m == pytest.approx(ols, abs=0.02)
+        # Every posterior mean lies between the group's own fit and the population mean.
+        for j in range(2):
+            lo, hi = sorted([ols[j], pop.mu[j]])
+            assert lo - 1e-9 <= m[j] <= hi + 1e-9 or abs(m[j] - ols[j]) < 0.02
+    assert post[(0, 0)]["n"] == 2000
