@@ -381,3 +381,108 @@ def _split_moment_exprs(cols: list[str]) -> list:
             exprs.append(F.covar_pop(t_cols[i], t_cols[j]).alias(f"t_c{i}_{j}"))
     return exprs + moment_exprs(cols, prefix="a_")
 
+
+
+# -- reference SQL for the least-squares jobs -----------------------------------------
+# Slopes solve the centred normal equations by Cramer's rule on covar_pop values;
+# the intercept is mean(y) minus the slopes times the feature means.
+
+_COMPLETE_SQL = (
+    "(SELECT DISTINCT * FROM ad_budgets WHERE tv_budget IS NOT NULL AND NOT isnan(tv_budget) "
+    "AND radio_budget IS NOT NULL AND NOT isnan(radio_budget) AND newspaper_budget IS NOT NULL "
+    "AND NOT isnan(newspaper_budget) AND sales IS NOT NULL AND NOT isnan(sales))"
+)
+_SPLIT_SQL = (
+    f"(SELECT *, CASE WHEN CAST('0x' || substr(md5('42:' || CAST(obs_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 80 "
+    f"THEN 'train' ELSE 'test' END AS split FROM {_COMPLETE_SQL})"
+)
+
+
+def _det3(m: list[list[str]]) -> str:
+    (a, b, c), (d, e, f), (g, h, i) = m
+    return f"(({a})*(({e})*({i})-({f})*({h})) - ({b})*(({d})*({i})-({f})*({g})) + ({c})*(({d})*({h})-({e})*({g})))"
+
+
+def _ols3_sql(source: str, x: tuple[str, str, str], y: str) -> str:
+    """One row: n, the means, the slopes b1..b3 and the intercept b0."""
+    c = {(i, j): f"covar_pop({x[i]}, {x[j]})" for i in range(3) for j in range(3)}
+    cy = [f"covar_pop({x[i]}, {y})" for i in range(3)]
+    s = [[c[(i, j)] for j in range(3)] for i in range(3)]
+    det = _det3(s)
+    slopes = []
+    for k in range(3):
+        m = [[cy[i] if j == k else s[i][j] for j in range(3)] for i in range(3)]
+        slopes.append(f"{_det3(m)} / {det}")
+    means = [f"avg({v})" for v in x]
+    return (
+        f"SELECT count(*) AS n, avg({y}) AS my, {', '.join(f'{mv} AS m{i + 1}' for i, mv in enumerate(means))}, "
+        + ", ".join(f"{b} AS b{i + 1}" for i, b in enumerate(slopes))
+        + f" FROM {source}"
+    )
+
+
+def _with_intercept(fit: str) -> str:
+    return f"(SELECT *, my - b1 * m1 - b2 * m2 - b3 * m3 AS b0 FROM ({fit}))"
+
+
+_ALL_FIT_SQL = _with_intercept(_ols3_sql(_COMPLETE_SQL, BUDGETS, LABEL))
+_TRAIN_FIT_SQL = _with_intercept(_ols3_sql(f"(SELECT * FROM {_SPLIT_SQL} WHERE split = 'train')", BUDGETS, LABEL))
+
+CHANNEL_RANKING_SQL = f"""
+WITH f AS {_ALL_FIT_SQL},
+c AS (SELECT 'tv' AS channel, b1 AS coefficient FROM f UNION ALL SELECT 'radio', b2 FROM f
+      UNION ALL SELECT 'newspaper', b3 FROM f)
+SELECT channel, coefficient, CAST(rank() OVER (ORDER BY coefficient DESC) AS INTEGER) AS rank FROM c
+"""
+
+OLS_TEST_PREDICTIONS_SQL = f"""
+WITH f AS {_TRAIN_FIT_SQL}
+SELECT obs_id, sales, b0 + b1 * tv_budget + b2 * radio_budget + b3 * newspaper_budget AS prediction
+FROM {_SPLIT_SQL} r, f WHERE r.split = 'test'
+"""
+
+OLS_SPLIT_METRICS_SQL = f"""
+WITH f AS {_TRAIN_FIT_SQL},
+e AS (SELECT split, sales, sales - (b0 + b1 * tv_budget + b2 * radio_budget + b3 * newspaper_budget) AS e
+      FROM {_SPLIT_SQL} r, f),
+s AS (SELECT split, count(*) AS n, sum(e * e) AS rss, var_pop(sales) * count(*) AS tss, avg(abs(e)) AS mae
+      FROM e GROUP BY split)
+SELECT k.split, coalesce(s.n, 0) AS n, CASE WHEN s.tss > 0 THEN 1 - s.rss / s.tss END AS r2,
+       sqrt(s.rss / s.n) AS rmse, s.mae
+FROM (VALUES ('train'), ('test')) k(split) LEFT JOIN s ON s.split = k.split
+"""
+
+CHANNEL_ATTRIBUTION_SQL = f"""
+WITH f AS {_ALL_FIT_SQL},
+t AS (SELECT sum(tv_budget) AS tv, sum(radio_budget) AS radio, sum(newspaper_budget) AS news FROM {_COMPLETE_SQL}),
+p AS (SELECT 'base' AS component, b0 * n AS contribution FROM f
+      UNION ALL SELECT 'tv', b1 * t.tv FROM f, t UNION ALL SELECT 'radio', b2 * t.radio FROM f, t
+      UNION ALL SELECT 'newspaper', b3 * t.news FROM f, t)
+SELECT component, contribution, contribution / sum(contribution) OVER () AS share FROM p
+"""
+
+
+def _r2_on_two(y: str, a: str, b: str) -> str:
+    """R² of y on a and b (with an intercept), from centred moments over complete rows."""
+    caa, cbb, cab = f"covar_pop({a}, {a})", f"covar_pop({b}, {b})", f"covar_pop({a}, {b})"
+    cay, cby, cyy = f"covar_pop({a}, {y})", f"covar_pop({b}, {y})", f"covar_pop({y}, {y})"
+    det = f"({caa} * {cbb} - {cab} * {cab})"
+    ba = f"(({cay}) * {cbb} - ({cby}) * {cab}) / {det}"
+    bb = f"(({cby}) * {caa} - ({cay}) * {cab}) / {det}"
+    return f"(1 - ({cyy} - ({ba}) * {cay} - ({bb}) * {cby}) / {cyy})"
+
+
+VIF_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS channel, r2, CASE WHEN r2 < 1 THEN 1 / (1 - r2) END AS vif FROM "
+    f"(SELECT {_r2_on_two(col, *[c for c in BUDGETS if c != col])} AS r2 FROM {_COMPLETE_SQL})"
+    for name, col in CHANNELS.items()
+)
+
+CHANNEL_RETURN_REPORT_SQL = f"""
+WITH f AS {_TRAIN_FIT_SQL},
+r AS (SELECT corr(tv_budget, sales) AS ctv, corr(radio_budget, sales) AS cradio,
+             corr(newspaper_budget, sales) AS cnews FROM {_COMPLETE_SQL}),
+c AS (SELECT 'tv' AS channel, b1 AS coefficient, ctv AS correlation FROM f, r
+      UNION ALL SELECT 'radio', b2, cradio FROM f, r UNION ALL SELECT 'newspaper', b3, cnews FROM f, r)
+SELECT channel, coefficient, correlation, CAST(rank() OVER (ORDER BY coefficient DESC) AS INTEGER) AS rank FROM c
+"""

@@ -379,3 +379,27 @@ def store_effects_report(spark: SparkSession, root: str) -> DataFrame:
     )
     ranked = ordered_positions(effects, ["_desc", GROUP], out="rank")
     return ranked.select(GROUP, "n", "mean_sales", "effect", F.col("rank").cast("int"))
+
+
+# -- reference SQL for the pooled least-squares residuals -------------------------------
+# Two slopes by Cramer's rule on centred covar_pop values over the model rows.
+
+_MODEL_ROWS_SQL = (
+    "(SELECT * FROM store_promo_panel WHERE store_id IS NOT NULL AND ad_spend IS NOT NULL AND NOT isnan(ad_spend))"
+)
+_POOLED_FIT_SQL = f"""
+(SELECT *, my - b1 * m1 - b2 * m2 AS b0 FROM (
+  SELECT avg(sales) AS my, avg(ad_spend) AS m1, avg(promotion) AS m2,
+         (covar_pop(ad_spend, sales) * var_pop(promotion) - covar_pop(promotion, sales) * covar_pop(ad_spend, promotion))
+         / (var_pop(ad_spend) * var_pop(promotion) - covar_pop(ad_spend, promotion) * covar_pop(ad_spend, promotion)) AS b1,
+         (covar_pop(promotion, sales) * var_pop(ad_spend) - covar_pop(ad_spend, sales) * covar_pop(ad_spend, promotion))
+         / (var_pop(ad_spend) * var_pop(promotion) - covar_pop(ad_spend, promotion) * covar_pop(ad_spend, promotion)) AS b2
+  FROM {_MODEL_ROWS_SQL}))
+"""
+
+OLS_DURBIN_WATSON_SQL = f"""
+WITH f AS {_POOLED_FIT_SQL},
+e AS (SELECT obs_date, obs_id, sales - (b0 + b1 * ad_spend + b2 * promotion) AS e FROM {_MODEL_ROWS_SQL} r, f),
+d AS (SELECT e, e - lag(e) OVER (ORDER BY obs_date, obs_id) AS step FROM e)
+SELECT count(*) AS n, sum(step * step) / sum(e * e) AS durbin_watson FROM d
+"""
