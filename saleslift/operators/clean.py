@@ -41,17 +41,12 @@ def at_least(df: DataFrame, col: str, bound: float) -> DataFrame:
 def replace_below_with_mean(df: DataFrame, col: str, bound: float, out: str) -> DataFrame:
     """Add ``out``: values below ``bound`` become the mean of those at or above it.
 
-    NULL and NaN stay as they are.  The mean is a one-row aggregate kept in
-    the plan (a broadcast of exactly one row), not a value collected and
-    pasted back as a literal.
+    NULL and NaN stay as they are.  The mean is a scalar subquery kept in
+    the plan, not a value collected and pasted back as a literal.
     """
     valid = (F.col(col) >= F.lit(bound)) & ~F.isnan(col)
-    mean = df.agg(F.avg(F.when(valid, F.col(col))).alias("_repair_mean"))
-    return (
-        df.crossJoin(F.broadcast(mean))
-        .withColumn(out, F.when(F.col(col) < F.lit(bound), F.col("_repair_mean")).otherwise(F.col(col)))
-        .drop("_repair_mean")
-    )
+    mean = df.agg(F.avg(F.when(valid, F.col(col)))).scalar()
+    return df.withColumn(out, F.when(F.col(col) < F.lit(bound), mean).otherwise(F.col(col)))
 
 
 def sentinel_to_null(df: DataFrame, cols: Sequence[str], sentinel: str = "NA") -> DataFrame:

@@ -31,9 +31,7 @@ DEFAULT_ACCURACY = 100_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL; the key columns appear once."""
-    if not keys:
-        return left.crossJoin(right)
+    """Inner join on ``keys`` (at least one) where NULL matches NULL; the key columns appear once."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
@@ -53,8 +51,11 @@ def exact_quantiles(
     """Per group (NULL keys form a group): ``n`` and one column per fraction.
 
     Only values that are neither NULL nor NaN count.  Groups with no value
-    are absent.
+    are absent.  With no group columns the whole table is one group.
     """
+    if not groups:
+        whole = df.withColumn("_all", F.lit(0))
+        return exact_quantiles(whole, ["_all"], value, fractions, names, accuracy).drop("_all")
     groups = list(groups)
     eps = 1.0 / accuracy
     delta = 3.0 * eps
