@@ -403,3 +403,26 @@ e AS (SELECT obs_date, obs_id, sales - (b0 + b1 * ad_spend + b2 * promotion) AS
 d AS (SELECT e, e - lag(e) OVER (ORDER BY obs_date, obs_id) AS step FROM e)
 SELECT count(*) AS n, sum(step * step) / sum(e * e) AS durbin_watson FROM d
 """
+
+
+def panel_store_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Each model row of the panel with its store's fitted effect and the model's expected sales.
+
+    A lookup of the store offset per row, done as a join to the store effects
+    table; a row whose store has no effect fails the job rather than getting
+    a silent default.
+    """
+    models = StoreModels(spark, root)
+    fit = models.mixed("ml")
+    effects = models.effects().select(GROUP, F.col("effect").alias("store_effect"), F.lit(True).alias("_found"))
+    rows = models.rows.join(effects, GROUP, "left")
+    offset = F.when(F.col("_found"), F.col("store_effect")).otherwise(
+        F.raise_error(F.concat(F.lit("no store effect for store "), F.col(GROUP).cast("string")))
+    )
+    expected = F.lit(float(fit.beta[0]))
+    for f, b in zip(FEATURES, fit.beta[1:]):
+        expected = expected + F.lit(float(b)) * F.col(f)
+    return rows.select(
+        "obs_id", GROUP, "obs_date", LABEL, offset.alias("store_effect"),
+        (expected + offset).alias("expected_sales"),
+    )

@@ -73,3 +73,19 @@ def test_quarantine_keeps_reasons(spark, data_dir, tmp_path):
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert "missing store_id" in reasons
     assert kept.count() + bad.count() == spark.read.parquet(os.path.join(root, "store_promo_panel.parquet")).count()
+
+
+def test_csv_round_trip_keeps_every_distinct_row(spark, data_dir):
+    from saleslift.plans import channel, inspect
+
+    root = os.path.join(data_dir, "odd")
+    assert_same(inspect.csv_round_trip(spark, root), duckdb_frame(root, channel.DEDUPE_AD_BUDGETS_SQL))
+
+
+def test_store_offset_lookup_covers_every_model_row(spark, data_dir):
+    from saleslift.plans import store
+
+    root = os.path.join(data_dir, "odd")
+    rows = store.panel_store_offsets(spark, root)
+    assert rows.count() == store.panel_model_rows(spark, root).count()
+    assert rows.where("store_effect IS NULL").count() == 0
