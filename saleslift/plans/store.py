@@ -426,3 +426,137 @@ def panel_store_offsets(spark: SparkSession, root: str) -> DataFrame:
         "obs_id", GROUP, "obs_date", LABEL, offset.alias("store_effect"),
         (expected + offset).alias("expected_sales"),
     )
+
+
+# -- reference SQL for the random-intercept model ---------------------------------------
+# Store table of centred means and within-store cross-products; the variance
+# ratio gamma is found by 60 bisection steps of the profile score in ln(gamma)
+# on [-20, 20] (a recursive CTE); gamma = 0 when the score is positive at the
+# lower end.  With w = n / (1 + n gamma) per store, A = W + sum w z zᵀ over
+# z = (1, m1, m2, my); the intercept is eliminated and the 2 x 2 system solved.
+
+def _mixed_parts_sql(gamma: str) -> str:
+    """Columns of A, the slopes, Q and the per-store residual sums at ``gamma``."""
+    w = f"(n / (1 + n * {gamma}))"
+    return f"""
+    SELECT sum({w}) AS a00, sum({w} * m1) AS a01, sum({w} * m2) AS a02, sum({w} * my) AS a0y,
+           max(w11) + sum({w} * m1 * m1) AS a11, max(w12) + sum({w} * m1 * m2) AS a12,
+           max(w1y) + sum({w} * m1 * my) AS a1y, max(w22) + sum({w} * m2 * m2) AS a22,
+           max(w2y) + sum({w} * m2 * my) AS a2y, max(wyy) + sum({w} * my * my) AS ayy,
+           sum(ln(1 + n * {gamma})) AS logdet, sum({w} * {w}) AS s00, sum({w} * {w} * m1) AS s01,
+           sum({w} * {w} * m2) AS s02, sum({w} * {w} * m1 * m1) AS s11, sum({w} * {w} * m1 * m2) AS s12,
+           sum({w} * {w} * m2 * m2) AS s22
+    FROM gw"""
+
+
+def _mixed_solution_sql(parts: str) -> str:
+    """Slopes, intercept (centred), Q and the 3 x 3 inverse of A_xx from the parts."""
+    return f"""
+    SELECT *, ayy - (b0 * a0y + b1 * a1y + b2 * a2y) AS q FROM (
+      SELECT *, (a0y - b1 * a01 - b2 * a02) / a00 AS b0 FROM (
+        SELECT *, (e1y * e22 - e2y * e12) / (e11 * e22 - e12 * e12) AS b1,
+                  (e2y * e11 - e1y * e12) / (e11 * e22 - e12 * e12) AS b2 FROM (
+          SELECT *, a11 - a01 * a01 / a00 AS e11, a12 - a01 * a02 / a00 AS e12, a22 - a02 * a02 / a00 AS e22,
+                    a1y - a01 * a0y / a00 AS e1y, a2y - a02 * a0y / a00 AS e2y FROM ({parts}))))"""
+
+
+def _inverse3_sql() -> str:
+    """Entries iXY of the inverse of A_xx = [[a00, a01, a02], [a01, a11, a12], [a02, a12, a22]]."""
+    det = "(a00 * (a11 * a22 - a12 * a12) - a01 * (a01 * a22 - a12 * a02) + a02 * (a01 * a12 - a11 * a02))"
+    return (f"(a11 * a22 - a12 * a12) / {det} AS i00, (a02 * a12 - a01 * a22) / {det} AS i01, "
+            f"(a01 * a12 - a02 * a11) / {det} AS i02, (a00 * a22 - a02 * a02) / {det} AS i11, "
+            f"(a01 * a02 - a00 * a12) / {det} AS i12, (a00 * a11 - a01 * a01) / {det} AS i22, "
+            f"ln({det}) AS logdet_x")
+
+
+def _score_sql(d: str, reml: bool) -> str:
+    """Profile score: d vᵀA'v / Q + sum w (+ tr(A_xx⁻¹ A'_xx) under REML), A' = -sum w² z zᵀ."""
+    trace = ("- (i00 * s00 + 2 * i01 * s01 + 2 * i02 * s02 + i11 * s11 + 2 * i12 * s12 + i22 * s22)"
+             if reml else "")
+    return f"{d} * (-vav) / q + a00 {trace}"
+
+
+def _mixed_sql(reml: bool) -> str:
+    d = "(nn - 3)" if reml else "nn"
+    return f"""
+WITH RECURSIVE
+r AS (SELECT store_id AS g, ad_spend AS x1, CAST(promotion AS DOUBLE) AS x2, sales AS y
+      FROM store_promo_panel WHERE store_id IS NOT NULL AND ad_spend IS NOT NULL AND NOT isnan(ad_spend)),
+c AS (SELECT avg(x1) AS c1, avg(x2) AS c2, avg(y) AS cy FROM r),
+g AS (SELECT g, count(*) AS n, avg(x1) - max(c1) AS m1, avg(x2) - max(c2) AS m2, avg(y) - max(cy) AS my,
+             avg(y) AS mean_y,
+             count(*) * covar_pop(x1, x1) AS cw11, count(*) * covar_pop(x1, x2) AS cw12,
+             count(*) * covar_pop(x1, y) AS cw1y, count(*) * covar_pop(x2, x2) AS cw22,
+             count(*) * covar_pop(x2, y) AS cw2y, count(*) * covar_pop(y, y) AS cwyy
+      FROM r, c GROUP BY g),
+tot AS (SELECT sum(cw11) AS w11, sum(cw12) AS w12, sum(cw1y) AS w1y, sum(cw22) AS w22, sum(cw2y) AS w2y,
+               sum(cwyy) AS wyy, sum(n) AS nn, count(*) AS groups, min(n) AS lo_n, max(n) AS hi_n FROM g),
+gw AS (SELECT * FROM g, tot),
+bis(step, lo, hi) AS (
+  SELECT 0, CAST(-20.0 AS DOUBLE), CAST(20.0 AS DOUBLE)
+  UNION ALL
+  SELECT step + 1,
+         CASE WHEN sc > 0 THEN lo ELSE (lo + hi) / 2 END,
+         CASE WHEN sc > 0 THEN (lo + hi) / 2 ELSE hi END
+  FROM bis, LATERAL (
+    SELECT {_score_sql(d, reml)} AS sc FROM (
+      SELECT s.*, {_inverse3_sql()}, (SELECT sum(w * w * (my - s.b0 - s.b1 * m1 - s.b2 * m2) ** 2)
+                                     FROM (SELECT *, n / (1 + n * exp((bis.lo + bis.hi) / 2)) AS w FROM gw)) AS vav,
+             (SELECT max(nn) FROM tot) AS nn
+      FROM ({_mixed_solution_sql(_mixed_parts_sql('exp((bis.lo + bis.hi) / 2)'))}) s))
+  WHERE step < 60),
+low AS (SELECT {_score_sql(d, reml)} AS sc FROM (
+      SELECT s.*, {_inverse3_sql()}, (SELECT sum(w * w * (my - s.b0 - s.b1 * m1 - s.b2 * m2) ** 2)
+                                     FROM (SELECT *, n / (1 + n * exp(-20.0)) AS w FROM gw)) AS vav,
+             (SELECT max(nn) FROM tot) AS nn
+      FROM ({_mixed_solution_sql(_mixed_parts_sql('exp(-20.0)'))}) s)),
+gam AS (SELECT CASE WHEN (SELECT sc FROM low) >= 0 THEN 0.0 ELSE exp((lo + hi) / 2) END AS gamma
+        FROM bis WHERE step = 60),
+fit AS (SELECT s.*, {_inverse3_sql()}, gam.gamma, tot.nn, tot.groups, tot.lo_n, tot.hi_n,
+               s.q / {d} AS sigma2, gam.gamma * s.q / {d} AS tau2
+        FROM gam, tot, LATERAL ({_mixed_solution_sql(_mixed_parts_sql('gam.gamma'))}) s)
+"""
+
+
+def _mixed_stats_select(method: str, reml: bool) -> str:
+    d = "(nn - 3)" if reml else "nn"
+    ll = f"-0.5 * ({d} * (ln(2 * pi() * q / {d}) + 1) + logdet{' + logdet_x' if reml else ''})"
+    aic = "CAST(NULL AS DOUBLE)" if reml else f"-2 * ({ll}) + 10"
+    bic = "CAST(NULL AS DOUBLE)" if reml else f"-2 * ({ll}) + 5 * ln(nn)"
+    return (f"SELECT '{method}' AS method, nn AS n, groups, lo_n AS min_group_size, nn / groups AS mean_group_size, "
+            f"hi_n AS max_group_size, sigma2, tau2, {ll} AS log_likelihood, 5 AS k, {aic} AS aic, {bic} AS bic "
+            f"FROM fit")
+
+
+MIXED_FIT_ML_SQL = _mixed_sql(False) + _mixed_stats_select("ml", False)
+MIXED_FIT_REML_SQL = _mixed_sql(True) + _mixed_stats_select("reml", True)
+
+_EFFECTS_SQL = """, eff AS (
+  SELECT g AS store_id, n, mean_y,
+         CASE WHEN fit.tau2 > 0 THEN fit.tau2 * n / (fit.sigma2 + n * fit.tau2) * (my - fit.b0 - fit.b1 * m1 - fit.b2 * m2)
+              ELSE 0.0 END + 0.0 AS effect
+  FROM g, fit)
+"""
+
+MIXED_RANDOM_EFFECTS_SQL = _mixed_sql(False) + _EFFECTS_SQL + "SELECT store_id, n, effect FROM eff"
+
+STORE_RANKING_SQL = _mixed_sql(False) + _EFFECTS_SQL + f"""
+SELECT direction, CAST(rk AS INTEGER) AS rank, store_id, effect FROM (
+  SELECT 'top' AS direction, row_number() OVER (ORDER BY effect DESC, store_id) AS rk, store_id, effect FROM eff
+  UNION ALL
+  SELECT 'bottom', row_number() OVER (ORDER BY effect ASC, store_id), store_id, effect FROM eff)
+WHERE rk <= {TOP_K}
+"""
+
+STORE_EFFECTS_REPORT_SQL = _mixed_sql(False) + _EFFECTS_SQL + """
+SELECT store_id, n, mean_y AS mean_sales, effect,
+       CAST(row_number() OVER (ORDER BY effect DESC, store_id) AS INTEGER) AS rank FROM eff
+"""
+
+SCENARIO_SALES_SCORING_SQL = _mixed_sql(False) + _EFFECTS_SQL + """
+, coef AS (SELECT b0 + (SELECT cy FROM c) - b1 * (SELECT c1 FROM c) - b2 * (SELECT c2 FROM c) AS i0, b1, b2 FROM fit)
+SELECT p.plan_id, p.store_id, p.week_date,
+       coef.i0 + coef.b1 * p.planned_ad_spend + coef.b2 * p.promotion + coalesce(e.effect, 0.0) AS predicted_sales,
+       e.store_id IS NOT NULL AS store_effect_known
+FROM promo_plans p CROSS JOIN coef LEFT JOIN eff e ON e.store_id = p.store_id
+"""
