@@ -234,3 +234,33 @@ def hierarchical_store_bayes(spark: SparkSession, root: str) -> DataFrame:
         F.col("grp").alias("store_id"), "n", names[i].alias("parameter"), features[i].alias("feature"),
         "mean", "sd", pop_mean[i].alias("population_mean"), pop_sd[i].alias("population_sd"),
     )
+
+
+# -- reference SQL for the standardised modelling rows -----------------------------------
+
+def _standardize_sql() -> str:
+    from saleslift.plans.ingest import _DECIMAL
+
+    table = weekly.WEEKLY_FEATURE_TABLE_SQL.replace(
+        "ROWS BETWEEN 3 PRECEDING AND CURRENT ROW", "ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING")
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in weekly.FEATURE_COLUMNS) + " AND " + " AND ".join(
+        f"NOT isnan({c})" for c in ("weekly_sales", "temperature", "fuel_price", "weekly_sales_lag_1", "rolling_4"))
+    parsed = ", ".join(
+        f"coalesce(CASE WHEN regexp_matches(trim({c}), '{_DECIMAL}') THEN CAST(trim({c}) AS DOUBLE) END, 0.0) AS {c}"
+        for c in weekly.TEXT_COVARIATES)
+    cols = [*FEATURES, TARGET]
+    stats = ", ".join(f"avg({c}) AS mean_{c}, stddev_pop({c}) AS sd_{c}" for c in cols)
+    z = ", ".join(
+        f"CASE WHEN s.sd_{c} > 0 THEN (r.{c} - s.mean_{c}) / s.sd_{c} ELSE 0.0 END AS z_{c}" for c in cols)
+    return f"""
+WITH t AS ({table}),
+m AS (SELECT store_id, dept, week_date, weekly_sales, temperature, fuel_price, {parsed},
+             CAST(store_size AS DOUBLE) AS store_size, weekly_sales_lag_1, rolling_4,
+             CASE WHEN week_date < DATE '2012-01-01' THEN 'train' ELSE 'test' END AS split
+      FROM t WHERE {complete}),
+s AS (SELECT {stats} FROM m WHERE split = 'train')
+SELECT r.store_id, r.dept, r.week_date, r.split, {z} FROM m r, s
+"""
+
+
+STANDARDIZE_FEATURES_SQL = _standardize_sql()
