@@ -86,9 +86,12 @@ class DriverModel:
         self.spark = spark
         self.root = root
         # The modelling rows feed several passes (moments, counts, scores), so
-        # they are computed once and saved to the shared checkpoint folder.
-        shared_dir(spark)
-        self.rows = (rows if rows is not None else model_rows(spark, root)).checkpoint(eager=True)
+        # they are computed once: saved to the shared checkpoint folder, unless
+        # the caller passes rows already read from a written table.
+        if rows is None:
+            shared_dir(spark)
+            rows = model_rows(spark, root).checkpoint(eager=True)
+        self.rows = rows
         self._stats: TrainingStats | None = None
         self._posterior: BayesPosterior | None = None
 

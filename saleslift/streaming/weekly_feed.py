@@ -18,7 +18,8 @@ nothing.  No row is ever dropped for lateness, so no watermark is used.
 Store-week totals are maintained incrementally: after each batch, the totals
 of the store-weeks that batch touched are recomputed from the current rows
 of those store-weeks only and appended to a totals log, whose newest entry
-per store-week is the running total.
+per store-week is the running total.  The change log is partitioned by
+week, so that recomputation reads only the weeks the batch touched.
 """
 
 from __future__ import annotations
@@ -76,14 +77,17 @@ def _log_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch", T.LongType(), True)])
 
 
-def current_rows(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    """The current version of every store-department-week seen so far."""
+def current_rows(spark: SparkSession, paths: FeedPaths, weeks: list | None = None) -> DataFrame:
+    """The current version of every store-department-week seen so far (of ``weeks`` only, if given)."""
     schema = _log_schema(SCHEMAS["weekly_dept_sales"])
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(paths.changes)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return _reduce(spark.createDataFrame([], schema))
-    return _reduce(spark.read.schema(schema).parquet(paths.changes).drop("batch"))
+    log = spark.read.schema(schema).parquet(paths.changes)
+    if weeks is not None:
+        log = log.where(F.col("week_date").isin(weeks))  # prunes the week partitions of the log
+    return _reduce(log.drop("batch"))
 
 
 def store_week_totals_from(current: DataFrame) -> DataFrame:
@@ -99,10 +103,14 @@ def _apply_batch(paths: FeedPaths, with_totals: bool):
         bad = batch.where(F.col("dept").isNull() | F.col("week_date").isNull())
         bad.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(paths.quarantine)
         good = batch.where(F.col("dept").isNotNull() & F.col("week_date").isNotNull())
-        _reduce(good).withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(paths.changes)
+        # Partitioned by week, so a batch's totals read only the weeks it touched.
+        (_reduce(good).withColumn("batch", F.lit(batch_id)).write.mode("append")
+         .partitionBy("week_date").parquet(paths.changes))
         if with_totals:
             touched = good.select(*STORE_WEEK).distinct()
-            current = current_rows(spark, paths).join(touched, list(STORE_WEEK), "left_semi")
+            # The weeks one batch touches are bounded by the calendar, not by the data.
+            weeks = [r["week_date"] for r in good.select("week_date").distinct().collect()]
+            current = current_rows(spark, paths, weeks).join(touched, list(STORE_WEEK), "left_semi")
             totals = store_week_totals_from(current).withColumn("batch", F.lit(batch_id))
             totals.write.mode("append").parquet(paths.totals)
 
