@@ -560,3 +560,78 @@ SELECT p.plan_id, p.store_id, p.week_date,
        e.store_id IS NOT NULL AS store_effect_known
 FROM promo_plans p CROSS JOIN coef LEFT JOIN eff e ON e.store_id = p.store_id
 """
+
+
+# -- reference SQL for pooled fit statistics, normality, conditioning and the AIC table ---
+
+_POOLED_RESID_SQL = f"""
+(SELECT r.sales - (f.b0 + f.b1 * r.ad_spend + f.b2 * r.promotion) AS e, r.sales AS y
+ FROM {_MODEL_ROWS_SQL} r, {_POOLED_FIT_SQL} f)
+"""
+_POOLED_SUMS_SQL = f"(SELECT count(*) AS n, sum(e * e) AS rss, var_pop(y) * count(*) AS tss FROM {_POOLED_RESID_SQL})"
+
+# With two slopes the F(2, d) tail has the closed form (1 + 2 F / d) ^ (-d / 2).
+OLS_PANEL_FIT_STATS_SQL = f"""
+SELECT 'ols' AS model, n, 3 AS k, n - 3 AS df_resid, 1 - rss / tss AS r2,
+       1 - (rss / tss) * (n - 1) / (n - 3) AS adj_r2, ((tss - rss) / 2) / (rss / (n - 3)) AS f_statistic,
+       power(1 + 2 * (((tss - rss) / 2) / (rss / (n - 3))) / (n - 3), -(n - 3) / 2.0) AS f_p_value,
+       -n / 2.0 * (ln(2 * pi() * rss / n) + 1) AS log_likelihood,
+       n * (ln(2 * pi() * rss / n) + 1) + 6 AS aic, n * (ln(2 * pi() * rss / n) + 1) + 3 * ln(n) AS bic
+FROM {_POOLED_SUMS_SQL}
+"""
+
+# Skewness test (D'Agostino) and kurtosis test (Anscombe and Glynn), combined into K².
+OLS_RESIDUAL_NORMALITY_SQL = f"""
+WITH m AS (SELECT count(*) AS n, avg(e) AS mu FROM {_POOLED_RESID_SQL}),
+c AS (SELECT max(m.n) AS n, avg((e - m.mu) ** 2) AS m2, avg((e - m.mu) ** 3) AS m3, avg((e - m.mu) ** 4) AS m4
+      FROM {_POOLED_RESID_SQL}, m),
+s AS (SELECT n, m3 / m2 ** 1.5 AS skew, m4 / (m2 * m2) AS kurt FROM c),
+sk AS (SELECT *, skew * sqrt((n + 1) * (n + 3) / (6.0 * (n - 2))) AS y,
+              3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)) AS beta2
+       FROM s),
+sk2 AS (SELECT *, -1 + sqrt(2 * (beta2 - 1)) AS w2 FROM sk),
+sk3 AS (SELECT *, 1 / sqrt(0.5 * ln(w2)) AS delta, sqrt(2 / (w2 - 1)) AS alpha,
+               CASE WHEN y = 0 THEN 1.0 ELSE y END AS yy FROM sk2),
+zs AS (SELECT *, delta * ln(yy / alpha + sqrt((yy / alpha) ** 2 + 1)) AS z_skew FROM sk3),
+ku AS (SELECT *, (kurt - 3.0 * (n - 1) / (n + 1)) / sqrt(24.0 * n * (n - 2) * (n - 3)
+                 / ((n + 1) * (n + 1) * (n + 3) * (n + 5))) AS x,
+              6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+              AS sb1 FROM zs),
+ku2 AS (SELECT *, 6.0 + 8.0 / sb1 * (2.0 / sb1 + sqrt(1 + 4.0 / (sb1 * sb1))) AS a FROM ku),
+ku3 AS (SELECT *, 1 + x * sqrt(2 / (a - 4.0)) AS den FROM ku2),
+zk AS (SELECT *, ((1 - 2 / (9.0 * a)) - sign(den) * cbrt((1 - 2.0 / a) / abs(den))) / sqrt(2 / (9.0 * a)) AS z_kurt
+       FROM ku3)
+SELECT n, skew, kurt AS kurtosis, n / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4) AS jarque_bera,
+       exp(-(n / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4)) / 2) AS jb_p_value,
+       z_skew * z_skew + z_kurt * z_kurt AS omnibus, exp(-(z_skew * z_skew + z_kurt * z_kurt) / 2) AS omnibus_p_value
+FROM zk
+"""
+
+# Eigenvalues of the symmetric 3 x 3 matrix XᵀX: the largest by the trigonometric
+# closed form, the other two from the trace and the determinant (stable for the smallest).
+OLS_CONDITION_NUMBER_SQL = f"""
+WITH x AS (SELECT count(*) * 1.0 AS a11, sum(ad_spend) AS a12, sum(CAST(promotion AS DOUBLE)) AS a13,
+                  sum(ad_spend * ad_spend) AS a22, sum(ad_spend * promotion) AS a23,
+                  sum(CAST(promotion AS DOUBLE) * promotion) AS a33 FROM {_MODEL_ROWS_SQL}),
+t AS (SELECT *, (a11 + a22 + a33) / 3 AS q, a12 * a12 + a13 * a13 + a23 * a23 AS p1 FROM x),
+u AS (SELECT *, sqrt(((a11 - q) ** 2 + (a22 - q) ** 2 + (a33 - q) ** 2 + 2 * p1) / 6) AS p FROM t),
+v AS (SELECT *, ((a11 - q) * ((a22 - q) * (a33 - q) - a23 * a23) - a12 * (a12 * (a33 - q) - a23 * a13)
+                 + a13 * (a12 * a23 - (a22 - q) * a13)) / (2 * p * p * p) AS r FROM u),
+w AS (SELECT *, acos(greatest(-1.0, least(1.0, r))) / 3 AS phi FROM v),
+e AS (SELECT *, q + 2 * p * cos(phi) AS e1,
+             a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) AS det
+      FROM w),
+f AS (SELECT e1, 3 * q - e1 AS s, det / e1 AS pr FROM e),
+g AS (SELECT e1, 2 * pr / (s + sqrt(greatest(s * s - 4 * pr, 0))) AS e3 FROM f)
+SELECT CASE WHEN e3 > 0 THEN sqrt(e1 / e3) END AS condition_number FROM g
+"""
+
+POOLED_VS_MIXED_AIC_SQL = f"""
+WITH s AS (SELECT 'ols' AS model, n, CAST(k AS BIGINT) AS k, log_likelihood, aic FROM ({OLS_PANEL_FIT_STATS_SQL})
+           UNION ALL SELECT 'mixed_ml', n, CAST(k AS BIGINT), log_likelihood, aic FROM ({MIXED_FIT_ML_SQL})
+           UNION ALL SELECT 'mixed_reml', n, CAST(k AS BIGINT), log_likelihood, aic FROM ({MIXED_FIT_REML_SQL}))
+SELECT model, n, k, log_likelihood, aic,
+       CASE WHEN aic IS NOT NULL THEN CAST(rank() OVER (PARTITION BY aic IS NULL ORDER BY aic) AS INTEGER) END
+         AS aic_rank
+FROM s
+"""
