@@ -71,7 +71,7 @@ _AS241_F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.4875361
             2.04426310338993978564e-15]
 
 
-def _normal_quantile_sql(q: str, rc: str, r: str) -> str:
+def normal_quantile_sql(q: str, rc: str, r: str) -> str:
     """SQL text of the AS 241 quantile given q = p - 0.5, rc = 0.180625 - q², r = sqrt(-ln(min(p, 1 - p)))."""
     central = f"({q} * ({_horner(rc, _AS241_A)}) / ({_horner(rc, _AS241_B)}))"
     near = f"(({_horner(f'({r} - 1.6)', _AS241_C)}) / ({_horner(f'({r} - 1.6)', _AS241_D)}))"
@@ -89,7 +89,7 @@ def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
         "_nq_q": F.col("_nq_p") - 0.5,
         "_nq_r": F.sqrt(-F.log(F.least(F.col("_nq_p"), 1.0 - F.col("_nq_p")))),
     }).withColumn("_nq_rc", F.lit(0.180625) - F.col("_nq_q") * F.col("_nq_q"))
-    body = F.expr(_normal_quantile_sql("_nq_q", "_nq_rc", "_nq_r"))
+    body = F.expr(normal_quantile_sql("_nq_q", "_nq_rc", "_nq_r"))
     return staged.withColumn(out, body).drop("_nq_p", "_nq_q", "_nq_rc", "_nq_r")
 
 

@@ -480,7 +480,7 @@ def _mixed_sql(reml: bool) -> str:
     d = "(nn - 3)" if reml else "nn"
     return f"""
 WITH RECURSIVE
-r AS (SELECT store_id AS g, ad_spend AS x1, CAST(promotion AS DOUBLE) AS x2, sales AS y
+r AS (SELECT store_id AS g, ad_spend AS x1, CAST(promotion AS DOUBLE) AS x2, sales AS y, obs_id, obs_date
       FROM store_promo_panel WHERE store_id IS NOT NULL AND ad_spend IS NOT NULL AND NOT isnan(ad_spend)),
 c AS (SELECT avg(x1) AS c1, avg(x2) AS c2, avg(y) AS cy FROM r),
 g AS (SELECT g, count(*) AS n, avg(x1) - max(c1) AS m1, avg(x2) - max(c2) AS m2, avg(y) - max(cy) AS my,
@@ -635,3 +635,10 @@ SELECT model, n, k, log_likelihood, aic,
          AS aic_rank
 FROM s
 """
+
+PANEL_STORE_OFFSETS_SQL = _mixed_sql(False) + _EFFECTS_SQL + """
+, coef AS (SELECT b0 + (SELECT cy FROM c) - b1 * (SELECT c1 FROM c) - b2 * (SELECT c2 FROM c) AS i0, b1, b2 FROM fit)
+SELECT r.obs_id, r.g AS store_id, r.obs_date, r.y AS sales, e.effect AS store_effect,
+       coef.i0 + coef.b1 * r.x1 + coef.b2 * r.x2 + e.effect AS expected_sales
+FROM r JOIN eff e ON e.store_id = r.g CROSS JOIN coef
+"""
