@@ -486,3 +486,24 @@ c AS (SELECT 'tv' AS channel, b1 AS coefficient, ctv AS correlation FROM f, r
       UNION ALL SELECT 'radio', b2, cradio FROM f, r UNION ALL SELECT 'newspaper', b3, cnews FROM f, r)
 SELECT channel, coefficient, correlation, CAST(rank() OVER (ORDER BY coefficient DESC) AS INTEGER) AS rank FROM c
 """
+
+_ADSTOCK_MEASURES = {"tv": "tv_budget", "radio": "radio_budget", "newspaper": "newspaper_budget"}
+
+ADSTOCK_FEATURE_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT * FROM ad_budgets),
+w AS (SELECT market_id, week_date, """ + ", ".join(
+    f"sum(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END) AS {n}" for n, c in _ADSTOCK_MEASURES.items()
+) + """ FROM d GROUP BY market_id, week_date),
+k AS (SELECT *, row_number() OVER (PARTITION BY market_id ORDER BY week_date) AS k FROM w),
+rec(market_id, k, week_date, tv, radio, newspaper) AS (
+  SELECT market_id, k, week_date, tv, radio, newspaper FROM k WHERE k = 1
+  UNION ALL
+  SELECT k.market_id, k.k, k.week_date, """ + ", ".join(
+    f"k.{n} + power({ADSTOCK_DECAY}, date_diff('day', rec.week_date, k.week_date) / 7.0) * rec.{n}"
+    for n in _ADSTOCK_MEASURES
+) + """
+  FROM rec JOIN k ON k.market_id = rec.market_id AND k.k = rec.k + 1)
+SELECT d.obs_id, d.market_id, d.week_date, rec.tv AS tv_adstock, rec.radio AS radio_adstock,
+       rec.newspaper AS newspaper_adstock
+FROM d JOIN rec ON d.market_id = rec.market_id AND d.week_date = rec.week_date
+"""
