@@ -124,7 +124,10 @@ def partition_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     """Moments from per-task NumPy reductions merged in two levels (see module notes)."""
     p = len(cols)
     partial = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(_partial_rows(p), PARTIAL_SCHEMA)
-    merged = partial.repartition(MERGE_TASKS).mapInPandas(_merge_rows(p), PARTIAL_SCHEMA).collect()
+    if partial.rdd.getNumPartitions() > MERGE_TASKS:
+        # At most one row per task: merge them in a bounded number of tasks first.
+        partial = partial.repartition(MERGE_TASKS).mapInPandas(_merge_rows(p), PARTIAL_SCHEMA)
+    merged = partial.collect()
     n, mean, m2 = _merge((r["n"], np.array(r["mean"]), np.array(r["m2"]).reshape(p, p)) for r in merged)
     if n == 0:
         return Moments(tuple(cols), 0, np.full(p, np.nan), np.full((p, p), np.nan))
