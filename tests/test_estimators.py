@@ -201,3 +201,18 @@ def test_hierarchical_groups_shrink_toward_the_population(spark):
             lo, hi = sorted([ols[j], pop.mu[j]])
             assert lo - 1e-9 <= m[j] <= hi + 1e-9 or abs(m[j] - ols[j]) < 0.02
     assert post[(0, 0)]["n"] == 2000
+
+
+@pytest.mark.parametrize("merge_tasks", [2, 64])
+def test_wide_moments_match_numpy_through_both_merge_paths(spark, monkeypatch, merge_tasks):
+    from saleslift.operators import moments
+
+    monkeypatch.setattr(moments, "MERGE_TASKS", merge_tasks)
+    rng = np.random.default_rng(8)
+    # Large offsets test the centring in the per-task reduction and the merge.
+    x = rng.normal(0, 1, (3000, 7)) * [1, 10, 100, 1, 1, 1, 1] + [1e6, -5e4, 3, 0, 0, 0, 7]
+    pdf = pd.DataFrame(x, columns=[f"c{i}" for i in range(7)])
+    m = moments.partition_moments(spark.createDataFrame(pdf).repartition(9), list(pdf.columns))
+    assert m.n == 3000
+    assert m.mean == pytest.approx(x.mean(axis=0), rel=1e-12)
+    assert m.cov == pytest.approx(np.cov(x, rowvar=False, bias=True), rel=1e-9, abs=1e-9)
