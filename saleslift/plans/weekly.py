@@ -376,3 +376,14 @@ def approx_weekly_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
     return approx_quantiles(current_sales(spark, root), ["store_id"], "weekly_sales", [0.1, 0.5, 0.9],
                             ["p10", "p50", "p90"])
+
+
+_FLOAT_COLUMNS = ("weekly_sales", "temperature", "fuel_price", "weekly_sales_lag_1", "rolling_4")
+_TEXT_COLUMNS = (*TEXT_COVARIATES, "store_type")
+
+NULL_COUNTS_WEEKLY_SQL = f"WITH t AS ({WEEKLY_FEATURE_TABLE_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if c in _FLOAT_COLUMNS else "0") + " AS nans, "
+    + (f"count(*) FILTER (WHERE upper(trim({c})) = 'NA')" if c in _TEXT_COLUMNS else "0") + " AS na_text FROM t"
+    for c in FEATURE_COLUMNS
+)
