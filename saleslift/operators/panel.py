@@ -15,26 +15,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
+def latest_version(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | tuple[str, Column]], payload: Sequence[str]
+) -> DataFrame:
     """One row per key: the one that is largest by ``order`` (compared left to right).
 
     Computed as ``max`` of a struct, an aggregate that runs map-side before
     the shuffle, so exact copies and repeated loads of one hot key collapse
-    before they reach a single task, and no sort is needed.
+    before they reach a single task, and no window sort is needed.  An order
+    item given as ``(name, column)`` whose name is also a payload column is
+    carried once, not twice.
     """
-    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(p) for p in payload])
-    best = df.groupBy(*keys).agg(F.max(ordered).alias("_best"))
+    fields, named = [], set()
+    for i, item in enumerate(order):
+        name, column = item if isinstance(item, tuple) else (f"_o{i}", item)
+        fields.append(column.alias(name))
+        named.add(name)
+    fields += [F.col(p) for p in payload if p not in named]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
-def sales_version_order() -> list[Column]:
+def sales_version_order() -> list[tuple[str, Column]]:
     """Latest load first; ties to the larger sales (NULL lowest), then the larger file name."""
     return [
-        F.col("loaded_at"),
-        F.col("weekly_sales").isNotNull(),
-        F.col("weekly_sales"),
-        F.col("source_file"),
-        F.col("is_holiday"),
+        ("loaded_at", F.col("loaded_at")),
+        ("_has_sales", F.col("weekly_sales").isNotNull()),
+        ("weekly_sales", F.col("weekly_sales")),
+        ("source_file", F.col("source_file")),
+        ("is_holiday", F.col("is_holiday")),
     ]
 
 

@@ -44,9 +44,9 @@ def _publish(spark: SparkSession, job: str, root: str, checked: DataFrame, keys:
     return merge_latest(spark, f"{out}/curated", good, keys, order)
 
 
-def _all_columns_order(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+def _all_columns_order(df: DataFrame, keys: Sequence[str]) -> list[tuple[str, Column]]:
     """A total order over the non-key columns, so copies of a key merge to one row."""
-    return [F.col(c) for c in df.columns if c not in keys]
+    return [(c, F.col(c)) for c in df.columns if c not in keys]
 
 
 INGEST_AD_BUDGETS_SQL = """
@@ -143,7 +143,7 @@ def ingest_store_features(spark: SparkSession, root: str) -> DataFrame:
     """One typed covariate row per (store_id, week_date), the latest load; NA text as NULL."""
     raw = clean.distinct_rows(read_table(spark, root, "store_week_features"))
     keys = ["store_id", "week_date"]
-    order = [F.col("loaded_at"), *[F.col(c) for c in raw.columns if c not in (*keys, "loaded_at")]]
+    order = [("loaded_at", F.col("loaded_at")), *[(c, F.col(c)) for c in raw.columns if c not in (*keys, "loaded_at")]]
     payload = [c for c in raw.columns if c not in keys]
     latest = latest_version(raw, keys, order, payload)
     parsed = {c: _covariate_number(c) for c in TEXT_COVARIATES}
@@ -157,7 +157,8 @@ def ingest_store_features(spark: SparkSession, root: str) -> DataFrame:
     bad = latest.join(typed.where(F.col("reason").isNotNull()).select(*keys, "reason"), keys)
     merge_distinct(spark, f"{out}/quarantine", bad)
     good = typed.where(F.col("reason").isNull()).drop("reason")
-    good_order = [F.col("loaded_at"), *[F.col(c) for c in good.columns if c not in (*keys, "loaded_at")]]
+    good_order = [("loaded_at", F.col("loaded_at")),
+                  *[(c, F.col(c)) for c in good.columns if c not in (*keys, "loaded_at")]]
     return merge_latest(spark, f"{out}/curated", good, keys, good_order)
 
 
