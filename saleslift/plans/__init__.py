@@ -1,6 +1,6 @@
 """The named jobs, each a function of ``(spark, root)`` over the domain tables.
 
-``JOBS`` maps every job name to its function, for the command line.
+``jobs()`` maps every job name to its function, for the command line.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name."""
     from saleslift.plans import channel, drivers, ingest, inspect, posterior, store, streams, weekly
