@@ -11,9 +11,9 @@ memory by a single task.  ``exact_quantiles`` instead:
    aggregate again), and
 3. ranks only the rows inside the band with a window.
 
-Small groups (below ``4 * accuracy`` rows) use their whole range as the band,
-so the answer never depends on the sketch's error bound; large groups rank
-about ``8 * n / accuracy`` rows.  Interpolation is linear between the values
+Small groups (below ``4 * accuracy`` rows) are ranked whole, once for all
+targets, so the answer never depends on the sketch's error bound; large
+groups rank about ``6 * n / accuracy`` rows per target.  Interpolation is linear between the values
 at positions floor(f (n - 1)) and the next, counting from 0.
 """
 
@@ -77,14 +77,18 @@ def exact_quantiles(
     below = marked.groupBy(*groups).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
     )
+    # Band -1 is a whole small group, ranked once for every target; a large
+    # group has one band per target.
     inside = marked.select(
         *groups, "_v",
-        F.explode(F.array_compact(F.array(*[
-            F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
-            for i in range(k)
-        ]))).alias("_f"),
+        F.explode(
+            F.when(~big, F.array(F.lit(-1))).otherwise(F.array_compact(F.array(*[
+                F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
+                for i in range(k)
+            ])))
+        ).alias("_band"),
     )
-    w = Window.partitionBy(*groups, "_f").orderBy("_v")
+    w = Window.partitionBy(*groups, "_band").orderBy("_v")
     ranked = inside.withColumn("_r", F.row_number().over(w) - 1)
     targets = _null_safe_join(bands.select(*groups, "n"), below, groups)
     pos = {i: F.lit(f) * (F.col("n") - 1) for i, f in enumerate(fractions)}
@@ -92,17 +96,18 @@ def exact_quantiles(
         *groups, "n",
         F.inline(F.array(*[
             F.struct(
-                F.lit(i).alias("_f"),
-                (F.floor(pos[i]) - F.col(f"_below{i}")).cast("bigint").alias("_k0"),
+                F.lit(i).alias("_t"),
+                F.when(big, F.lit(i)).otherwise(F.lit(-1)).alias("_band"),
+                (F.floor(pos[i]) - F.when(big, F.col(f"_below{i}")).otherwise(F.lit(0))).cast("bigint").alias("_k0"),
                 (pos[i] - F.floor(pos[i])).alias("_frac"),
             )
             for i in range(k)
         ])),
     )
-    picked = _null_safe_join(ranked, target_rows, [*groups, "_f"]).where(
+    picked = _null_safe_join(ranked, target_rows, [*groups, "_band"]).where(
         (F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k0") + 1)
     )
-    per_target = picked.groupBy(*groups, "_f").agg(
+    per_target = picked.groupBy(*groups, "_t").agg(
         F.first("n").alias("n"),
         F.max(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),
         F.max(F.when(F.col("_r") == F.col("_k0") + 1, F.col("_v"))).alias("_v1"),
@@ -117,7 +122,7 @@ def exact_quantiles(
     )
     return per_target.groupBy(*groups).agg(
         F.first("n").alias("n"),
-        *[F.max(F.when(F.col("_f") == i, checked)).alias(name) for i, name in enumerate(names)],
+        *[F.max(F.when(F.col("_t") == i, checked)).alias(name) for i, name in enumerate(names)],
     )
 
 
