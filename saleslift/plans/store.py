@@ -585,24 +585,24 @@ OLS_RESIDUAL_NORMALITY_SQL = f"""
 WITH m AS (SELECT count(*) AS n, avg(e) AS mu FROM {_POOLED_RESID_SQL}),
 c AS (SELECT max(m.n) AS n, avg((e - m.mu) ** 2) AS m2, avg((e - m.mu) ** 3) AS m3, avg((e - m.mu) ** 4) AS m4
       FROM {_POOLED_RESID_SQL}, m),
-s AS (SELECT n, m3 / m2 ** 1.5 AS skew, m4 / (m2 * m2) AS kurt FROM c),
-sk AS (SELECT *, skew * sqrt((n + 1) * (n + 3) / (6.0 * (n - 2))) AS y,
-              3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)) AS beta2
+s AS (SELECT n, CAST(n AS DOUBLE) AS nd, m3 / m2 ** 1.5 AS skew, m4 / (m2 * m2) AS kurt FROM c),
+sk AS (SELECT *, skew * sqrt((nd + 1) * (nd + 3) / (6.0 * (nd - 2))) AS y,
+              3.0 * (nd * nd + 27 * nd - 70) * (nd + 1) * (nd + 3) / ((nd - 2.0) * (nd + 5) * (nd + 7) * (nd + 9)) AS beta2
        FROM s),
 sk2 AS (SELECT *, -1 + sqrt(2 * (beta2 - 1)) AS w2 FROM sk),
 sk3 AS (SELECT *, 1 / sqrt(0.5 * ln(w2)) AS delta, sqrt(2 / (w2 - 1)) AS alpha,
                CASE WHEN y = 0 THEN 1.0 ELSE y END AS yy FROM sk2),
 zs AS (SELECT *, delta * ln(yy / alpha + sqrt((yy / alpha) ** 2 + 1)) AS z_skew FROM sk3),
-ku AS (SELECT *, (kurt - 3.0 * (n - 1) / (n + 1)) / sqrt(24.0 * n * (n - 2) * (n - 3)
-                 / ((n + 1) * (n + 1) * (n + 3) * (n + 5))) AS x,
-              6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+ku AS (SELECT *, (kurt - 3.0 * (nd - 1) / (nd + 1)) / sqrt(24.0 * nd * (nd - 2) * (nd - 3)
+                 / ((nd + 1) * (nd + 1) * (nd + 3) * (nd + 5))) AS x,
+              6.0 * (nd * nd - 5 * nd + 2) / ((nd + 7) * (nd + 9)) * sqrt(6.0 * (nd + 3) * (nd + 5) / (nd * (nd - 2) * (nd - 3)))
               AS sb1 FROM zs),
 ku2 AS (SELECT *, 6.0 + 8.0 / sb1 * (2.0 / sb1 + sqrt(1 + 4.0 / (sb1 * sb1))) AS a FROM ku),
 ku3 AS (SELECT *, 1 + x * sqrt(2 / (a - 4.0)) AS den FROM ku2),
 zk AS (SELECT *, ((1 - 2 / (9.0 * a)) - sign(den) * cbrt((1 - 2.0 / a) / abs(den))) / sqrt(2 / (9.0 * a)) AS z_kurt
        FROM ku3)
-SELECT n, skew, kurt AS kurtosis, n / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4) AS jarque_bera,
-       exp(-(n / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4)) / 2) AS jb_p_value,
+SELECT n, skew, kurt AS kurtosis, nd / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4) AS jarque_bera,
+       exp(-(nd / 6.0 * (skew * skew + (kurt - 3) * (kurt - 3) / 4)) / 2) AS jb_p_value,
        z_skew * z_skew + z_kurt * z_kurt AS omnibus, exp(-(z_skew * z_skew + z_kurt * z_kurt) / 2) AS omnibus_p_value
 FROM zk
 """
