@@ -99,7 +99,7 @@ def test_correlation_of_constant_column_is_null(spark):
 
 
 def test_drop_then_convert_then_fill(spark):
-    # Covariate text as it arrives: the NA marker, a number and a missing value.
+    # Covariate text made up for the test: the NA marker, a number and a missing value.
     df = spark.createDataFrame([("NA",), ("1.5",), (None,)], "m string")
     kept = clean.drop_incomplete(df)
     assert sorted(r["m"] for r in clean.text_to_number_or_zero(kept, ["m"]).collect()) == [0.0, 1.5]
