@@ -56,6 +56,7 @@ def test_ingest_rerun_gives_the_same_table(spark, data_dir):
 
 def test_missing_column_fails_the_read(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.001", "promo_plans.parquet")
+    # A broken copy of the table, made up for the test: one declared column is missing.
     table = pq.read_table(src).drop(["promotion"])
     pq.write_table(table, str(tmp_path / "promo_plans.parquet"))
     with pytest.raises(SchemaMismatch):
