@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet for each table")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
-    run.add_argument("--write", help="write the result as Parquet to this folder")
+    run.add_argument("--write", help="write the result as Parquet to this new folder")
     run.add_argument("--master", help="start a local session, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.getOrCreate()
     result = table[args.job](spark, args.tables)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.parquet(args.write)  # fails rather than replace an existing folder
     if args.show:
         result.show(args.show, truncate=False)
     return 0

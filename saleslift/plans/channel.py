@@ -21,7 +21,7 @@ from saleslift.operators import clean, profile, split
 from saleslift.operators.features import adstock
 from saleslift.operators.moments import compute_moments, moment_exprs, moments_from_row
 from saleslift.operators.ols import OLSFit, fit_ols, ols_from_moments, residual_metrics
-from saleslift.session import output_dir
+from saleslift.session import run_dir
 from saleslift.sources.tables import read_table
 from saleslift.functions.values import small_frame
 
@@ -332,18 +332,18 @@ def channel_return_report(spark: SparkSession, root: str) -> DataFrame:
     per channel with its coefficient, its correlation with sales over all
     complete rows, and its rank.
     """
-    out = output_dir(spark, "channel_return_report", root)
+    out = run_dir(spark, "channel_return_report", root)
     raw = ad_budgets(spark, root)
     # The distinct rows feed the profiles and the model rows: computed once.
     distinct = clean.distinct_rows(raw).checkpoint(eager=True)
-    profile.row_counts(raw).write.mode("overwrite").parquet(f"{out}/row_count")
-    profile.describe(distinct, [*BUDGETS, LABEL]).write.mode("overwrite").parquet(f"{out}/describe")
-    profile.null_counts(raw).write.mode("overwrite").parquet(f"{out}/null_counts")
-    profile.totals(distinct, LABEL).write.mode("overwrite").parquet(f"{out}/totals")
+    profile.row_counts(raw).write.parquet(f"{out}/row_count")
+    profile.describe(distinct, [*BUDGETS, LABEL]).write.parquet(f"{out}/describe")
+    profile.null_counts(raw).write.parquet(f"{out}/null_counts")
+    profile.totals(distinct, LABEL).write.parquet(f"{out}/totals")
 
     complete = clean.complete_rows(distinct, [*BUDGETS, LABEL])
     rows = split.hash_split(complete, "obs_id", SPLIT_SEED, TRAIN_PERCENT)
-    rows.write.mode("overwrite").parquet(f"{out}/model_rows")
+    rows.write.parquet(f"{out}/model_rows")
     rows = spark.read.parquet(f"{out}/model_rows")
 
     cols = [*BUDGETS, LABEL]
@@ -351,10 +351,10 @@ def channel_return_report(spark: SparkSession, root: str) -> DataFrame:
     train_m = moments_from_row(agg, cols, prefix="t_")
     all_m = moments_from_row(agg, cols, prefix="a_")
     fit = ols_from_moments(train_m, LABEL, BUDGETS)
-    fit.coefficients(spark, ["intercept", *CHANNELS]).write.mode("overwrite").parquet(f"{out}/coefficients")
+    fit.coefficients(spark, ["intercept", *CHANNELS]).write.parquet(f"{out}/coefficients")
     (rows.where(F.col("split") == "test").select("obs_id", LABEL, fit.prediction().alias("prediction"))
-     .write.mode("overwrite").parquet(f"{out}/test_predictions"))
-    residual_metrics(rows, fit, by="split").write.mode("overwrite").parquet(f"{out}/metrics")
+     .write.parquet(f"{out}/test_predictions"))
+    residual_metrics(rows, fit, by="split").write.parquet(f"{out}/metrics")
 
     coef = {name: float(b) for name, b in zip(CHANNELS, fit.slopes)}
     ranks = _rank_desc(coef)

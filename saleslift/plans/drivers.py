@@ -26,7 +26,7 @@ from saleslift.operators.features import ScalerStats
 from saleslift.operators.moments import Moments, compute_moments
 from saleslift.operators.ols import ols_from_moments
 from saleslift.plans import weekly
-from saleslift.session import output_dir, shared_dir
+from saleslift.session import run_dir, shared_dir
 
 FEATURES = (
     "temperature", "fuel_price", "markdown1", "markdown2", "markdown3", "markdown4", "markdown5", "cpi",
@@ -174,12 +174,12 @@ def weekly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     Also publishes the test-row RMSE under the shared folder.
     """
     model = DriverModel(spark, root)
-    out = output_dir(spark, "weekly_sales_forecast", root)
+    out = run_dir(spark, "weekly_sales_forecast", root)
     pred = model.forecast()
-    pred.write.mode("overwrite").parquet(f"{out}/predictions")
+    pred.write.parquet(f"{out}/predictions")
     pred = spark.read.parquet(f"{out}/predictions")
     e = F.col(TARGET) - F.col("predicted_sales")
-    pred.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse")).write.mode("overwrite").parquet(
+    pred.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse")).write.parquet(
         f"{out}/rmse")
     return pred
 
@@ -192,15 +192,13 @@ def sales_driver_report(spark: SparkSession, root: str) -> DataFrame:
     draws.  Returns one row per parameter with its feature, posterior mean,
     sd, 94% highest-density interval, P(value > 0) and direction.
     """
-    out = output_dir(spark, "sales_driver_report", root)
-    model_rows(spark, root).write.mode("overwrite").parquet(f"{out}/model_rows")
+    out = run_dir(spark, "sales_driver_report", root)
+    model_rows(spark, root).write.parquet(f"{out}/model_rows")
     model = DriverModel(spark, root, spark.read.parquet(f"{out}/model_rows"))
     s = model.stats
-    small_frame(spark, [("train", s.train_rows), ("test", s.test_rows)], "split string, rows bigint").write.mode(
-        "overwrite").parquet(f"{out}/split_counts")
-    small_frame(spark, s.scaler.rows(), "column_name string, mean double, sd double").write.mode(
-        "overwrite").parquet(f"{out}/scaler")
-    posterior_draws(spark, model.posterior, CHAINS, DRAWS).write.mode("overwrite").parquet(f"{out}/draws")
+    small_frame(spark, [("train", s.train_rows), ("test", s.test_rows)], "split string, rows bigint").write.parquet(f"{out}/split_counts")
+    small_frame(spark, s.scaler.rows(), "column_name string, mean double, sd double").write.parquet(f"{out}/scaler")
+    posterior_draws(spark, model.posterior, CHAINS, DRAWS).write.parquet(f"{out}/draws")
     return small_frame(spark, model.summary_rows(), SUMMARY_SCHEMA)
 
 

@@ -35,7 +35,7 @@ from saleslift.operators.ols import COEFFICIENT_SCHEMA, OLSFit, ols_from_moments
 from saleslift.operators.moments import Moments
 from saleslift.operators.ordering import ordered_positions
 from saleslift.operators.quantiles import approx_quantiles, box_stats, exact_quantiles
-from saleslift.session import output_dir, shared_dir
+from saleslift.session import run_dir, shared_dir
 from saleslift.sources.tables import read_table
 
 LABEL = "sales"
@@ -362,18 +362,16 @@ def store_effects_report(spark: SparkSession, root: str) -> DataFrame:
     sales, the ML effect and its rank (1 for the largest, ties to the
     smaller store_id).
     """
-    out = output_dir(spark, "store_effects_report", root)
-    store_profile(spark, root).write.mode("overwrite").parquet(f"{out}/profile")
-    store_box_stats(spark, root).write.mode("overwrite").parquet(f"{out}/box_stats")
+    out = run_dir(spark, "store_effects_report", root)
+    store_profile(spark, root).write.parquet(f"{out}/profile")
+    store_box_stats(spark, root).write.parquet(f"{out}/box_stats")
     models = StoreModels(spark, root)
     pooled = models.pooled()
-    small_frame(spark, pooled.coefficient_rows(list(TERMS)), COEFFICIENT_SCHEMA).write.mode("overwrite").parquet(
+    small_frame(spark, pooled.coefficient_rows(list(TERMS)), COEFFICIENT_SCHEMA).write.parquet(
         f"{out}/pooled_coefficients")
-    small_frame(spark, [models.mixed("reml").stats_row(), models.mixed("ml").stats_row()], STATS_SCHEMA).write.mode(
-        "overwrite").parquet(f"{out}/mixed_fits")
+    small_frame(spark, [models.mixed("reml").stats_row(), models.mixed("ml").stats_row()], STATS_SCHEMA).write.parquet(f"{out}/mixed_fits")
     small_frame(spark, _aic_rows(models),
-                "model string, n bigint, k bigint, log_likelihood double, aic double, aic_rank int").write.mode(
-        "overwrite").parquet(f"{out}/aic")
+                "model string, n bigint, k bigint, log_likelihood double, aic double, aic_rank int").write.parquet(f"{out}/aic")
     effects = models.effects().select(
         GROUP, "n", F.col("mean_y").alias("mean_sales"), "effect", (F.lit(0.0) - F.col("effect")).alias("_desc")
     )

@@ -28,7 +28,7 @@ from saleslift.operators.panel import (
     sales_version_order,
     series_window,
 )
-from saleslift.session import output_dir
+from saleslift.session import run_dir
 from saleslift.sources.tables import read_table
 
 SALES_KEY = ("store_id", "dept", "week_date")
@@ -252,8 +252,8 @@ WINDOW w AS (PARTITION BY s.store_id, s.dept ORDER BY s.week_date)
 
 def weekly_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the weekly modelling table; returns the written table."""
-    out = f"{output_dir(spark, 'weekly_feature_table', root)}/features"
-    feature_rows(spark, root).write.mode("overwrite").parquet(out)
+    out = f"{run_dir(spark, 'weekly_feature_table', root)}/features"
+    feature_rows(spark, root).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -8,9 +8,11 @@ private folder, since there the driver and the executors share one machine.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,14 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     where = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(where.encode()).hexdigest()[:12]
     return f"{shared_dir(spark).rstrip('/')}/saleslift/{job}/{tag}"
+
+
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A fresh folder for one run's published tables, under the job's folder.
+
+    Report outputs are written once into a new folder per run and never
+    overwrite an earlier run's files; the newest run folder is the latest
+    report.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_dir(spark, job, source)}/run={stamp}-{uuid.uuid4().hex[:8]}"
