@@ -42,6 +42,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "channel_attribution": channel.channel_attribution,
         "adstock_feature": channel.adstock_feature,
         "budget_reallocation": channel.budget_reallocation,
+        "channel_response_curve": channel.channel_response_curve,
         "channel_return_report": channel.channel_return_report,
         "weekly_sales_lag": weekly.weekly_sales_lag,
         "weekly_sales_lag_prev_week": weekly.weekly_sales_lag_prev_week,

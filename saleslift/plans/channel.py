@@ -267,6 +267,46 @@ def adstock_feature(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _log_response(rows: DataFrame) -> OLSFit:
+    """Least squares of sales on log(1 + budget) per channel (negative budgets as 0)."""
+    logs = {f"log_{n}": F.log1p(F.greatest(F.col(c), F.lit(0.0))) for n, c in CHANNELS.items()}
+    return fit_ols(rows.select(*logs.values(), LABEL).toDF(*logs, LABEL), LABEL, list(logs))
+
+
+RESPONSE_GRID_POINTS = 21
+
+
+def channel_response_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Expected sales along each channel's spend range, the others held at their mean log spend.
+
+    The response model is the diminishing-returns fit of budget_reallocation
+    (sales on log(1 + budget)).  For each channel, 21 spend levels from 0 to
+    its largest observed budget: expected_sales, and marginal_return, the
+    extra sales of one more unit of spend, b / (1 + spend).
+    """
+    rows = complete_budgets(spark, root)
+    fit = _log_response(rows)
+    b = {n: float(v) for n, v in zip(CHANNELS, fit.slopes)}
+    stats = rows.agg(
+        *[F.max(c).alias(f"max_{n}") for n, c in CHANNELS.items()],
+        *[F.avg(F.log1p(F.greatest(F.col(c), F.lit(0.0)))).alias(f"mlog_{n}") for n, c in CHANNELS.items()],
+    ).collect()[0]
+    steps = spark.range(RESPONSE_GRID_POINTS).select((F.col("id") / (RESPONSE_GRID_POINTS - 1)).alias("step"))
+    curves = []
+    for n in CHANNELS:
+        others = fit.intercept + sum(b[o] * stats[f"mlog_{o}"] for o in CHANNELS if o != n)
+        spend = F.col("step") * F.lit(float(stats[f"max_{n}"]))
+        curves.append(steps.select(
+            F.lit(n).alias("channel"), spend.alias("spend"),
+            (F.lit(float(others)) + F.lit(b[n]) * F.log1p(spend)).alias("expected_sales"),
+            (F.lit(b[n]) / (1 + spend)).alias("marginal_return"),
+        ))
+    out = curves[0]
+    for c in curves[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
     """Per market, the split of its mean weekly budget across channels with the most expected sales.
 
@@ -279,8 +319,7 @@ def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
     current and optimal budget and the market's expected sales under both.
     """
     rows = complete_budgets(spark, root)
-    logs = {f"log_{n}": F.log1p(F.greatest(F.col(c), F.lit(0.0))) for n, c in CHANNELS.items()}
-    fit = fit_ols(rows.select(*logs.values(), LABEL).toDF(*logs, LABEL), LABEL, list(logs))
+    fit = _log_response(rows)
     b = {n: float(v) for n, v in zip(CHANNELS, fit.slopes)}
     markets = rows.groupBy("market_id").agg(
         *[F.avg(F.greatest(F.col(c), F.lit(0.0))).alias(n) for n, c in CHANNELS.items()]

@@ -138,3 +138,15 @@ def test_schema_report_lists_every_column(spark, small):
     assert types[("weekly_dept_sales", "dept")] == "int"
     assert types[("store_master", "store_id")] == "bigint"
     assert [r["position"] for r in rows if r["table_name"] == "ad_budgets"] == list(range(1, 8))
+
+
+def test_response_curve_is_concave_and_matches_the_reallocation_fit(spark, small):
+    curve = channel.channel_response_curve(spark, small).toPandas()
+    coef = channel.budget_reallocation(spark, small).toPandas().groupby("channel").log_response.first()
+    for name, grp in curve.groupby("channel"):
+        grp = grp.sort_values("spend")
+        assert len(grp) == channel.RESPONSE_GRID_POINTS and grp.spend.iloc[0] == 0
+        assert grp.marginal_return.to_numpy() == pytest.approx(coef[name] / (1 + grp.spend.to_numpy()))
+        steps = np.diff(grp.expected_sales.to_numpy()) / np.diff(grp.spend.to_numpy())
+        if coef[name] > 0:
+            assert (np.diff(steps) <= 1e-12).all()
