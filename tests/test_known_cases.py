@@ -8,7 +8,6 @@ import math
 
 import pytest
 from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from saleslift.operators import clean, posterior, profile, split
 from saleslift.operators.features import fit_scaler, standardize
