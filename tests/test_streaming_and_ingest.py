@@ -90,3 +90,20 @@ def test_store_offset_lookup_covers_every_model_row(spark, data_dir):
     rows = store.panel_store_offsets(spark, root)
     assert rows.count() == store.panel_model_rows(spark, root).count()
     assert rows.where("store_effect IS NULL").count() == 0
+
+
+def test_curated_merge_is_the_same_in_any_batch_order(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from saleslift.operators.curate import merge_latest
+    from saleslift.operators.panel import sales_version_order
+
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "weekly_dept_sales").where(
+        F.col("dept").isNotNull() & F.col("week_date").isNotNull())
+    keys = ["store_id", "dept", "week_date"]
+    one_pass = merge_latest(spark, str(tmp_path / "one"), raw, keys, sales_version_order())
+    late, early = raw.where(F.col("loaded_at") >= "2011-06-01"), raw.where(F.col("loaded_at") < "2011-06-01")
+    merge_latest(spark, str(tmp_path / "batches"), late, keys, sales_version_order())
+    merge_latest(spark, str(tmp_path / "batches"), early, keys, sales_version_order())
+    batched = merge_latest(spark, str(tmp_path / "batches"), early, keys, sales_version_order())  # a rerun
+    assert sorted(tuple(r) for r in batched.collect()) == sorted(tuple(r) for r in one_pass.collect())
