@@ -150,3 +150,28 @@ def test_response_curve_is_concave_and_matches_the_reallocation_fit(spark, small
         steps = np.diff(grp.expected_sales.to_numpy()) / np.diff(grp.spend.to_numpy())
         if coef[name] > 0:
             assert (np.diff(steps) <= 1e-12).all()
+
+
+@pytest.mark.parametrize("job,table,value,names,fracs", [
+    ("approx_panel_quartiles", "store_promo_panel", "sales", ["q25", "q50", "q75"], [0.25, 0.5, 0.75]),
+    ("approx_weekly_sales_quantiles", None, "weekly_sales", ["p10", "p50", "p90"], [0.1, 0.5, 0.9]),
+])
+def test_sketch_quantile_jobs_keep_their_laws(spark, odd, job, table, value, names, fracs):
+    from saleslift.plans import weekly
+
+    got = getattr(store if table else weekly, job)(spark, odd).toPandas()
+    if table:
+        src = spark.read.parquet(os.path.join(odd, f"{table}.parquet")).where("store_id IS NOT NULL").toPandas()
+    else:
+        src = weekly.current_sales(spark, odd).toPandas()
+    src = src[src[value].notna()]
+    for _, r in got.iterrows():
+        vals = np.sort(src[src.store_id == r.store_id][value].to_numpy())
+        n = len(vals)
+        assert r.n == n
+        qs = [r[c] for c in names]
+        assert qs == sorted(qs)
+        for f, q in zip(fracs, qs):
+            assert q in vals
+            lo, hi = np.searchsorted(vals, q, "left") + 1, np.searchsorted(vals, q, "right")
+            assert min(abs(k - f * n) for k in range(lo, hi + 1)) <= 0.01 * n + 1
