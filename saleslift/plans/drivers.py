@@ -145,8 +145,16 @@ SUMMARY_SCHEMA = (
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    """z-scores of the twelve drivers and sales with training statistics, for every row."""
-    return DriverModel(spark, root).standardized()
+    """z-scores of the twelve drivers and sales with training statistics, for every row.
+
+    The training mean and sd of every column are published under the shared
+    folder (``scaler``), so scores and predictions can be unscaled later.
+    """
+    model = DriverModel(spark, root)
+    out = run_dir(spark, "standardize_features", root)
+    small_frame(spark, model.stats.scaler.rows(), "column_name string, mean double, sd double").write.parquet(
+        f"{out}/scaler")
+    return model.standardized()
 
 
 def ols_weekly_drivers(spark: SparkSession, root: str) -> DataFrame:
