@@ -175,3 +175,35 @@ def test_sketch_quantile_jobs_keep_their_laws(spark, odd, job, table, value, nam
             assert q in vals
             lo, hi = np.searchsorted(vals, q, "left") + 1, np.searchsorted(vals, q, "right")
             assert min(abs(k - f * n) for k in range(lo, hi + 1)) <= 0.01 * n + 1
+
+
+def _t_cdf_numeric(t, df):
+    grid = np.linspace(-60, t, 400_001)
+    pdf = np.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi) * (
+        1 + grid**2 / df) ** (-(df + 1) / 2)
+    return float(np.trapezoid(pdf, grid))
+
+
+def test_channel_inference_columns(spark, small):
+    rows = channel.ols_channel_coefficients(spark, small).collect()
+    n = channel.split_budgets(spark, small).where(F.col("split") == "train").count()
+    df = n - 4
+    lo, hi = 1.0, 3.0
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if _t_cdf_numeric(mid, df) < 0.975 else (lo, mid)
+    crit = (lo + hi) / 2
+    for r in rows:
+        assert r["statistic"] == pytest.approx(r["estimate"] / r["std_error"], rel=1e-12)
+        if abs(r["statistic"]) < 8:
+            assert r["p_value"] == pytest.approx(2 * (1 - _t_cdf_numeric(abs(r["statistic"]), df)), abs=1e-6)
+        assert r["ci_low"] == pytest.approx(r["estimate"] - crit * r["std_error"], rel=1e-6)
+        assert r["ci_high"] == pytest.approx(r["estimate"] + crit * r["std_error"], rel=1e-6)
+
+
+def test_mixed_fixed_effect_columns(spark, small):
+    for r in store.mixed_fixed_effects(spark, small).collect():
+        z = r["estimate"] / r["std_error"]
+        assert r["statistic"] == pytest.approx(z, rel=1e-12)
+        assert r["p_value"] == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-9, abs=1e-300)
+        assert r["ci_low"] == pytest.approx(r["estimate"] - 1.959963984540054 * r["std_error"], rel=1e-12)
