@@ -207,3 +207,14 @@ def test_mixed_fixed_effect_columns(spark, small):
         assert r["statistic"] == pytest.approx(z, rel=1e-12)
         assert r["p_value"] == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-9, abs=1e-300)
         assert r["ci_low"] == pytest.approx(r["estimate"] - 1.959963984540054 * r["std_error"], rel=1e-12)
+
+
+def test_panel_inference_columns(spark, small):
+    rows = store.ols_panel_inference(spark, small).collect()
+    df = store.panel_model_rows(spark, small).count() - 3
+    for r in rows:
+        assert r["statistic"] == pytest.approx(r["estimate"] / r["std_error"], rel=1e-12)
+        if abs(r["statistic"]) < 8:
+            assert r["p_value"] == pytest.approx(2 * (1 - _t_cdf_numeric(abs(r["statistic"]), df)), abs=1e-6)
+        half = (r["ci_high"] - r["ci_low"]) / 2
+        assert _t_cdf_numeric(half / r["std_error"], df) == pytest.approx(0.975, abs=1e-6)
