@@ -92,3 +92,43 @@ def test_durbin_watson_does_not_depend_on_partitioning(spark, data_dir):
     expected = np.sum(np.diff(e) ** 2) / np.sum(e * e)
     assert first["durbin_watson"] == pytest.approx(expected, rel=1e-10)
     assert second["durbin_watson"] == pytest.approx(expected, rel=1e-10)
+
+
+def test_latest_version_matches_pandas_under_any_order(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(12)
+    # Made-up feed rows: few keys, few load times, repeated sales values and NULLs, so ties occur.
+    n = 400
+    pdf = pd.DataFrame({
+        "store_id": rng.integers(1, 4, n), "dept": rng.integers(1, 4, n).astype("int32"),
+        "week_date": [dt.date(2012, 1, 6) + dt.timedelta(days=7 * int(k)) for k in rng.integers(0, 3, n)],
+        "is_holiday": rng.random(n) < 0.5,
+        "weekly_sales": np.where(rng.random(n) < 0.2, np.nan, rng.integers(0, 4, n).astype(float)),
+        "loaded_at": [dt.datetime(2012, 3, 1) + dt.timedelta(hours=int(h)) for h in rng.integers(0, 3, n)],
+        "source_file": [f"f{k}" for k in rng.integers(0, 3, n)],
+    })
+    key = ["store_id", "dept", "week_date"]
+    ranked = pdf.assign(_has=pdf.weekly_sales.notna(), _ws=pdf.weekly_sales.fillna(-np.inf)).sort_values(
+        [*key, "loaded_at", "_has", "_ws", "source_file", "is_holiday"])
+    expected = ranked.groupby(key).tail(1)
+    payload = ["is_holiday", "weekly_sales", "loaded_at", "source_file"]
+    want = sorted((int(r.store_id), int(r.dept), r.week_date, bool(r.is_holiday),
+                   None if np.isnan(r.weekly_sales) else float(r.weekly_sales), r.source_file)
+                  for r in expected.itertuples())
+    schema = ("store_id long, dept int, week_date date, is_holiday boolean, weekly_sales double, "
+              "loaded_at timestamp, source_file string")
+    for seed in range(3):
+        shuffled = pdf.sample(frac=1, random_state=seed)
+        def plain(v):
+            if isinstance(v, pd.Timestamp):
+                return v.to_pydatetime()
+            if isinstance(v, np.generic):
+                v = v.item()
+            return None if isinstance(v, float) and np.isnan(v) else v
+
+        rows = [tuple(plain(v) for v in rec) for rec in shuffled.itertuples(index=False, name=None)]
+        df = spark.createDataFrame(rows, schema).repartition(seed + 2)
+        got = latest_version(df, key, sales_version_order(), payload).collect()
+        assert sorted((r.store_id, r.dept, r.week_date, r.is_holiday, r.weekly_sales, r.source_file)
+                      for r in got) == want
