@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslift.llm import inner_topk, mixing, near_vectors, page_text, pieces, shards, token_codes, toxicity
+from saleslift.llm import inner_topk, jaccard, mixing, near_vectors, page_text, pieces, repeats, shards, token_codes, toxicity
 from saleslift.sources.tables import table_path
 
 
@@ -92,3 +92,14 @@ def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return jaccard.similar_documents(table(spark, root, "documents"), words=5, percent=75)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document once passages of 400 bytes that occur anywhere else are removed."""
+    kept = repeats.remove_repeats(table(spark, root, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
