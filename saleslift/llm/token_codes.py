@@ -33,7 +33,7 @@ STRIDE = 512
 #: A block is closed once it holds this many ids; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
 #: Words whose ids a Python worker keeps at a time.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 
 FILE_SCHEMA = "part int, block int, n_ids long, doc_ids array<long>, ends array<long>, codes binary"
 
@@ -101,26 +101,57 @@ class Codes:
         return ids
 
 
-class WordEncoder:
+def byte_letters() -> dict[int, str]:
+    """The letter by which byte-level models write each byte.
+
+    Printable bytes stand for themselves, the others for U+0100 onwards in order.
+    """
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class WordEncoder(dict):
     """Token ids of whole texts by way of their words, each encoded once and remembered.
 
     The byte-level pattern of the tokenizer always breaks before a single
     space between two characters that aren't white space, so the pieces cut
     there can be encoded apart.  Any other white space stays inside a piece.
+    As a mapping, it gives the ids of a piece that follows a space.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.marks = {mark: self.plain(mark) for mark in ",."}
+
+    def plain(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        end = self.marks.get(word[-1:], b"")
+        core = word[:-1] if end else word
+        if core.isalpha():  # one unit of the pattern, which the merges can take as it is
+            letters = (" " + core).encode().decode("latin-1").translate(self.letters)
+            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes() + end
+        else:
+            ids = self.plain(" " + word)
+        self[word] = ids
+        return ids
 
     @staticmethod
     def pieces(text: str) -> list[str]:
         """The text cut before single spaces; every piece but the first has lost its space."""
         words = text.split(" ")
+        runs = text.split()
+        if sum(map(len, runs)) + len(runs) - 1 == len(text):
+            return words  # no white space beside other white space, nor at an end
         out = words[:1]
         for word in words[1:]:
             if out[-1] and word and not out[-1][-1].isspace() and not word[0].isspace():
@@ -129,22 +160,22 @@ class WordEncoder:
                 out[-1] += " " + word
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        cut = []
-        for text in texts:
-            first, *rest = self.pieces(text)
-            cut.append(("\0" + first, rest))  # a first piece has no space before it
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        missing = list({w for first, rest in cut for w in (first, *rest) if w not in self.known})
-        for start in range(0, len(missing), 10_000):
-            some = missing[start : start + 10_000]
-            plain = [w[1:] if w[:1] == "\0" else " " + w for w in some]
-            coded = self.tokenizer.encode_batch(plain, add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
-        get = self.known.__getitem__
-        return [get(first) + b"".join(map(get, rest)) for first, rest in cut]
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        first, *rest = self.pieces(text)
+        return self.plain(first) + b"".join(map(self.__getitem__, rest))
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker, so that its words serve later tasks too."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str | None = None) -> str:
@@ -179,8 +210,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str |
             )
 
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc, code in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                code = encoder.encode(text.as_py() or "")
                 ids.append(doc)
                 coded.append(code + end)
                 size += len(code) // 4 + 1
@@ -195,16 +226,6 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str |
     return path
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def shared_encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker, so that its words serve later tasks too."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
 def read_token_files(spark, path: str) -> DataFrame:
     """One row per document: doc_id, start, n_tokens, ids_crc32, in the order of the files.
 
