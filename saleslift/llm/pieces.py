@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 MARK = "▁"
 #: Words, and pairs of pieces, that a Python worker remembers at a time.
-CACHED = 1_000_000
+CACHED = 300_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -53,10 +53,15 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
-class PieceTransducer:
-    """Encoder and decoder of one SentencePiece model file."""
+class PieceTransducer(dict):
+    """Encoder and decoder of one SentencePiece model file.
+
+    As a mapping, it gives the ids of a word that follows a space, and
+    remembers them.
+    """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -84,7 +89,8 @@ class PieceTransducer:
             self.surface[i] = bytes([byte])
         # No piece has the mark after another character, so words can be encoded apart.
         self.by_word = all(MARK not in p.lstrip(MARK) for p in self.ids)
-        self.words: dict[str, bytes] = {}
+        # A full stop or comma after a letter ends a piece, unless some piece holds both.
+        self.marks = {m for m in ",." if m in self.ids and not any(a.isalpha() and b == m for p in self.ids for a, b in zip(p, p[1:]))}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -149,25 +155,33 @@ class PieceTransducer:
             return [self.bytes[b] for b in piece.encode()]
         return [self.unknown]
 
+    def __missing__(self, word: str) -> bytes:
+        core = word[:-1]
+        if word[-1:] in self.marks and core.isalpha():
+            ids = self[core] + array("i", [self.ids[word[-1]]]).tobytes()
+        else:
+            ids = array("i", self.shortest(MARK + word)).tobytes()
+        self[word] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as 32-bit integers."""
         text = self.normalize(text)
-        if not self.by_word:
-            return np.array(self.shortest(text), np.int32).tobytes()
-        words = text.split(MARK)
-        units, marks = words[:1] if words[0] else [], ""
-        for word in words[1:]:
-            marks += MARK
-            if word:
-                units.append(marks + word)
-                marks = ""
-        if marks:
-            units.append(marks)
-        if len(self.words) > CACHED:
-            self.words.clear()
-        for unit in [u for u in set(units) if u not in self.words]:
-            self.words[unit] = array("i", self.shortest(unit)).tobytes()
-        return b"".join(map(self.words.__getitem__, units))
+        if not self.by_word or not text.startswith(MARK):
+            return array("i", self.shortest(text)).tobytes()
+        if len(self) > CACHED:
+            self.clear()
+        words = text[1:].split(MARK)
+        if "" in words:  # several spaces in a row belong to the word after them
+            units, marks = [], ""
+            for word in words[:-1]:
+                if word:
+                    units.append(marks + word)
+                    marks = ""
+                else:
+                    marks += MARK
+            words = [*units, marks + words[-1]]
+        return b"".join(map(self.__getitem__, words))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no valid UTF-8 become U+FFFD."""
