@@ -31,6 +31,8 @@ from saleslift.llm.common import components, saved
 
 #: Counters of the sketch that tells rare shingles from common ones (4 MB).
 COUNTERS = 1 << 20
+#: Turns in which members of a tile try one of its largest group before all pairs are compared.
+TURNS = 2
 #: Rows in which a task hands on its counters.
 SLICES = 64
 
@@ -181,6 +183,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return kept.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b").mapInArrow(exact, "a long, b long")
 
 
+def ungrouped(tiles: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of tiles that hold more than one group of linked classes, with the tile's largest group."""
+    groups = components(links).toDF("class", "group")
+    tiles = tiles.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    sizes = tiles.groupBy("shingle", "band", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("shingle", "band").agg(
+        F.max(F.struct("size", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups")
+    )
+    apart = tiles.join(largest.where("groups > 1"), ["shingle", "band"])
+    return saved(apart.select("shingle", "band", "class", "n", "group", "largest"), "tiles")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents whose shingle sets are similar: (doc_id, n_shingles, component_id).
 
@@ -195,7 +209,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     shared = classes.select("class", "n", "text_hash", F.explode("rare").alias("shingle"))
     shared = shared.withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("others > 1")
     # Sizes within the threshold of each other lie in the same or the next band.
-    band = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9)
+    band_of = lambda n: F.floor(F.log(n) / float(np.log(100 / percent)) + 1e-9)
+    band = band_of(F.col("n"))
     tiles = shared.select("class", "n", "text_hash", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
     tile = Window.partitionBy("shingle", "band")
     tiles = tiles.withColumn("others", F.count(F.lit(1)).over(tile)).where("others > 1")
@@ -226,18 +241,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     led = saved(led, "pairs")
     links = saved(similar_pairs(led, sets, percent), "links")
 
-    # Then what is not yet connected, in tiles that hold more than one group.  Members of a
-    # tile's largest group meet only the others.
-    groups = components(links).toDF("class", "group")
-    tiles = tiles.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    sizes = tiles.groupBy("shingle", "band", "group").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("shingle", "band").agg(
-        F.max(F.struct("size", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups")
-    )
-    tiles = saved(tiles.join(largest.where("groups > 1"), ["shingle", "band"]).select("shingle", "band", "class", "n", "group", "largest"), "tiles")
-    x, y = tiles.where("group <> largest").alias("x"), tiles.alias("y")
-    apart = (F.col("x.group") != F.col("y.group")) & close(F.col("x.n"), F.col("y.n"))
-    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & apart)
+    # Then members that are not connected with most of their tile yet are compared with one
+    # of those, a different one in each tile; whoever has many links finds one soon.
+    for turn in range(TURNS):
+        apart = ungrouped(tiles, links)
+        pick = F.xxhash64("class", "shingle", F.lit(turn))
+        main = apart.where("group = largest").groupBy("shingle", "band").agg(F.min_by(F.struct("n", "class"), pick).alias("leader"))
+        tried = apart.where("group <> largest").join(main, ["shingle", "band"]).where(close(F.col("n"), F.col("leader.n")))
+        tried = tried.select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b")).distinct()
+        tried = saved(tried.join(led, ["a", "b"], "left_anti"), "pairs")
+        links, led = links.union(saved(similar_pairs(tried, sets, percent), "links")), led.union(tried)
+
+    # Last, every pair of a tile that is still apart: members of its largest group meet only the
+    # others.  A pair counts in one tile alone, that of its first common shingle and larger size.
+    apart = ungrouped(tiles, links).join(classes.select("class", "rare"), "class")
+    apart = apart.withColumn("earlier", F.expr("slice(rare, 1, CAST(array_position(rare, shingle) AS INT) - 1)"))
+    x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
+    new = (F.col("x.group") != F.col("y.group")) & close(F.col("x.n"), F.col("y.n"))
+    new &= (F.col("y.group") == F.col("y.largest")) | (F.col("x.class") < F.col("y.class"))
+    new &= (F.col("x.band") == band_of(F.greatest("x.n", "y.n"))) & ~F.arrays_overlap("x.earlier", "y.rare")
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & new)
     rest = rest.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
     more = saved(similar_pairs(rest.join(led, ["a", "b"], "left_anti"), sets, percent), "links")
 

@@ -37,7 +37,7 @@ SYMBOLS = 4
 #: Different segments around one anchor beyond which windows are counted by hash.
 CROWD = 2000
 #: Bytes of segments indexed together, and segments in one shard of them.
-INDEXED, SHARD = 4 << 20, 2000
+INDEXED, SHARD = 1 << 20, 500
 
 
 def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
