@@ -30,13 +30,18 @@ def all_present(cols: Sequence[str]) -> Column:
     return cond
 
 
+def strip_space(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+
+
 def parse_decimal(c: str | Column) -> Column:
     """Text read as a decimal number, sign included; NULL when it does not read.
 
     Uses a pattern rather than a cast, so text such as ``Infinity`` or ``1e5``
     that a cast would accept is not taken for a plain decimal number.
     """
-    t = F.trim(col_of(c))
+    t = strip_space(c)
     ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
     return F.when(ok, t.try_cast("double"))
 

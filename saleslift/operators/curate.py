@@ -79,6 +79,18 @@ def merge_latest(
     return _write_next(spark, path, merged)
 
 
+def replace_current(
+    spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """Publish ``rows`` as the whole table at ``path``: one row per key, the largest by ``order``.
+
+    For inputs that are delivered complete: a corrected row takes the place of
+    the old one, and a key that is no longer delivered disappears.
+    """
+    payload = [c for c in rows.columns if c not in keys]
+    return _write_next(spark, path, latest_version(rows, keys, order, payload).select(*rows.columns))
+
+
 def merge_distinct(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Merge ``rows`` into the table at ``path`` as a set of distinct rows."""
     previous = read_current(spark, path, rows.schema)

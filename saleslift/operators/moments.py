@@ -92,9 +92,11 @@ def _partial_rows(p: int):
             for pdf in batches:
                 x = pdf.to_numpy(dtype=float)
                 if len(x):
-                    mb = x.mean(axis=0)
-                    d = x - mb
-                    yield len(x), mb, d.T @ d
+                    # Centred on the first row before averaging, a constant column has variance 0 exactly.
+                    d = x - x[0]
+                    shift = d.mean(axis=0)
+                    d -= shift
+                    yield len(x), x[0] + shift, d.T @ d
 
         n, mean, m2 = _merge(parts())
         if n:

@@ -142,6 +142,24 @@ class OLSFit:
         return math.sqrt(eig[-1] / eig[0])
 
 
+def explained_share(m: Moments, label: str, features: Sequence[str]) -> float | None:
+    """R² of ``label`` on ``features``, also where features are constant or collinear.
+
+    1 when the fit is perfect up to rounding; None for a constant label.
+    """
+    at, y = [m.index(f) for f in features], m.index(label)
+    if m.n == 0 or not m.cov[y, y] > 0:
+        return None
+    scale = np.sqrt(np.diag(m.cov)[at])
+    at, scale = [i for i, s in zip(at, scale) if s > 0], scale[scale > 0]
+    if not at:
+        return 0.0
+    among = m.cov[np.ix_(at, at)] / np.outer(scale, scale)
+    along = m.cov[at, y] / (scale * math.sqrt(m.cov[y, y]))
+    r2 = float(along @ np.linalg.pinv(among, rcond=1e-10, hermitian=True) @ along)
+    return 1.0 if r2 > 1.0 - 1e-10 else max(0.0, r2)
+
+
 def ols_from_moments(m: Moments, label: str, features: Sequence[str], drop_constant: bool = False) -> OLSFit:
     """Solve the normal equations given moments that include label and features."""
     features = tuple(features)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from saleslift.operators import clean, profile, split
 from saleslift.operators.features import adstock
 from saleslift.operators.moments import compute_moments, moment_exprs, moments_from_row
-from saleslift.operators.ols import OLSFit, fit_ols, ols_from_moments, residual_metrics
+from saleslift.operators.ols import OLSFit, explained_share, fit_ols, ols_from_moments, residual_metrics
 from saleslift.session import run_dir
 from saleslift.sources.tables import read_table
 from saleslift.functions.values import small_frame
@@ -229,8 +229,7 @@ def vif_report(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name, col in CHANNELS.items():
         others = [c for c in BUDGETS if c != col]
-        fit = ols_from_moments(m, col, others)
-        r2 = fit.r2
+        r2 = explained_share(m, col, others)
         vif = None if r2 is None or r2 >= 1.0 else 1.0 / (1.0 - r2)
         rows.append((name, r2, vif))
     return small_frame(spark, rows, "channel string, r2 double, vif double")

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslift.functions.columns import is_missing
+from saleslift.functions.columns import is_missing, strip_space
 from saleslift.operators import clean
-from saleslift.operators.curate import merge_distinct, merge_latest
+from saleslift.operators.curate import merge_distinct, merge_latest, replace_current
 from saleslift.operators.panel import latest_version, sales_version_order
 from saleslift.plans.weekly import SALES_KEY, TEXT_COVARIATES
 from saleslift.session import output_dir
@@ -35,13 +35,17 @@ def first_failure(rules: Sequence[tuple[Column, str]]) -> Column:
 
 
 def _publish(spark: SparkSession, job: str, root: str, checked: DataFrame, keys: Sequence[str],
-             order: Sequence[Column]) -> DataFrame:
-    """Quarantine rows with a reason; merge the rest into the curated table by key."""
+             order: Sequence[Column], complete: bool = False) -> DataFrame:
+    """Quarantine rows with a reason; merge the rest into the curated table by key.
+
+    A ``complete`` input replaces what earlier runs published.
+    """
     out = output_dir(spark, job, root)
     bad = checked.where(F.col("reason").isNotNull())
     merge_distinct(spark, f"{out}/quarantine", bad)
     good = checked.where(F.col("reason").isNull()).drop("reason")
-    return merge_latest(spark, f"{out}/curated", good, keys, order)
+    publish = replace_current if complete else merge_latest
+    return publish(spark, f"{out}/curated", good, keys, order)
 
 
 def _all_columns_order(df: DataFrame, keys: Sequence[str]) -> list[tuple[str, Column]]:
@@ -64,7 +68,7 @@ def ingest_ad_budgets(spark: SparkSession, root: str) -> DataFrame:
     rules = [(is_missing(c), f"missing {c}") for c in [*budgets, "sales"]]
     rules += [(F.col(c) < 0, f"negative {c}") for c in budgets]
     checked = raw.withColumn("reason", first_failure(rules))
-    return _publish(spark, "ingest_ad_budgets", root, checked, ["obs_id"], _all_columns_order(raw, ["obs_id"]))
+    return _publish(spark, "ingest_ad_budgets", root, checked, ["obs_id"], _all_columns_order(raw, ["obs_id"]), complete=True)
 
 
 INGEST_PROMO_PANEL_SQL = """
@@ -85,7 +89,7 @@ def ingest_promo_panel(spark: SparkSession, root: str) -> DataFrame:
         (~F.col("promotion").isin(0, 1) | F.col("promotion").isNull(), "promotion not 0 or 1"),
     ]
     checked = raw.withColumn("reason", first_failure(rules))
-    return _publish(spark, "ingest_promo_panel", root, checked, ["obs_id"], _all_columns_order(raw, ["obs_id"]))
+    return _publish(spark, "ingest_promo_panel", root, checked, ["obs_id"], _all_columns_order(raw, ["obs_id"]), complete=True)
 
 
 INGEST_STORE_MASTER_SQL = """
@@ -98,21 +102,21 @@ WHERE upper(trim(store_type)) IN ('A', 'B', 'C') AND (store_size IS NULL OR stor
 def ingest_store_master(spark: SparkSession, root: str) -> DataFrame:
     """The store dimension: type normalised to A, B or C, size NULL or positive; one row per store."""
     raw = read_table(spark, root, "store_master")
-    normal = raw.withColumn("store_type", F.upper(F.trim("store_type"))).withColumnRenamed("region_code", "region")
+    normal = raw.withColumn("store_type", F.upper(strip_space("store_type"))).withColumnRenamed("region_code", "region")
     rules = [
         (~F.col("store_type").isin("A", "B", "C") | F.col("store_type").isNull(), "store_type not A, B or C"),
         (F.col("store_size") <= 0, "store_size not positive"),
     ]
     checked = normal.withColumn("reason", first_failure(rules))
     keys = ["store_id"]
-    return _publish(spark, "ingest_store_master", root, checked, keys, _all_columns_order(normal, keys)).select(
+    return _publish(spark, "ingest_store_master", root, checked, keys, _all_columns_order(normal, keys), complete=True).select(
         "store_id", "store_type", "store_size", "region", "opened_on"
     )
 
 
 def _covariate_number(c: str) -> tuple[Column, Column]:
     """(value, unreadable) for covariate text: NA in any case, empty and NULL are missing."""
-    t = F.trim(F.col(c))
+    t = strip_space(c)
     missing = t.isNull() | (t == "") | (F.upper(t) == "NA")
     readable = t.rlike(_DECIMAL)
     value = F.when(~missing & readable, t.try_cast("double"))
