@@ -32,7 +32,9 @@ from saleslift.llm.common import components, saved
 #: Counters of the sketch that tells rare shingles from common ones (4 MB).
 COUNTERS = 1 << 20
 #: Turns in which members of a tile try one of its largest group before all pairs are compared.
-TURNS = 2
+TURNS = 1
+#: Members of a tile from which its pairs are checked for an earlier tile in common.
+BUSY = 64
 #: Rows in which a task hands on its counters.
 SLICES = 64
 
@@ -186,13 +188,12 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def ungrouped(tiles: DataFrame, links: DataFrame) -> DataFrame:
     """Members of tiles that hold more than one group of linked classes, with the tile's largest group."""
     groups = components(links).toDF("class", "group")
-    tiles = tiles.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    sizes = tiles.groupBy("shingle", "band", "group").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("shingle", "band").agg(
-        F.max(F.struct("size", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups")
-    )
-    apart = tiles.join(largest.where("groups > 1"), ["shingle", "band"])
-    return saved(apart.select("shingle", "band", "class", "n", "group", "largest"), "tiles")
+    rows = tiles.select("shingle", "band", "class", "n").join(groups, "class", "left")
+    rows = rows.withColumn("group", F.coalesce("group", "class"))
+    tile, part = Window.partitionBy("shingle", "band"), Window.partitionBy("shingle", "band", "group")
+    rows = rows.withColumn("size", F.count(F.lit(1)).over(part)).withColumn("members", F.count(F.lit(1)).over(tile))
+    rows = rows.withColumn("largest", F.max(F.struct("size", "group")).over(tile)["group"]).where("size < members")
+    return saved(rows.drop("size"), "tiles")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -205,13 +206,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     id is never the smallest.  Other columns are ignored.
     """
     rows = saved(rare_shingles(docs.select("doc_id", "text"), words, percent), "shingles")
-    classes = rows.where("n > 0").groupBy("class", "n").agg(F.min("text_hash").alias("text_hash"), F.first("rare").alias("rare"))
-    shared = classes.select("class", "n", "text_hash", F.explode("rare").alias("shingle"))
+    classes = rows.where("n > 0").groupBy("class", "n").agg(F.first("rare").alias("rare"))
+    shared = classes.select("class", "n", F.explode("rare").alias("shingle"))
     shared = shared.withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("others > 1")
     # Sizes within the threshold of each other lie in the same or the next band.
     band_of = lambda n: F.floor(F.log(n) / float(np.log(100 / percent)) + 1e-9)
     band = band_of(F.col("n"))
-    tiles = shared.select("class", "n", "text_hash", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
+    tiles = shared.select("class", "n", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
     tile = Window.partitionBy("shingle", "band")
     tiles = tiles.withColumn("others", F.count(F.lit(1)).over(tile)).where("others > 1")
     tiles = saved(tiles.withColumn("leader", F.min(F.struct("n", "class")).over(tile)).drop("others"), "tiles")
@@ -229,7 +230,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
                     names=["class", "n", "bits", "shingles"],
                 )
 
-    wanted = tiles.select("text_hash", "class").distinct()
+    wanted = rows.join(tiles.select("class").distinct(), "class").groupBy("class").agg(F.min("text_hash").alias("text_hash"))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(wanted, "text_hash").select("class", "text")
     sets = texts.mapInArrow(collect, "class long, n long, bits binary, shingles binary")
     sets = saved(sets.dropDuplicates(["class"]), "sets")
@@ -244,7 +245,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     # Then members that are not connected with most of their tile yet are compared with one
     # of those, a different one in each tile; whoever has many links finds one soon.
     for turn in range(TURNS):
-        apart = ungrouped(tiles, links)
+        tiles = apart = ungrouped(tiles, links)
         pick = F.xxhash64("class", "shingle", F.lit(turn))
         main = apart.where("group = largest").groupBy("shingle", "band").agg(F.min_by(F.struct("n", "class"), pick).alias("leader"))
         tried = apart.where("group <> largest").join(main, ["shingle", "band"]).where(close(F.col("n"), F.col("leader.n")))
@@ -253,13 +254,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
         links, led = links.union(saved(similar_pairs(tried, sets, percent), "links")), led.union(tried)
 
     # Last, every pair of a tile that is still apart: members of its largest group meet only the
-    # others.  A pair counts in one tile alone, that of its first common shingle and larger size.
-    apart = ungrouped(tiles, links).join(classes.select("class", "rare"), "class")
+    # others.  In busy tiles a pair counts only if they share no earlier shingle.
+    apart = ungrouped(tiles, links)
+    busy = apart.where(F.col("members") > BUSY).join(classes.select("class", "rare"), "class")
+    apart = busy.unionByName(apart.where(F.col("members") <= BUSY), allowMissingColumns=True)
     apart = apart.withColumn("earlier", F.expr("slice(rare, 1, CAST(array_position(rare, shingle) AS INT) - 1)"))
     x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
     new = (F.col("x.group") != F.col("y.group")) & close(F.col("x.n"), F.col("y.n"))
     new &= (F.col("y.group") == F.col("y.largest")) | (F.col("x.class") < F.col("y.class"))
-    new &= (F.col("x.band") == band_of(F.greatest("x.n", "y.n"))) & ~F.arrays_overlap("x.earlier", "y.rare")
+    new &= (F.col("x.band") == band_of(F.greatest("x.n", "y.n"))) & ~F.coalesce(F.arrays_overlap("x.earlier", "y.rare"), F.lit(False))
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & new)
     rest = rest.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
     more = saved(similar_pairs(rest.join(led, ["a", "b"], "left_anti"), sets, percent), "links")
