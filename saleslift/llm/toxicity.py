@@ -27,8 +27,8 @@ from saleslift.llm.common import saved, uniform
 
 #: Texts the classifier is fitted on, about: confirmed toxic ones, and a sample of all.
 TOXIC_TEXTS, ALL_TEXTS = 4000, 20_000
-#: Toxic texts of the sample that must share a feature, at least.
-SHARED = 4
+#: Toxic texts of the sample that must share a feature, at least: their number and their share.
+SHARED, SHARE = 4, 0.003
 #: How many times as frequent a feature must be in toxic texts as in all.
 RATIO = 3
 #: Bytes of the word beginnings that count as features.
@@ -127,7 +127,7 @@ def telling_features(
     """Features well over-represented in toxic texts: by a factor of ``RATIO`` and far beyond chance."""
     here = np.bincount(toxic[1], minlength=n_features)
     expected = (np.bincount(every[1], minlength=n_features) + 0.5) * (toxic[2] / every[2])
-    return (here >= SHARED) & (here >= RATIO * expected) & (here - expected >= 5 * np.sqrt(expected))
+    return (here >= max(SHARED, SHARE * toxic[2])) & (here >= RATIO * expected) & (here - expected >= 5 * np.sqrt(expected))
 
 
 def train(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Model:
