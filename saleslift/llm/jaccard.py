@@ -18,7 +18,7 @@ little more than its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ COUNTERS = 1 << 20
 TURNS = 1
 #: Members of a tile from which its pairs are checked for an earlier tile in common.
 BUSY = 64
+#: Sets aimed at in a block, and probes that ask one copy of it.
+BLOCK, PROBES = 512, 4096
 #: Rows in which a task hands on its counters.
 SLICES = 64
 
@@ -146,43 +148,87 @@ def bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
-def most_shared(a: np.ndarray, n_a: int, b: np.ndarray, n_b: int) -> int:
-    """An upper bound of the overlap of two sets from their bitmaps and sizes."""
-    while len(a) > len(b):  # a wider bitmap folds onto a narrower one
+def most_shared(a: np.ndarray, n_a: int, b: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Upper bounds of the overlap of one set with others, whose bitmaps are the rows of ``b``."""
+    while a.shape[-1] > b.shape[-1]:  # a wider bitmap folds onto a narrower one
         a = a[: len(a) // 2] | a[len(a) // 2 :]
-    while len(b) > len(a):
-        b = b[: len(b) // 2] | b[len(b) // 2 :]
-    return min(n_a - int(np.bitwise_count(a & ~b).sum()), n_b - int(np.bitwise_count(b & ~a).sum()))
+    while b.shape[-1] > a.shape[-1]:
+        b = b[:, : b.shape[1] // 2] | b[:, b.shape[1] // 2 :]
+    only_a, only_b = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (a & ~b, b & ~a))
+    return np.minimum(n_a - only_a, n_b - only_b)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose Jaccard similarity is at least ``percent`` per cent."""
+def most_shared_each(a: np.ndarray, n_a: int, others: list[np.ndarray], n_b: np.ndarray) -> np.ndarray:
+    """``most_shared`` for bitmaps of several widths."""
+    widths = np.array([len(o) for o in others])
+    most = np.empty(len(others), np.int64)
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        most[at] = most_shared(a, n_a, np.stack([others[i] for i in at]), n_b[at])
+    return most
+
+
+def shared_each(a: np.ndarray, n_a: int, others: list[np.ndarray], n_b: np.ndarray) -> np.ndarray:
+    """The overlap of one sorted set with each of the others, none of them empty."""
+    joint = np.concatenate(others)
+    found = a[np.minimum(np.searchsorted(a, joint), n_a - 1)] == joint
+    return np.add.reduceat(found, np.cumsum(n_b) - n_b, dtype=np.int64)
 
-    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_a, n_b = batch.column("n_a").to_pylist(), batch.column("n_b").to_pylist()
-            maps = [[np.frombuffer(m, np.uint64) for m in batch.column(c).to_pylist()] for c in ("bits_a", "bits_b")]
-            most = [most_shared(x, n, y, m) for x, n, y, m in zip(maps[0], n_a, maps[1], n_b)]
-            near = [(100 + percent) * k >= percent * (n + m) for k, n, m in zip(most, n_a, n_b)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def narrowed(probes: DataFrame, sets: DataFrame, value: str, shared: Callable[..., np.ndarray], percent: int) -> DataFrame:
+    """``probes`` without the others whose overlap, by ``shared`` on the column ``value``, is too small.
+
+    A probe (block, a, others) asks one class about others of one block.  A
+    task holds the sets of a block while its probes stream past, so a set
+    travels once per block and not once per pair.  A block that many ask about
+    is held by several tasks.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[int, np.ndarray]] = {}
+        place = None
         for batch in batches:
-            near = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if len(x) > len(y):
-                    x, y = y, x
-                at = np.searchsorted(y, x)
-                shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                near.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    small = sets.select("class", "n", "bits")
-    kept = pairs.join(small.toDF("a", "n_a", "bits_a"), "a").join(small.toDF("b", "n_b", "bits_b"), "b")
-    kept = kept.mapInArrow(bounded, "a long, b long")
-    full = sets.select("class", "shingles")
-    return kept.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b").mapInArrow(exact, "a long, b long")
+            kept: list[tuple[int, int, list[int]]] = []
+            columns = [batch.column(c).to_pylist() for c in ("block", "part", "class", "n", "others")]
+            for block, part, name, n, others, data in zip(*columns, batch.column(value)):
+                found = np.frombuffer(data.as_buffer(), np.uint64)
+                if (block, part) != place:
+                    place, held = (block, part), {}
+                if others is None:
+                    held[name] = n, found.copy()
+                    continue
+                n_b = np.array([held[o][0] for o in others])
+                overlap = shared(found, n, [held[o][1] for o in others], n_b)
+                near = (100 + percent) * overlap >= percent * (n + n_b)
+                if near.any():
+                    kept.append((block, name, [o for o, is_near in zip(others, near) if is_near]))
+            if kept:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*kept), (pa.int64(), pa.int64(), pa.list_(pa.int64())))],
+                    names=["block", "a", "others"],
+                )
+
+    parts = probes.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PROBES).cast("int").alias("parts"))
+    sets = sets.select("class", "n", value)
+    asking = probes.join(parts, "block").withColumn("part", F.expr("CAST(pmod(xxhash64(a), parts) AS INT)"))
+    asking = asking.withColumnRenamed("a", "class").join(sets, "class")
+    wanted = probes.select("block", F.explode("others").alias("class")).distinct().join(parts, "block")
+    wanted = wanted.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).join(sets, "class")
+    rows = wanted.unionByName(asking, allowMissingColumns=True).drop("parts").repartition("block", "part")
+    rows = rows.sortWithinPartitions("block", "part", F.col("others").isNotNull())
+    return rows.mapInArrow(ask, "block long, a long, others array<long>")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose Jaccard similarity is at least ``percent`` per cent.
+
+    Cheapest where few different ``a`` meet many ``b``.  Repeated pairs count once.
+    """
+    block = F.pmod(F.xxhash64("b"), F.lit(max(1, sets.count() // BLOCK))).alias("block")
+    probes = saved(pairs.groupBy(block, "a").agg(F.collect_set("b").alias("others")), "probes")
+    near = saved(narrowed(probes, sets, "bits", most_shared_each, percent), "probes")
+    near = narrowed(near, sets, "shingles", shared_each, percent)
+    return near.select("a", F.explode("others").alias("b"))
 
 
 def ungrouped(tiles: DataFrame, links: DataFrame) -> DataFrame:
@@ -238,9 +284,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     # First every member of a tile is compared with the tile's smallest.
     close = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     led = tiles.where((F.col("class") != F.col("leader.class")) & close(F.col("n"), F.col("leader.n")))
-    led = led.select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b")).distinct()
-    led = saved(led, "pairs")
-    links = saved(similar_pairs(led, sets, percent), "links")
+    links = saved(similar_pairs(led.select(F.col("leader.class").alias("a"), F.col("class").alias("b")), sets, percent), "links")
 
     # Then members that are not connected with most of their tile yet are compared with one
     # of those, a different one in each tile; whoever has many links finds one soon.
@@ -249,9 +293,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
         pick = F.xxhash64("class", "shingle", F.lit(turn))
         main = apart.where("group = largest").groupBy("shingle", "band").agg(F.min_by(F.struct("n", "class"), pick).alias("leader"))
         tried = apart.where("group <> largest").join(main, ["shingle", "band"]).where(close(F.col("n"), F.col("leader.n")))
-        tried = tried.select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b")).distinct()
-        tried = saved(tried.join(led, ["a", "b"], "left_anti"), "pairs")
-        links, led = links.union(saved(similar_pairs(tried, sets, percent), "links")), led.union(tried)
+        tried = tried.select(F.col("leader.class").alias("a"), F.col("class").alias("b"))
+        links = links.union(saved(similar_pairs(tried, sets, percent), "links"))
 
     # Last, every pair of a tile that is still apart: members of its largest group meet only the
     # others.  In busy tiles a pair counts only if they share no earlier shingle.
@@ -264,8 +307,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     new &= (F.col("y.group") == F.col("y.largest")) | (F.col("x.class") < F.col("y.class"))
     new &= (F.col("x.band") == band_of(F.greatest("x.n", "y.n"))) & ~F.coalesce(F.arrays_overlap("x.earlier", "y.rare"), F.lit(False))
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & new)
-    rest = rest.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    more = saved(similar_pairs(rest.join(led, ["a", "b"], "left_anti"), sets, percent), "links")
+    rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+    more = saved(similar_pairs(rest, sets, percent), "links")
 
     groups = components(links.union(more)).toDF("class", "group")
     rows = rows.select("doc_id", "n", "class").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
