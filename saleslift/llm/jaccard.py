@@ -33,8 +33,8 @@ from saleslift.llm.common import components, saved
 COUNTERS = 1 << 20
 #: Turns in which members of a tile try one of its largest group before all pairs are compared.
 TURNS = 1
-#: Members of a tile from which its pairs are checked for an earlier tile in common.
-BUSY = 64
+#: Pairs of a tile from which they are checked for an earlier tile in common.
+BUSY = 4096
 #: Sets aimed at in a block, and probes that ask one copy of it.
 BLOCK, PROBES = 512, 4096
 #: Rows in which a task hands on its counters.
@@ -232,14 +232,19 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def ungrouped(tiles: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of tiles that hold more than one group of linked classes, with the tile's largest group."""
+    """Members of tiles that hold more than one group of linked classes.
+
+    Each comes with its group, the tile's largest group, and how many pairs are left to compare in the tile.
+    """
     groups = components(links).toDF("class", "group")
     rows = tiles.select("shingle", "band", "class", "n").join(groups, "class", "left")
     rows = rows.withColumn("group", F.coalesce("group", "class"))
     tile, part = Window.partitionBy("shingle", "band"), Window.partitionBy("shingle", "band", "group")
-    rows = rows.withColumn("size", F.count(F.lit(1)).over(part)).withColumn("members", F.count(F.lit(1)).over(tile))
-    rows = rows.withColumn("largest", F.max(F.struct("size", "group")).over(tile)["group"]).where("size < members")
-    return saved(rows.drop("size"), "tiles")
+    # The tile's window comes first, so that the narrower one needs no shuffle of its own.
+    rows = rows.withColumn("members", F.count(F.lit(1)).over(tile)).withColumn("size", F.count(F.lit(1)).over(part))
+    rows = rows.where("size < members").withColumn("most", F.max(F.struct("size", "group")).over(tile))
+    left = ((F.col("members") - F.col("most.size")) * F.col("members")).alias("left")
+    return saved(rows.select("shingle", "band", "class", "n", "group", F.col("most.group").alias("largest"), left), "tiles")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -299,8 +304,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     # Last, every pair of a tile that is still apart: members of its largest group meet only the
     # others.  In busy tiles a pair counts only if they share no earlier shingle.
     apart = ungrouped(tiles, links)
-    busy = apart.where(F.col("members") > BUSY).join(classes.select("class", "rare"), "class")
-    apart = busy.unionByName(apart.where(F.col("members") <= BUSY), allowMissingColumns=True)
+    busy = apart.where(F.col("left") > BUSY).join(classes.select("class", "rare"), "class")
+    apart = busy.unionByName(apart.where(F.col("left") <= BUSY), allowMissingColumns=True)
     apart = apart.withColumn("earlier", F.expr("slice(rare, 1, CAST(array_position(rare, shingle) AS INT) - 1)"))
     x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
     new = (F.col("x.group") != F.col("y.group")) & close(F.col("x.n"), F.col("y.n"))
