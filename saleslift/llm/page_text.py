@@ -27,13 +27,17 @@ INLINE = frozenset(
     "sup time tt u var".split()
 )
 #: Elements that hold other things than the article.
-ASIDE = frozenset("nav footer aside form button menu dialog".split())
+ASIDE = frozenset("nav footer aside button menu dialog".split())
 #: Words in a class, id or role that name other things than the article.
 ASIDE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|nav\w*|menu|breadcrumbs?|side-?bar|footer|masthead|comments?|disqus|repl(?:y|ies)|share|social|related"
     r"|recommend\w*|widget|pagination|pager|toolbar|login|search|complementary|contentinfo)(?:$|[^a-z])"
 )
+#: Names that tell what a page has or lacks elsewhere, as ``no-sidebar`` or ``comments-open``.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)(?!\S))")
+#: Names of what readers wrote, which may be longer than the article.
+REPLIES = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|repl(?:y|ies))(?:$|[^a-z])")
 #: Elements that hold the article, where a page has them.
 MAIN = frozenset(("article", "main"))
 #: An end tag of these closes no block outside them.
@@ -49,16 +53,41 @@ SPACE = re.compile(r"\s+")
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 
 
+class Element:
+    """An open tag; ``aside`` holds for certain, ``named`` only where it doesn't enclose the article."""
+
+    __slots__ = ("name", "parent", "main", "aside", "named", "replies", "size")
+
+    def __init__(self, name: str, parent: Element | None, names: str) -> None:
+        self.name, self.parent = name, parent
+        self.main = name in MAIN or (parent is not None and parent.main)
+        self.aside = name in ASIDE or (name == "header" and not self.main)
+        names = LAYOUT.sub(" ", names)
+        self.named = name not in ("html", "body") and (name == "form" or bool(ASIDE_NAMES.search(names)))
+        self.replies = self.named and bool(REPLIES.search(names))
+        self.size = 0
+
+    def chain(self) -> Iterator[Element]:
+        """The element and all around it, from the inside out."""
+        at: Element | None = self
+        while at is not None:
+            yield at
+            at = at.parent
+
+
 class Block:
-    """Text of one block with its tag path; ``main`` and ``aside`` tell what encloses it."""
+    """Text of one block with its tag path and the element that holds it."""
 
-    __slots__ = ("path", "parts", "main", "aside", "linked")
+    __slots__ = ("path", "parts", "within", "linked")
 
-    def __init__(self, path: str, main: bool, aside: bool) -> None:
-        self.path, self.main, self.aside = path, main, aside
+    def __init__(self, path: str, within: Element | None) -> None:
+        self.path, self.within = path, within
         self.parts: list[str] = []
         self.linked = 0
 
+    def around(self) -> Iterator[Element]:
+        return self.within.chain() if self.within else iter(())
+
     @property
     def text(self) -> str:
         return SPACE.sub(" ", "".join(self.parts)).strip()
@@ -66,7 +95,7 @@ class Block:
 
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order; tolerates missing and stray tags."""
-    stack: list[tuple[str, bool, bool]] = []  # element, inside the article, inside something else
+    stack: list[Element] = []
     out: list[Block] = []
     open_block: Block | None = None
     links = at = 0
@@ -78,8 +107,7 @@ def blocks(html: str) -> list[Block]:
         if open_block is None:
             if not raw.strip():
                 return
-            main, aside = stack[-1][1:] if stack else (False, False)
-            open_block = Block("/".join(t[0] for t in stack if t[0] not in INLINE), main, aside)
+            open_block = Block("/".join(t.name for t in stack if t.name not in INLINE), stack[-1] if stack else None)
             out.append(open_block)
         text = unescape(raw)
         open_block.parts.append(text)
@@ -88,7 +116,7 @@ def blocks(html: str) -> list[Block]:
 
     def close(to: int) -> None:
         nonlocal links
-        links -= sum(t[0] == "a" for t in stack[to:])
+        links -= sum(t.name == "a" for t in stack[to:])
         del stack[to:]
 
     while at < len(html):
@@ -103,10 +131,10 @@ def blocks(html: str) -> list[Block]:
             continue
         if tag[1]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+                if stack[i].name == name:
                     close(i)
                     break
-                if name not in SCOPES and stack[i][0] in SCOPES:
+                if name not in SCOPES and stack[i].name in SCOPES:
                     break
             if name not in INLINE:
                 open_block = None
@@ -125,23 +153,44 @@ def blocks(html: str) -> list[Block]:
                 open_block = None
                 # A new block ends an open paragraph, and a new item its elder sibling.
                 for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == "p" or (stack[i][0] == name and name in ("li", "td", "th", "tr", "dt", "dd", "option")):
+                    if stack[i].name == "p" or (stack[i].name == name and name in ("li", "td", "th", "tr", "dt", "dd", "option")):
                         close(i)
                         break
-                    if stack[i][0] in SCOPES:
+                    if stack[i].name in SCOPES:
                         break
-            main, aside = stack[-1][1:] if stack else (False, False)
-            named = " ".join("".join(n) for n in NAMES.findall(tag[3])).lower()
-            other = name in ASIDE or (name == "header" and not main) or bool(named and ASIDE_NAMES.search(named))
-            stack.append((name, main or name in MAIN, aside or other))
+            names = " ".join("".join(n) for n in NAMES.findall(tag[3])).lower()
+            stack.append(Element(name, stack[-1] if stack else None, names))
             links += name == "a"
     return out
 
 
+def without_asides(found: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
+    """The blocks outside of elements that hold other things than the article.
+
+    A form or a telling name says nothing about an element that encloses the
+    article or most of the page's text: it wraps the page.
+    """
+    found = [(b, t) for b, t in found if not any(e.aside for e in b.around())]
+    sizes = [max(0, len(t) - b.linked) for b, t in found]
+    own = [(b, n) for (b, _), n in zip(found, sizes) if not any(e.replies for e in b.around())]
+    if 20 * sum(n for _, n in own) < sum(sizes):
+        own = [(b, n) for (b, _), n in zip(found, sizes)]  # a page of replies
+    total = sum(n for _, n in own)
+    for b, n in own:
+        # Text right inside an element is its own; only what lies deeper is enclosed.
+        for e in b.around():
+            if e is not b.within or e.name in MAIN:
+                e.size += n
+    large = {e for b, _ in own for e in b.around() if 4 * e.size >= total > 0}
+    articles = [e for e in large if e.name in MAIN]
+    wraps = {outer for e in articles for outer in e.chain()}
+    wraps.update(e for e in large if 2 * e.size > total and (e.main or not articles))
+    return [(b, t) for b, t in found if not any(e.named and e not in wraps for e in b.around())]
+
+
 def main_text(html: str) -> str:
     """The page's article: chosen blocks in page order, joined by one space."""
-    found = [(b, t) for b in blocks(html) if (t := b.text)]
-    found = [(b, t) for b, t in found if not b.aside]
+    found = without_asides([(b, t) for b in blocks(html) if (t := b.text)])
     if not found:
         return ""
     lengths: dict[str, float] = {}
@@ -158,8 +207,8 @@ def main_text(html: str) -> str:
     fused = [(r * s) ** 0.5 for r, s in zip(raw, smooth)]
     threshold = 0.1 * max(fused)
     # Where the page marks its article, that settles what the ratios leave open.
-    marked = any(b.main for b, _ in found)
-    return " ".join(t for (b, t), f in zip(found, fused) if (b.main if marked else f >= threshold))
+    marked = any(b.within and b.within.main for b, _ in found)
+    return " ".join(t for (b, t), f in zip(found, fused) if ((b.within and b.within.main) if marked else f >= threshold))
 
 
 def extract_text(pages: DataFrame, keys: list[str]) -> DataFrame:

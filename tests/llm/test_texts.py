@@ -139,6 +139,28 @@ def test_article_text_of_a_made_up_page(spark):
     assert found[2] == found[3] == ("", 0) and found[4][0] == "Only this, no more."
 
 
+#: Made-up paragraphs of a story.
+STORY = [f"Paragraph {i} of the story, which is long enough, tells what happened. Then it goes on, and it ends here." for i in range(4)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='no-sidebar'><article>{}</article></body>",
+        "<body><div class='content has-sidebar'><article>{}</article></div></body>",
+        "<body><div class='sidebar-layout'><div>{}</div></div><div class='footer'>Our address.</div></body>",
+        "<body><form id='aspnetForm'><div class='menu'><p>Home, news.</p></div><div>{}</div></form></body>",
+        "<body><form><main><div class='post comments-open'>{}</div></main></form></body>",
+    ],
+)
+def test_names_of_a_wrapper_do_not_hide_the_article(page):
+    """Made-up pages whose outer elements are named like what lies beside an article."""
+    replies = "<div id='comments'>" + "<article><p>I read it all, and I liked it, really. Thank you, all of you.</p></article>" * 20 + "</div>"
+    story = "".join(f"<p>{p}</p>" for p in STORY)
+    assert page_text.main_text(page.format(story)) == " ".join(STORY)
+    assert page_text.main_text(page.format(story + replies)) == " ".join(STORY)
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Made-up words; every toxic text holds one of two marked words."""
     rng = random.Random(3)
