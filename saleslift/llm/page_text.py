@@ -4,8 +4,9 @@ Each text block of a page belongs to the path of tags from the root to it.
 Blocks of one path are judged together: an article's paragraphs share a path
 and hold long, punctuated text, while menus, notices and footers hold short
 pieces.  Text length and punctuation per node are summed over each path,
-smoothed with the blocks around, fused into one score and compared with a
-threshold taken from the page itself.
+fused into one score, smoothed with the blocks around and compared with what
+is typical of the page's text.  Headings and short blocks that belong to chosen
+ones stay with them.
 """
 
 from __future__ import annotations
@@ -40,6 +41,15 @@ LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|cl
 REPLIES = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|repl(?:y|ies))(?:$|[^a-z])")
 #: Elements that hold the article, where a page has them.
 MAIN = frozenset(("article", "main"))
+#: Elements that divide running text; what encloses them all is the text's home.
+PROSE = frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr td th".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters and punctuation marks of a full paragraph; more of them don't raise a score.
+FULL = 300, 5
+#: Share of the typical score that a path must reach.
+LEAST = 0.6
 #: An end tag of these closes no block outside them.
 SCOPES = frozenset("article main section div td th table ul ol nav aside footer header form body html".split())
 
@@ -88,6 +98,20 @@ class Block:
     def around(self) -> Iterator[Element]:
         return self.within.chain() if self.within else iter(())
 
+    def home(self) -> Element | None:
+        """The element that holds the running text of which the block is a part."""
+        inner = True
+        for e in self.around():
+            # A table cell that holds whole blocks is a part of the page, not of a table.
+            if e.name not in INLINE and (e.name not in PROSE or (e.name in ("td", "th") and not inner)):
+                return e
+            inner = inner and e.name in INLINE
+        return None
+
+    def heading(self) -> str:
+        """The name of the heading that the block is in, or nothing."""
+        return next((e.name for e in self.around() if e.name in HEADINGS), "")
+
     @property
     def text(self) -> str:
         return SPACE.sub(" ", "".join(self.parts)).strip()
@@ -188,27 +212,76 @@ def without_asides(found: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
     return [(b, t) for b, t in found if not any(e.named and e not in wraps for e in b.around())]
 
 
-def main_text(html: str) -> str:
-    """The page's article: chosen blocks in page order, joined by one space."""
-    found = without_asides([(b, t) for b in blocks(html) if (t := b.text)])
-    if not found:
-        return ""
-    lengths: dict[str, float] = {}
-    marks: dict[str, float] = {}
+def scores(found: list[tuple[Block, str]]) -> list[float]:
+    """How full the text is on each block's path and around the block."""
+    lengths: dict[str, int] = {}
+    marks: dict[str, int] = {}
     nodes: dict[str, int] = {}
     for b, t in found:
-        lengths[b.path] = lengths.get(b.path, 0) + max(0, len(t) - b.linked)
-        marks[b.path] = marks.get(b.path, 0) + len(PUNCTUATION.findall(t))
+        lengths[b.path] = lengths.get(b.path, 0) + min(FULL[0], max(0, len(t) - b.linked))
+        marks[b.path] = marks.get(b.path, 0) + min(FULL[1], len(PUNCTUATION.findall(t)))
         nodes[b.path] = nodes.get(b.path, 0) + 1
     # A path's ratio is what one of its nodes holds on average.
-    ratio = {p: (lengths[p] / n) * (1 + marks[p] / n) for p, n in nodes.items()}
+    ratio = {p: (lengths[p] / n * (1 + marks[p] / n)) ** 0.5 for p, n in nodes.items()}
     raw = [ratio[b.path] for b, _ in found]
     smooth = [sum(raw[max(0, i - 1) : i + 2]) / len(raw[max(0, i - 1) : i + 2]) for i in range(len(raw))]
-    fused = [(r * s) ** 0.5 for r, s in zip(raw, smooth)]
-    threshold = 0.1 * max(fused)
+    return [(r * s) ** 0.5 for r, s in zip(raw, smooth)]
+
+
+def typical(values: list[float], sizes: list[int]) -> float:
+    """The median of ``values``, each counted ``sizes`` times."""
+    left = sum(sizes) / 2
+    for value, size in sorted(zip(values, sizes)):
+        left -= size
+        if left <= 0:
+            return value
+    return 0.0
+
+
+def with_companions(found: list[tuple[Block, str]], chosen: list[bool]) -> list[bool]:
+    """``chosen`` and the headings and short blocks that belong to the chosen ones."""
+    n = len(found)
+    homes = [b.home() for b, _ in found]
+    articles = [next((e for e in b.around() if e.name in MAIN), None) for b, _ in found]
+    prose = [2 * b.linked <= len(t) for b, t in found]
+    headings = [b.heading() for b, _ in found]
+    full = {h for h, c in zip(homes, chosen) if c}
+    out = [c or (p and h in full) for c, p, h in zip(chosen, prose, homes)]
+    # The title may stand apart, but not in another article.
+    first = out.index(True)
+    inside = set(found[first][0].around()) | {None}
+    title = next((i for i in range(first - 1, -1, -1) if headings[i] == "h1" and articles[i] in inside), None)
+    if title is not None:
+        out[title] = True
+    last = None
+    for i in [i for i in range(n) if out[i]]:
+        if last is not None and (
+            homes[last] is homes[i] or found[last][0].path == found[i][0].path or (articles[i] and articles[last] is articles[i])
+        ):
+            out[last + 1 : i] = prose[last + 1 : i]
+        last = i
+    # A heading goes with what follows it.
+    for i in range(n - 2, -1, -1):
+        if headings[i] and i != title:
+            if out[i + 1]:
+                out[i] = out[i] or articles[i] in {None, *found[i + 1][0].around()}
+            elif homes[i + 1] is homes[i]:
+                out[i] = False
+    return out
+
+
+def main_text(html: str) -> str:
+    """The page's article: chosen blocks in page order, joined by one space."""
+    found = without_asides([(b, t) for b in blocks(html) if (t := b.text)])
+    if not found:
+        return ""
     # Where the page marks its article, that settles what the ratios leave open.
-    marked = any(b.within and b.within.main for b, _ in found)
-    return " ".join(t for (b, t), f in zip(found, fused) if ((b.within and b.within.main) if marked else f >= threshold))
+    if any(b.within and b.within.main for b, _ in found):
+        return " ".join(t for b, t in found if b.within and b.within.main)
+    score = scores(found)
+    threshold = LEAST * typical(score, [max(0, len(t) - b.linked) for b, t in found])
+    chosen = with_companions(found, [s >= threshold for s in score])
+    return " ".join(t for (_, t), c in zip(found, chosen) if c)
 
 
 def extract_text(pages: DataFrame, keys: list[str]) -> DataFrame:

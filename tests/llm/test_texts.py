@@ -161,6 +161,18 @@ def test_names_of_a_wrapper_do_not_hide_the_article(page):
     assert page_text.main_text(page.format(story + replies)) == " ".join(STORY)
 
 
+def test_long_blocks_do_not_push_out_short_ones():
+    """Made-up pages: paragraphs beside a very long quotation, and headings and a list between paragraphs."""
+    paragraph = "Some words of a story, told at length. " * 5
+    quotation = "Somebody said a lot, and said it well. " * 80
+    blocks = [f"<p>{paragraph}</p>"] * 3 + [f"<blockquote>{quotation}</blockquote>"] + [f"<p>{paragraph}</p>"] * 3
+    expected = " ".join([paragraph.strip()] * 3 + [quotation.strip()] + [paragraph.strip()] * 3)
+    assert page_text.main_text(f"<div>{''.join(blocks)}</div><div>Our address.</div>") == expected
+    parts = ["A title", paragraph.strip() * 3, "What came next", paragraph.strip() * 3, "one", "two", "The end"]
+    page = "<div><h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><h6>{}</h6></div><div>Our address.</div>"
+    assert page_text.main_text(page.format(*parts)) == " ".join(parts)
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Made-up words; every toxic text holds one of two marked words."""
     rng = random.Random(3)
