@@ -246,7 +246,10 @@ def with_companions(found: list[tuple[Block, str]], chosen: list[bool]) -> list[
     prose = [2 * b.linked <= len(t) for b, t in found]
     headings = [b.heading() for b, _ in found]
     full = {h for h, c in zip(homes, chosen) if c}
-    out = [c or (p and h in full) for c, p, h in zip(chosen, prose, homes)]
+    # In an article, lists and paragraphs belong to the text wherever they are; main also holds other things.
+    full |= {a for a, c in zip(articles, chosen) if c and a and a.name == "article"}
+    told = [next((e for e in b.around() if e.name not in INLINE), None) is not h for (b, _), h in zip(found, homes)]
+    out = [c or (p and (h in full or (t and a in full))) for c, p, h, t, a in zip(chosen, prose, homes, told, articles)]
     # The title may stand apart, but not in another article.
     first = out.index(True)
     inside = set(found[first][0].around()) | {None}
@@ -275,12 +278,18 @@ def main_text(html: str) -> str:
     found = without_asides([(b, t) for b in blocks(html) if (t := b.text)])
     if not found:
         return ""
-    # Where the page marks its article, that settles what the ratios leave open.
-    if any(b.within and b.within.main for b, _ in found):
-        return " ".join(t for b, t in found if b.within and b.within.main)
     score = scores(found)
-    threshold = LEAST * typical(score, [max(0, len(t) - b.linked) for b, t in found])
-    chosen = with_companions(found, [s >= threshold for s in score])
+    sizes = [max(0, len(t) - b.linked) for b, t in found]
+    threshold = LEAST * typical(score, sizes)
+    # An article or main element speaks for its blocks, and against others, by the share of the page's text that it holds.
+    held: dict[Element, int] = {}
+    for (b, _), size in zip(found, sizes):
+        for e in b.around():
+            if e.name in MAIN:
+                held[e] = held.get(e, 0) + size
+    shares = [max((held[e] / max(1, sum(sizes)) for e in b.around() if e.name in MAIN), default=0) for b, _ in found]
+    most = max(shares)
+    chosen = with_companions(found, [s * (1 + share - (most - share) / 2) >= threshold for s, share in zip(score, shares)])
     return " ".join(t for (_, t), c in zip(found, chosen) if c)
 
 

@@ -173,6 +173,17 @@ def test_long_blocks_do_not_push_out_short_ones():
     assert page_text.main_text(page.format(*parts)) == " ".join(parts)
 
 
+def test_ratios_choose_the_text_on_marked_pages_too():
+    """Made-up pages: a story in a plain element beside marked teasers, and an advert and a menu within main."""
+    story = "".join(f"<p>{p}</p>" for p in STORY)
+    teasers = "<article class='card'><h3><a href='/x'>Other news</a></h3><p>A few words.</p></article>" * 6
+    for page in (f"<div>{story}</div>{teasers}", f"{teasers}<div>{story}</div>", f"<main><div>{story}</div><div>{teasers}</div></main>"):
+        assert page_text.main_text(page) == " ".join(STORY)
+    menu = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News</a></ul>"
+    page = f"<main>{menu}<div>Buy shoes!</div><h1>A title</h1>{story}{menu}<div>Buy hats!</div></main>"
+    assert page_text.main_text(page) == " ".join(["A title", *STORY])
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Made-up words; every toxic text holds one of two marked words."""
     rng = random.Random(3)
