@@ -38,12 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur anywhere else.
+    """Documents without the passages of more than 50 words that occur anywhere else.
 
     A document that consisted of nothing else goes.
     """
-    kept = repeats.remove_repeats(docs, length=400, carry=docs.columns, as_text=True)
-    kept = kept.where("n_removed < n_bytes OR n_bytes = 0")
+    # 51 words of one letter and the spaces between them take 101 bytes.
+    kept = repeats.remove_repeats(docs, length=100, carry=docs.columns, as_text=True, words=50)
+    kept = kept.where("n_removed = 0 OR trim(BOTH ' \t\n\r' FROM kept) <> ''")
     changed = {"text": F.when(F.col("row.text").isNotNull(), F.col("kept"))}
     if "n_chars" in docs.columns:
         was = docs.schema["n_chars"].dataType

@@ -34,6 +34,8 @@ from saleslift.llm.common import saved
 
 #: Symbols that make up one window.
 SYMBOLS = 4
+#: Bytes between words.
+SPACES = np.frombuffer(b" \t\n\r\v\f", np.uint8)
 #: Different segments around one anchor beyond which windows are counted by hash.
 CROWD = 2000
 #: Bytes of segments indexed together, and segments in one shard of them.
@@ -235,7 +237,48 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, carry: Sequence[str] = (), as_text: bool = False) -> DataFrame:
+def wordy_spans(docs: DataFrame, spans: DataFrame, length: int, words: int) -> DataFrame:
+    """``spans`` narrowed down to passages of more than ``words`` words that start again elsewhere as a whole.
+
+    A run of repeated windows may be pieced together from shorter passages, so
+    each stretch of ``words + 1`` words inside one is looked up again.
+    """
+    spans = spans.toDF("other_id", "other_hash", "spans")
+    same = docs["doc_id"].eqNullSafe(spans["other_id"]) & (docs["text_hash"] == spans["other_hash"])
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (text, runs) in enumerate(zip(batch.column("text"), batch.column("spans"))):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], ~np.isin(data, SPACES), [0]]).astype(np.int8)))
+                start, end = edges[:-1:2][: -words or None], edges[1::2][words:]
+                if not len(end):
+                    continue
+                first, last = (runs.values.field(k).to_numpy() for k in (0, 1))
+                order = np.argsort(first, kind="stable")
+                first, reach = first[order], np.maximum.accumulate(last[order] - 1 + length)
+                # Overlapping runs are one.
+                opens = np.append(True, first[1:] > reach[:-1])
+                first, reach = first[opens], reach[np.append(opens[1:], True)]
+                run = np.searchsorted(first, start, "right") - 1
+                inside = (run >= 0) & (end <= reach[run])
+                start, end = start[inside], end[inside]
+                keys = [batch.column(c).take(pa.array(np.full(len(start), i))) for c in ("doc_id", "text_hash")]
+                numbers = [start, end - length + 1, StretchHash(data)(start, end).view(np.int64)]
+                yield pa.RecordBatch.from_arrays(
+                    [*keys, *(pa.array(x, pa.int64()) for x in numbers)], names=["doc_id", "text_hash", "first", "end", "stretch"]
+                )
+
+    found = docs.join(spans, same).select("doc_id", "text_hash", "text", "spans")
+    found = saved(found.mapInArrow(stretches, f"doc_id {id_type}, text_hash long, first long, end long, stretch long"), "stretches")
+    again = found.groupBy("stretch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("stretch")
+    return found.join(again, "stretch").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+
+
+def remove_repeats(
+    docs: DataFrame, length: int = 400, carry: Sequence[str] = (), as_text: bool = False, words: int = 0
+) -> DataFrame:
     """Each document without the bytes of passages that also start anywhere else.
 
     A byte goes if it lies in a stretch of ``length`` bytes (a multiple of 4)
@@ -244,13 +287,18 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: Sequence[str] = ()
     on the input.  Returns doc_id, n_bytes, n_removed, n_spans (runs of removed
     bytes) and kept, the remaining UTF-8 bytes; a cut may fall inside a
     character.  With ``as_text``, kept is a string without the broken
-    characters.  A null text is empty.  Rows that repeat an id are rows of their
+    characters.  With ``words``, only passages of more than that many words go, and
+    they go as whole words; ``length`` must not exceed the bytes of the shortest.
+    A null text is empty.  Rows that repeat an id are rows of their
     own.  The columns in ``carry`` come along in a struct named row; others are
     ignored.
     """
     rest = F.struct(*[docs[c] for c in carry or ["doc_id"]]).alias("row")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), rest).withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(docs.drop("row"), length).toDF("other_id", "other_hash", "spans")
+    spans = repeated_spans(docs.drop("row"), length)
+    if words:
+        spans = wordy_spans(docs.drop("row"), spans, length, words)
+    spans = spans.toDF("other_id", "other_hash", "spans")
     found = docs.join(spans, docs["doc_id"].eqNullSafe(spans["other_id"]) & (docs["text_hash"] == spans["other_hash"]), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

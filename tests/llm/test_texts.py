@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from saleslift.llm import jaccard, mixing, page_text, pieces, repeats, shards, token_codes, toxicity
 
 SCHEMA = "doc_id long, text string, source string, shard string"
@@ -73,6 +74,23 @@ def test_remove_repeats(docs, texts, crowd, monkeypatch):
         )
 
 
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    """Made-up words: shared passages of 51 short words go; 50 words, and two shorter passages side by side, stay."""
+    rng = random.Random(5)
+    some = lambda n, size=5: " ".join("".join(rng.choices("abcdefghij", k=size)) for _ in range(n))
+    short, tiny, fifty, left, right = some(51), some(51, 1), some(50), some(30), some(30)
+    own = [some(20) for _ in range(12)]
+    rows = [
+        f"{own[0]} {short} {own[1]}", f"{own[2]} {short} {own[3]}", f"{own[4]} {tiny} {own[5]}", f"{tiny} {own[6]}",
+        f"{own[7]} {fifty}", f"{fifty} {own[8]}", f"{left} {right}", f"{own[9]} {left}", f"{right} {own[10]}", f" {short}\n", "", None,
+    ]
+    kept = [[own[0], own[1]], [own[2], own[3]], [own[4], own[5]], [own[6]], *([r] for r in rows[4:9]), None, [""], None]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert 9 not in found and found.pop(11) is None
+    assert {i: t.split() for i, t in found.items()} == {i: " ".join(k).split() for i, k in enumerate(kept) if k}
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts):
     from tokenizers import Tokenizer
 
