@@ -50,6 +50,18 @@ def test_top_k(spark, vectors, odd):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_top_k_with_enormous_components(spark):
+    rows = [(0, [1.0, 2.0]), (1, [2.0**23, 1.0]), (2, [-(2.0**40), 3.0]), (3, [2.0**30, -5.0]), (4, [2.0**30, -4.0]), (5, [2.0**54, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    x = {i: [int(256 * c) for c in v] for i, v in rows}
+    expected = set()
+    for q in x:
+        scores = [(-sum(a * b for a, b in zip(x[q], x[i])), i) for i in x if i != q]
+        fit = sorted(s for s in scores if -(2**63) <= -s[0] < 2**63)
+        expected |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(fit[:3])}
+    assert {tuple(r) for r in inner_topk.top_k(table, table, 3).collect()} == expected
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(50, 40), (50, 41), (60, 60), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
