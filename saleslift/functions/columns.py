@@ -30,6 +30,16 @@ def all_present(cols: Sequence[str]) -> Column:
     return cond
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` (at least one) where NULL matches NULL; the key columns appear once."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def strip_space(c: str | Column) -> Column:
     """Text without white space of any kind at its ends."""
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")

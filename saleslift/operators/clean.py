@@ -70,5 +70,6 @@ def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Columns under new names, by their old ones; the others keep theirs."""
     return df.withColumnsRenamed(mapping)
 

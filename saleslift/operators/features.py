@@ -17,16 +17,18 @@ def adstock(
     time: str,
     key: str,
     outputs: dict[str, str],
-    decay: float,
+    decay: float | dict[str, float],
     period_days: int = 7,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Geometric carry-over of spend per group over periods.
 
     For each output, x is the sum of its column over the group's rows of a
     period (NULL and NaN count as 0) and a = x + decay^g * a_prev, where g is
     the number of periods since the group's previous period with a row; a = x
-    in the first period.  Returns one row per ``key`` with its group, time and
-    the adstock of its group and period.
+    in the first period.  Returns one row per ``key`` with its group, time, the
+    columns to ``keep`` and the adstock of its group and period.  ``decay`` is
+    one rate, or one for each output.
 
     Rows are first reduced to one per (group, period) with a map-side
     aggregate, so a group's series is bounded by the calendar, not by its row
@@ -34,6 +36,7 @@ def adstock(
     with the ``aggregate`` higher-order function.
     """
     outs = list(outputs)
+    rates = decay if isinstance(decay, dict) else dict.fromkeys(outs, decay)
     per_period = df.groupBy(group, time).agg(
         *[F.sum(F.when(is_present(c), F.col(c)).otherwise(F.lit(0.0))).alias(o) for o, c in outputs.items()]
     )
@@ -45,13 +48,13 @@ def adstock(
     def step(acc: Column, e: Column) -> Column:
         prev = F.try_element_at(acc, F.lit(-1))
         gap = F.datediff(e[time], prev[time]) / F.lit(float(period_days))
-        carried = {o: F.coalesce(F.pow(F.lit(decay), gap) * prev[o], F.lit(0.0)) for o in outs}
+        carried = {o: F.coalesce(F.pow(F.lit(rates[o]), gap) * prev[o], F.lit(0.0)) for o in outs}
         return F.concat(acc, F.array(F.struct(e[time].alias(time), *[(e[o] + carried[o]).alias(o) for o in outs])))
 
     stocked = series.select(
         group, F.inline(F.aggregate("_series", F.array().cast(f"array<{element}>"), step))
     )
-    return df.select(key, group, time).join(stocked, [group, time], "inner").select(key, group, time, *outs)
+    return df.select(key, group, time, *keep).join(stocked, [group, time], "inner").select(key, group, time, *keep, *outs)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -86,54 +86,72 @@ def _merge(parts):
     return n, mean, m2
 
 
-def _partial_rows(p: int):
+def merge_moments(parts: Sequence[Moments]) -> Moments:
+    """Moments of all rows from those of disjoint parts."""
+    n, mean, m2 = _merge((m.n, m.mean, m.n * m.cov) for m in parts)
+    if not n:
+        return parts[0]
+    return Moments(parts[0].names, int(n), mean, m2 / n)
+
+
+def _split_frame(pdf: pd.DataFrame):
+    """(part, n, mean, cross-products) of each part of a batch; the first column names the part."""
+    for part, rows in pdf.groupby("part", sort=False):
+        x = rows.iloc[:, 1:].to_numpy(dtype=float)
+        # Centred on the first row before averaging, a constant column has variance 0 exactly.
+        d = x - x[0]
+        shift = d.mean(axis=0)
+        d -= shift
+        yield part, (len(x), x[0] + shift, d.T @ d)
+
+
+def _saved_frame(pdf: pd.DataFrame):
+    for part, n, mean, m2 in zip(pdf["part"], pdf["n"], pdf["mean"], pdf["m2"]):
+        mean = np.asarray(mean, dtype=float)
+        yield part, (int(n), mean, np.asarray(m2, dtype=float).reshape(len(mean), -1))
+
+
+def _reducer(read):
+    """One row per part from all batches of a task, each turned into partial moments by ``read``."""
     def reduce_batches(batches):
-        def parts():
-            for pdf in batches:
-                x = pdf.to_numpy(dtype=float)
-                if len(x):
-                    # Centred on the first row before averaging, a constant column has variance 0 exactly.
-                    d = x - x[0]
-                    shift = d.mean(axis=0)
-                    d -= shift
-                    yield len(x), x[0] + shift, d.T @ d
-
-        n, mean, m2 = _merge(parts())
-        if n:
-            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+        found: dict[str, tuple] = {}
+        for pdf in batches:
+            for part, triple in read(pdf):
+                found[part] = _merge([found[part], triple]) if part in found else triple
+        yield pd.DataFrame({
+            "part": list(found), "n": [n for n, _, _ in found.values()],
+            "mean": [m.tolist() for _, m, _ in found.values()], "m2": [c.ravel().tolist() for _, _, c in found.values()],
+        })
 
     return reduce_batches
 
 
-def _merge_rows(p: int):
-    def merge(batches):
-        def parts():
-            for pdf in batches:
-                for n, mb, m2b in zip(pdf["n"], pdf["mean"], pdf["m2"]):
-                    yield int(n), np.asarray(mb, dtype=float), np.asarray(m2b, dtype=float).reshape(p, p)
-
-        n, mean, m2 = _merge(parts())
-        if n:
-            yield pd.DataFrame({"n": [n], "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+PARTIAL_SCHEMA = "part string, n long, mean array<double>, m2 array<double>"
 
-    return merge
 
+def moments_by(df: DataFrame, cols: Sequence[str], part: str | Column) -> dict[str, Moments]:
+    """Moments of each part of the rows in one pass, for a few parts such as the sides of a split.
 
-PARTIAL_SCHEMA = "n long, mean array<double>, m2 array<double>"
+    Each task reduces its rows to one row per part; those are merged in two
+    levels (see module notes).  A part without rows is absent.
+    """
+    part = F.col(part) if isinstance(part, str) else part
+    rows = df.select(part.cast("string").alias("part"), *[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    partial = rows.mapInPandas(_reducer(_split_frame), PARTIAL_SCHEMA)
+    if partial.rdd.getNumPartitions() > MERGE_TASKS:
+        partial = partial.repartition(MERGE_TASKS).mapInPandas(_reducer(_saved_frame), PARTIAL_SCHEMA)
+    parts: dict[str, list] = {}
+    for r in partial.collect():
+        parts.setdefault(r["part"], []).append((r["n"], np.array(r["mean"]), np.array(r["m2"]).reshape(len(cols), -1)))
+    merged = {name: _merge(found) for name, found in parts.items()}
+    return {name: Moments(tuple(cols), int(n), mean, m2 / n) for name, (n, mean, m2) in merged.items()}
 
 
 def partition_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
-    """Moments from per-task NumPy reductions merged in two levels (see module notes)."""
+    """Moments from per-task NumPy reductions."""
     p = len(cols)
-    partial = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(_partial_rows(p), PARTIAL_SCHEMA)
-    if partial.rdd.getNumPartitions() > MERGE_TASKS:
-        # At most one row per task: merge them in a bounded number of tasks first.
-        partial = partial.repartition(MERGE_TASKS).mapInPandas(_merge_rows(p), PARTIAL_SCHEMA)
-    merged = partial.collect()
-    n, mean, m2 = _merge((r["n"], np.array(r["mean"]), np.array(r["m2"]).reshape(p, p)) for r in merged)
-    if n == 0:
-        return Moments(tuple(cols), 0, np.full(p, np.nan), np.full((p, p), np.nan))
-    return Moments(tuple(cols), int(n), mean, m2 / n)
+    nothing = Moments(tuple(cols), 0, np.full(p, np.nan), np.full((p, p), np.nan))
+    return moments_by(df, cols, F.lit("all")).get("all", nothing)
 
 
 def compute_moments(df: DataFrame, cols: Sequence[str]) -> Moments:

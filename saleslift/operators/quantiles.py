@@ -25,21 +25,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslift.functions.columns import is_present
+from saleslift.functions.columns import is_present, null_safe_join
 
 DEFAULT_ACCURACY = 100_000
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` (at least one) where NULL matches NULL; the key columns appear once."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
-
-
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -73,7 +63,7 @@ def exact_quantiles(
         *[F.when(big, F.col("_sketch")[i]).otherwise(F.lit(-math.inf)).alias(f"_lo{i}") for i in range(k)],
         *[F.when(big, F.col("_sketch")[k + i]).otherwise(F.lit(math.inf)).alias(f"_hi{i}") for i in range(k)],
     )
-    marked = _null_safe_join(vals, bands, groups)
+    marked = null_safe_join(vals, bands, groups)
     below = marked.groupBy(*groups).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
     )
@@ -90,7 +80,7 @@ def exact_quantiles(
     )
     w = Window.partitionBy(*groups, "_band").orderBy("_v")
     ranked = inside.withColumn("_r", F.row_number().over(w) - 1)
-    targets = _null_safe_join(bands.select(*groups, "n"), below, groups)
+    targets = null_safe_join(bands.select(*groups, "n"), below, groups)
     pos = {i: F.lit(f) * (F.col("n") - 1) for i, f in enumerate(fractions)}
     target_rows = targets.select(
         *groups, "n",
@@ -104,7 +94,7 @@ def exact_quantiles(
             for i in range(k)
         ])),
     )
-    picked = _null_safe_join(ranked, target_rows, [*groups, "_band"]).where(
+    picked = null_safe_join(ranked, target_rows, [*groups, "_band"]).where(
         (F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k0") + 1)
     )
     per_target = picked.groupBy(*groups, "_t").agg(
@@ -149,13 +139,13 @@ def box_stats(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(is_present("_v"))
-    marked = _null_safe_join(vals, q.select(*groups, lo.alias("_lo"), hi.alias("_hi")), list(groups))
+    marked = null_safe_join(vals, q.select(*groups, lo.alias("_lo"), hi.alias("_hi")), list(groups))
     ends = marked.groupBy(*groups).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
         F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("outliers"),
     )
-    return _null_safe_join(q, ends, list(groups)).select(
+    return null_safe_join(q, ends, list(groups)).select(
         *groups, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name."""
-    from saleslift.plans import channel, drivers, ingest, inspect, posterior, store, streams, weekly
+    from saleslift.plans import channel, drivers, ingest, inspect, media, posterior, store, streams, weekly
 
     return {
         "schema_report": inspect.schema_report,
@@ -44,6 +44,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "budget_reallocation": channel.budget_reallocation,
         "channel_response_curve": channel.channel_response_curve,
         "channel_return_report": channel.channel_return_report,
+        "market_channel_returns": media.market_channel_returns,
+        "adstock_decay_search": media.adstock_decay_search,
+        "bayesian_media_mix": media.bayesian_media_mix,
         "weekly_sales_lag": weekly.weekly_sales_lag,
         "weekly_sales_lag_prev_week": weekly.weekly_sales_lag_prev_week,
         "weekly_sales_rolling_4": weekly.weekly_sales_rolling_4,
@@ -68,6 +71,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "bayes_posterior_moments": drivers.bayes_posterior_moments,
         "bayes_posterior_draws": drivers.bayes_posterior_draws,
         "weekly_sales_forecast": drivers.weekly_sales_forecast,
+        "weekly_forecast_accuracy": drivers.weekly_forecast_accuracy,
         "sales_driver_report": drivers.sales_driver_report,
         "hierarchical_store_bayes": drivers.hierarchical_store_bayes,
         "store_profile": store.store_profile,
@@ -85,6 +89,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "mixed_fixed_effects": store.mixed_fixed_effects,
         "mixed_random_effects": store.mixed_random_effects,
         "store_ranking": store.store_ranking,
+        "regional_marketing_effects": store.regional_marketing_effects,
         "pooled_vs_mixed_aic": store.pooled_vs_mixed_aic,
         "scenario_sales_scoring": store.scenario_sales_scoring,
         "store_effects_report": store.store_effects_report,

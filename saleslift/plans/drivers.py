@@ -19,14 +19,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslift.functions.columns import strip_space
 from saleslift.functions.values import small_frame
 from saleslift.operators import clean
 from saleslift.operators.bayes import BayesPosterior, GaussianData, fit_bayes, posterior_draws
 from saleslift.operators.features import ScalerStats
-from saleslift.operators.moments import Moments, compute_moments
+from saleslift.operators.moments import Moments, moments_by
 from saleslift.operators.ols import ols_from_moments
 from saleslift.plans import weekly
 from saleslift.session import run_dir, shared_dir
+from saleslift.sources.tables import read_table
 
 FEATURES = (
     "temperature", "fuel_price", "markdown1", "markdown2", "markdown3", "markdown4", "markdown5", "cpi",
@@ -97,12 +99,12 @@ class DriverModel:
 
     @property
     def stats(self) -> TrainingStats:
-        """Training moments (one pass) and the test-row count."""
+        """Training moments and the test-row count, in one pass."""
         if self._stats is None:
-            cols = [*FEATURES, TARGET]
-            m = compute_moments(self.rows.where(F.col("split") == "train"), cols)
-            test_rows = self.rows.where(F.col("split") == "test").count()
-            self._stats = _stats_from(m, test_rows)
+            sides = moments_by(self.rows, [*FEATURES, TARGET], "split")
+            if "train" not in sides:
+                raise ValueError("no training rows")
+            self._stats = _stats_from(sides["train"], sides["test"].n if "test" in sides else 0)
         return self._stats
 
     @property
@@ -192,6 +194,42 @@ def weekly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return pred
 
 
+WEEKLY_FORECAST_ERRORS_SQL = """
+WITH e AS (SELECT f.store_id, f.weekly_sales - f.predicted_sales AS e, upper(trim(s.store_type)) AS store_type
+           FROM forecast f JOIN store_master s USING (store_id))
+SELECT 'store_type' AS level, store_type AS group_name, count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae
+FROM e GROUP BY store_type
+UNION ALL
+SELECT 'store', CAST(store_id AS VARCHAR), count(*), sqrt(avg(e * e)), avg(abs(e)) FROM e GROUP BY store_id
+"""
+
+
+def forecast_errors(forecast: DataFrame, stores: DataFrame) -> DataFrame:
+    """Count, RMSE and MAE of a sales forecast per store type and per store.
+
+    Errors are first summed by store, so only one row per store is joined to
+    the store table and summed again by type.
+    """
+    e = F.col(TARGET) - F.col("predicted_sales")
+    by_store = forecast.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("squared"), F.sum(F.abs(e)).alias("absolute"))
+    typed = by_store.join(stores.select("store_id", F.upper(strip_space("store_type")).alias("store_type")), "store_id")
+    levels = F.inline(F.array(
+        F.struct(F.lit("store_type").alias("level"), F.col("store_type").alias("group_name")),
+        F.struct(F.lit("store").alias("level"), F.col("store_id").cast("string").alias("group_name")),
+    ))
+    sums = typed.select(levels, "n", "squared", "absolute").groupBy("level", "group_name").agg(
+        F.sum("n").alias("n"), F.sum("squared").alias("squared"), F.sum("absolute").alias("absolute"))
+    return sums.select(
+        "level", "group_name", "n", F.sqrt(F.col("squared") / F.col("n")).alias("rmse"),
+        (F.col("absolute") / F.col("n")).alias("mae"))
+
+
+def weekly_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far the forecast of the held-out weeks is off, per store type and per store, in units of sales."""
+    return forecast_errors(DriverModel(spark, root).forecast(), read_table(spark, root, "store_master"))
+
+
 def sales_driver_report(spark: SparkSession, root: str) -> DataFrame:
     """Build features, split by time, standardise, fit the Bayesian model and summarise each driver.
 

@@ -20,8 +20,8 @@ from saleslift.operators import clean
 from saleslift.operators.curate import merge_distinct, merge_latest, replace_current
 from saleslift.operators.panel import latest_version, sales_version_order
 from saleslift.plans.weekly import SALES_KEY, TEXT_COVARIATES
-from saleslift.session import output_dir
-from saleslift.sources.tables import read_table
+from saleslift.session import output_dir, run_dir
+from saleslift.sources.tables import read_delivered, read_table, schema_rows
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -71,6 +71,27 @@ def ingest_ad_budgets(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, "ingest_ad_budgets", root, checked, ["obs_id"], _all_columns_order(raw, ["obs_id"]), complete=True)
 
 
+#: Columns of an advertising delivery by their header; the first header cell is blank.
+DELIVERED_COLUMNS = {
+    "_c0": "obs_id",
+    "TV Ad Budget ($)": "tv_budget",
+    "Radio Ad Budget ($)": "radio_budget",
+    "Newspaper Ad Budget ($)": "newspaper_budget",
+    "Sales ($)": "sales",
+}
+
+
+def load_delivered_budgets(spark: SparkSession, path: str) -> DataFrame:
+    """Advertising observations from a CSV file as its supplier sends it: one row per obs_id.
+
+    No schema is declared.  The schema that the file itself implies is
+    published under the shared folder, under the delivered column names.
+    """
+    rows, schema = read_delivered(spark, path, DELIVERED_COLUMNS)
+    schema_rows(spark, {"delivery": schema}).write.parquet(f"{run_dir(spark, 'load_delivered_budgets', path)}/schema")
+    return clean.distinct_rows(rows)
+
+
 INGEST_PROMO_PANEL_SQL = """
 SELECT * FROM store_promo_panel
 WHERE store_id IS NOT NULL AND ad_spend IS NOT NULL AND NOT isnan(ad_spend) AND ad_spend >= 0
@@ -93,7 +114,7 @@ def ingest_promo_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 INGEST_STORE_MASTER_SQL = """
-SELECT store_id, upper(trim(store_type)) AS store_type, store_size, region_code AS region, opened_on
+SELECT store_id, upper(trim(store_type)) AS store_type, store_size, region_code, opened_on
 FROM store_master
 WHERE upper(trim(store_type)) IN ('A', 'B', 'C') AND (store_size IS NULL OR store_size > 0)
 """
@@ -102,7 +123,7 @@ WHERE upper(trim(store_type)) IN ('A', 'B', 'C') AND (store_size IS NULL OR stor
 def ingest_store_master(spark: SparkSession, root: str) -> DataFrame:
     """The store dimension: type normalised to A, B or C, size NULL or positive; one row per store."""
     raw = read_table(spark, root, "store_master")
-    normal = raw.withColumn("store_type", F.upper(strip_space("store_type"))).withColumnRenamed("region_code", "region")
+    normal = raw.withColumn("store_type", F.upper(strip_space("store_type")))
     rules = [
         (~F.col("store_type").isin("A", "B", "C") | F.col("store_type").isNull(), "store_type not A, B or C"),
         (F.col("store_size") <= 0, "store_size not positive"),
@@ -110,7 +131,7 @@ def ingest_store_master(spark: SparkSession, root: str) -> DataFrame:
     checked = normal.withColumn("reason", first_failure(rules))
     keys = ["store_id"]
     return _publish(spark, "ingest_store_master", root, checked, keys, _all_columns_order(normal, keys), complete=True).select(
-        "store_id", "store_type", "store_size", "region", "opened_on"
+        "store_id", "store_type", "store_size", "region_code", "opened_on"
     )
 
 
@@ -163,7 +184,8 @@ def ingest_store_features(spark: SparkSession, root: str) -> DataFrame:
     good = typed.where(F.col("reason").isNull()).drop("reason")
     good_order = [("loaded_at", F.col("loaded_at")),
                   *[(c, F.col(c)) for c in good.columns if c not in (*keys, "loaded_at")]]
-    return merge_latest(spark, f"{out}/curated", good, keys, good_order)
+    # The input is complete: a row whose latest load doesn't read must not survive from an earlier run.
+    return replace_current(spark, f"{out}/curated", good, keys, good_order)
 
 
 def ingest_weekly_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from saleslift.operators.mixed import (
     STATS_SCHEMA,
     MixedFit,
     fit_from_summary,
+    fit_mixed_parts,
     group_effects,
     group_table,
     model_rows,
@@ -80,8 +81,7 @@ class StoreModels:
     def pooled(self) -> OLSFit:
         """Least squares from the same store table: total = within + between."""
         s = self.summary
-        between = np.tensordot(s.sizes, s.outer, axes=1)  # sum over groups of n_g (d_g)(d_g)ᵀ
-        total = s.within + between
+        total = s.within + s.between
         n = s.n
         # Centred mean shift of the pooled data relative to the centring point.
         shift = total[0, 1:] / n
@@ -294,6 +294,26 @@ def mixed_random_effects(spark: SparkSession, root: str) -> DataFrame:
     return StoreModels(spark, root).effects().select(GROUP, "n", "effect")
 
 
+def regional_marketing_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Return on ad spend and promotion lift in each region, store differences accounted for.
+
+    One random-intercept model per region, fitted by maximum likelihood to
+    that region's rows.  ``converged`` is false, and the fitted columns NULL,
+    where the region's rows can't determine the model.
+    """
+    stores = group_table(panel_model_rows(spark, root), LABEL, FEATURES, GROUP)
+    regions = read_table(spark, root, "store_master").select(GROUP, "region_code")
+    shared_dir(spark)
+    placed = stores.join(regions, GROUP).checkpoint(eager=True)  # read for the totals and for the likelihood
+    fits = fit_mixed_parts(placed, FEATURES, ["region_code"])
+    return fits.select(
+        "region_code", "n", F.col("groups").alias("stores"),
+        F.col("estimates")[1].alias("ad_spend_effect"), F.col("std_errors")[1].alias("ad_spend_std_error"),
+        F.col("estimates")[2].alias("promotion_effect"), F.col("std_errors")[2].alias("promotion_std_error"),
+        "sigma2", "tau2", "converged",
+    )
+
+
 def _ranked(effects: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
 
@@ -358,7 +378,8 @@ def store_effects_report(spark: SparkSession, root: str) -> DataFrame:
 
     Publishes under the shared folder: the store profile, box statistics,
     pooled coefficients with inference, the REML and ML fit statistics and
-    the AIC comparison.  Returns one row per store with model rows: n, mean
+    the AIC comparison.  The fit statistics say whether each fit converged.
+    Returns one row per store with model rows: n, mean
     sales, the ML effect and its rank (1 for the largest, ties to the
     smaller store_id).
     """
@@ -369,7 +390,9 @@ def store_effects_report(spark: SparkSession, root: str) -> DataFrame:
     pooled = models.pooled()
     small_frame(spark, pooled.coefficient_rows(list(TERMS)), COEFFICIENT_SCHEMA).write.parquet(
         f"{out}/pooled_coefficients")
-    small_frame(spark, [models.mixed("reml").stats_row(), models.mixed("ml").stats_row()], STATS_SCHEMA).write.parquet(f"{out}/mixed_fits")
+    fits = [models.mixed("reml"), models.mixed("ml")]
+    small_frame(spark, [(*fit.stats_row(), fit.converged) for fit in fits], f"{STATS_SCHEMA}, converged boolean").write.parquet(
+        f"{out}/mixed_fits")
     small_frame(spark, _aic_rows(models),
                 "model string, n bigint, k bigint, log_likelihood double, aic double, aic_rank int").write.parquet(f"{out}/aic")
     effects = models.effects().select(

@@ -10,8 +10,11 @@ the declared schema is only the upper bound of what a plan reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saleslift.operators.clean import rename_columns
+
 _L, _I, _D, _S, _B = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.BooleanType()
 _DATE, _TS = T.DateType(), T.TimestampType()
 
@@ -20,7 +23,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-# The seven domain tables, columns in file order.
+# Columns in file order.
 SCHEMAS: dict[str, T.StructType] = {
     "store_master": _schema(
         ("store_id", _L), ("store_type", _S), ("store_size", _L), ("region_code", _S), ("opened_on", _DATE)
@@ -47,9 +50,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "posterior_samples": _schema(
         ("run_id", _L), ("parameter", _S), ("chain", _I), ("draw", _I), ("value", _D)
     ),
+    "market_master": _schema(("market_id", _L), ("region_code", _S), ("market_size", _S), ("channel_mix", _S)),
 }
 
-DOMAIN_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+#: The tables that the inspection jobs report on.
+DOMAIN_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "market_master")
 
 
 class SchemaMismatch(ValueError):
@@ -101,6 +106,31 @@ def read_csv(
     return reader.csv(path)
 
 
+def read_delivered(spark: SparkSession, path: str, names: dict[str, str]) -> tuple[DataFrame, T.StructType]:
+    """Read a CSV delivery without a declared schema; also return the schema as inferred.
+
+    Column names come from the header, where a blank cell reads as ``_c0``
+    (the number is its place), and are changed by ``names``; types come from
+    the values of all rows.  Whole numbers become ``bigint``.  A column
+    without any value holds missing numbers.  An empty field is NULL and the
+    text NaN is NaN.  Lines may end in a carriage return, a line feed or both.
+    A header that lacks one of ``names`` fails with :class:`SchemaMismatch`.
+    """
+    raw = read_csv(spark, path)
+    missing = [header for header in names if header not in raw.columns]
+    if missing:
+        raise SchemaMismatch(f"{path}: no column named " + ", ".join(missing))
+    text = [f.name for f in raw.schema if f.dataType == _S]
+    filled = raw.agg(*[F.count(f"`{c}`").alias(c) for c in text]).first() if text else {}
+    wanted = {}
+    for field in raw.schema:
+        whole = isinstance(field.dataType, T.IntegralType) or (isinstance(field.dataType, T.DecimalType) and field.dataType.scale <= 0)
+        number = isinstance(field.dataType, T.FractionalType) or (field.name in text and not filled[field.name])
+        wanted[field.name] = _L if whole else _D if number else field.dataType
+    typed = raw.select(*[F.col(f"`{c}`").cast(dtype).alias(c) for c, dtype in wanted.items()])
+    return rename_columns(typed, names), raw.schema
+
+
 def schema_rows(spark: SparkSession, tables: dict[str, T.StructType]) -> DataFrame:
     """(table_name, position, column_name, data_type) for each table's columns.
 
