@@ -1,121 +1,95 @@
 """Exact and approximate quantiles per group, safe for hot groups.
 
 An exact percentile aggregate keeps every distinct value of a group in one
-task, so a group holding a third of the table would be sorted or held in
-memory by a single task.  ``exact_quantiles`` instead:
-
-1. computes each group's count and a mergeable quantile sketch
-   (``percentile_approx``, partially aggregated map-side) that brackets every
-   target rank within a small band of values;
-2. counts, per group and target, the rows below the band (a map-side
-   aggregate again), and
-3. ranks only the rows inside the band with a window.
-
-Small groups (below ``4 * accuracy`` rows) are ranked whole, once for all
-targets, so the answer never depends on the sketch's error bound; large
-groups rank about ``6 * n / accuracy`` rows per target.  Interpolation is linear between the values
-at positions floor(f (n - 1)) and the next, counting from 0.
+task.  ``cumulative_counts`` instead counts copies of a value map-side, sorts
+the counted values over all tasks and numbers them with running totals, so
+neither a group that holds a third of the table nor a column with two values
+lands in one place.  Quartiles, whiskers and outliers are aggregates over
+that one table.  Interpolation is linear between the values at positions
+floor(f (n - 1)) and the next, counting from 0.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleslift.functions.columns import is_present, null_safe_join
+from saleslift.session import shared_dir
 
-DEFAULT_ACCURACY = 100_000
 
+def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each row how many values came before it in its task."""
+    total = 0
+    for batch in batches:
+        copies = batch.column("copies").to_numpy()
+        ends = total + np.cumsum(copies)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - copies)], names=[*batch.schema.names, "_start"])
+        total = int(ends[-1]) if len(ends) else total
 
-def exact_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    fractions: Sequence[float],
-    names: Sequence[str],
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Per group (NULL keys form a group): ``n`` and one column per fraction.
 
-    Only values that are neither NULL nor NaN count.  Groups with no value
-    are absent.  With no group columns the whole table is one group.
+def cumulative_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Each value of each group once: (groups..., value, copies, before, n).
+
+    ``before`` counts the group's smaller values and ``n`` all its values;
+    NULL and NaN are left out, and NULL keys form a group.  The counted values
+    are sorted into ranges and saved to the shared folder, so that a task's
+    running totals and the totals of the tasks before it fit together.
     """
-    if not groups:
-        whole = df.withColumn("_all", F.lit(0))
-        return exact_quantiles(whole, ["_all"], value, fractions, names, accuracy).drop("_all")
     groups = list(groups)
-    eps = 1.0 / accuracy
-    delta = 3.0 * eps
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(is_present("_v"))
-    lo_fracs = [max(0.0, f - delta) for f in fractions]
-    hi_fracs = [min(1.0, f + delta) for f in fractions]
-    big = F.col("n") >= F.lit(4 * accuracy)
-    stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [*lo_fracs, *hi_fracs], accuracy).alias("_sketch"),
-    )
-    k = len(fractions)
-    bands = stats.select(
-        *groups, "n",
-        *[F.when(big, F.col("_sketch")[i]).otherwise(F.lit(-math.inf)).alias(f"_lo{i}") for i in range(k)],
-        *[F.when(big, F.col("_sketch")[k + i]).otherwise(F.lit(math.inf)).alias(f"_hi{i}") for i in range(k)],
-    )
-    marked = null_safe_join(vals, bands, groups)
-    below = marked.groupBy(*groups).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
-    )
-    # Band -1 is a whole small group, ranked once for every target; a large
-    # group has one band per target.
-    inside = marked.select(
-        *groups, "_v",
-        F.explode(
-            F.when(~big, F.array(F.lit(-1))).otherwise(F.array_compact(F.array(*[
-                F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
-                for i in range(k)
-            ])))
-        ).alias("_band"),
+    counted = (
+        df.select(*groups, F.col(value).cast("double").alias("value")).where(is_present("value"))
+        .groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("copies"))
     )
-    w = Window.partitionBy(*groups, "_band").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1)
-    targets = null_safe_join(bands.select(*groups, "n"), below, groups)
-    pos = {i: F.lit(f) * (F.col("n") - 1) for i, f in enumerate(fractions)}
-    target_rows = targets.select(
-        *groups, "n",
-        F.inline(F.array(*[
-            F.struct(
-                F.lit(i).alias("_t"),
-                F.when(big, F.lit(i)).otherwise(F.lit(-1)).alias("_band"),
-                (F.floor(pos[i]) - F.when(big, F.col(f"_below{i}")).otherwise(F.lit(0))).cast("bigint").alias("_k0"),
-                (pos[i] - F.floor(pos[i])).alias("_frac"),
-            )
-            for i in range(k)
-        ])),
+    shared_dir(df.sparkSession)
+    placed = counted.orderBy(*groups, "value").withColumn("_task", F.spark_partition_id())
+    schema = T.StructType([*placed.schema.fields, T.StructField("_start", T.LongType())])
+    ranges = placed.mapInArrow(_running, schema).checkpoint(eager=True)
+    blocks = ranges.groupBy(*groups, "_task").agg(F.sum("copies").alias("_size"), F.min("_start").alias("_first"))
+    # A group has one block for each task at most.
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *groups, "_task", (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_size").over(whole).alias("n"),
     )
-    picked = null_safe_join(ranked, target_rows, [*groups, "_band"]).where(
-        (F.col("_r") == F.col("_k0")) | (F.col("_r") == F.col("_k0") + 1)
-    )
-    per_target = picked.groupBy(*groups, "_t").agg(
-        F.first("n").alias("n"),
-        F.max(F.when(F.col("_r") == F.col("_k0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_r") == F.col("_k0") + 1, F.col("_v"))).alias("_v1"),
-        F.first("_frac").alias("_frac"),
-    )
-    interpolated = F.when(
-        F.col("_frac") > 0, F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))
-    ).otherwise(F.col("_v0"))
-    missed = F.col("_v0").isNull() | ((F.col("_frac") > 0) & F.col("_v1").isNull())
-    checked = F.when(missed, F.raise_error(F.lit("quantile band missed its target rank"))).otherwise(
-        interpolated
-    )
-    return per_target.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("_t") == i, checked)).alias(name) for i, name in enumerate(names)],
+    return null_safe_join(ranges, offsets, [*groups, "_task"]).select(
+        *groups, "value", "copies", (F.col("_start") + F.col("_shift")).alias("before"), "n"
     )
 
 
+def _quantile(fraction: float) -> F.Column:
+    """Aggregate over ``cumulative_counts`` rows of a group: its quantile at ``fraction``."""
+    place = F.lit(fraction) * (F.col("n") - 1)
+    at = F.floor(place)
+
+    def value_at(position: F.Column) -> F.Column:
+        return F.max(F.when((F.col("before") <= position) & (position < F.col("before") + F.col("copies")), F.col("value")))
+
+    low, high, share = value_at(at), value_at(at + 1), F.max(place - at)
+    return F.when(share > 0, low + share * (high - low)).otherwise(low)
+
+
+def exact_quantiles(
+    df: DataFrame, groups: Sequence[str], value: str, fractions: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Per group (NULL keys form a group): ``n`` and one column per fraction.
+
+    NULL and NaN values are left out; a group without any value is absent.
+    """
+    return _quantiles(cumulative_counts(df, groups, value), groups, fractions, names)
+
+
+def _quantiles(ranked: DataFrame, groups: Sequence[str], fractions: Sequence[float], names: Sequence[str]) -> DataFrame:
+    found = ranked.groupBy(*groups).agg(F.max("n").alias("n"), *[_quantile(f).alias(c) for f, c in zip(fractions, names)])
+    return found.where("n IS NOT NULL")
+
+
 def approx_quantiles(
     df: DataFrame, groups: Sequence[str], value: str, fractions: Sequence[float], names: Sequence[str],
     accuracy: int = 10_000,
@@ -134,18 +108,14 @@ def approx_quantiles(
 
 def box_stats(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier counts per group."""
-    q = exact_quantiles(df, groups, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo = F.col("q1") - 1.5 * F.col("iqr")
-    hi = F.col("q3") + 1.5 * F.col("iqr")
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(is_present("_v"))
-    marked = null_safe_join(vals, q.select(*groups, lo.alias("_lo"), hi.alias("_hi")), list(groups))
-    ends = marked.groupBy(*groups).agg(
-        F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
-        F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("outliers"),
-    )
-    return null_safe_join(q, ends, list(groups)).select(
-        *groups, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
+    ranked = cumulative_counts(df, groups, value)
+    q = _quantiles(ranked, groups, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    fences = q.withColumns({"_lo": F.col("q1") - reach, "_hi": F.col("q3") + reach})
+    marked = null_safe_join(ranked.drop("n"), fences, list(groups))
+    low, high = F.col("value") < F.col("_lo"), F.col("value") > F.col("_hi")
+    return marked.groupBy(*groups, "n", "q1", "median", "q3").agg(
+        F.min(F.when(~low, F.col("value"))).alias("lower_whisker"),
+        F.max(F.when(~high, F.col("value"))).alias("upper_whisker"),
+        F.sum(F.when(low | high, F.col("copies")).otherwise(0)).alias("outliers"),
     )
-

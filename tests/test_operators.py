@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saleslift.operators.ordering import ordered_positions
 from saleslift.operators.panel import latest_version, sales_version_order
-from saleslift.operators.quantiles import approx_quantiles, exact_quantiles
+from saleslift.operators.quantiles import approx_quantiles, cumulative_counts, exact_quantiles
 
 
 def test_exact_quantiles_with_a_hot_group(spark):
@@ -21,14 +21,22 @@ def test_exact_quantiles_with_a_hot_group(spark):
     df = spark.createDataFrame(pdf)
     fracs = [0.1, 0.25, 0.5, 0.75, 0.9]
     names = [f"q{i}" for i in range(len(fracs))]
-    # A low sketch accuracy sends the hot group down the banded path.
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", fracs, names, accuracy=50).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", fracs, names).collect()}
     for g, grp in pdf.groupby("g"):
         expected = np.quantile(grp.v.to_numpy(), fracs)
         assert got[g]["n"] == len(grp)
         assert [got[g][n] for n in names] == pytest.approx(expected, rel=1e-12, abs=1e-12)
 
 
+def test_cumulative_counts_of_a_column_with_two_values(spark):
+    """A group's copies of a value are one row from the start, wherever they lie."""
+    df = spark.range(0, 30_000, 1, 16).select(F.lit(None).cast("int").alias("g"), (F.col("id") % 3 == 0).cast("int").alias("v"))
+    rows = cumulative_counts(df, ["g"], "v").orderBy("value").collect()
+    assert [tuple(r) for r in rows] == [(None, 0.0, 20_000, 0, 30_000), (None, 1.0, 10_000, 20_000, 30_000)]
+    row = exact_quantiles(df, [], "v", [0.5, 0.66667, 1.0], ["a", "b", "c"]).first()
+    assert row.n == 30_000 and row.a == 0.0 and 0 < row.b <= 1 and row.c == 1.0
+
+
 def test_approx_quantiles_are_values_within_rank_tolerance(spark):
     rng = np.random.default_rng(2)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 5000), "v": rng.normal(0, 1, 5000)})
