@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslift.llm import inner_topk, jaccard, mixing, near_vectors, page_text, pieces, repeats, shards, token_codes, toxicity
+from saleslift.llm import (
+    hard_negatives, inner_topk, jaccard, lexical, mixing, near_vectors, page_text, pieces, quality, repeats, shards, token_codes, toxicity,
+)
+from saleslift.llm.common import saved
 from saleslift.sources.tables import table_path
 
 
@@ -78,6 +81,31 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def graded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, from a classifier that never saw the labels of the held-out fifth."""
+    stats = saved(quality.measured(table(spark, root, "documents").select("doc_id", "text")), "statistics")
+    seen = ~toxicity.held_out()
+    model = quality.train(stats.where(seen), table(spark, root, "labels").where(seen))
+    return quality.scored(stats, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by the terms they share."""
+    return lexical.search_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), 20)
+
+
+def hard_negative_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 50, with every seventh label wrong by one.
+
+    The wrong labels stand for annotation noise.
+    """
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, root, "embeddings").withColumn("label", noisy)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0, positives=5, negatives=3, least=50, most=95)
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article of every page, without menus, notices, adverts, footers and comments."""
     return page_text.extract_text(table(spark, root, "pages"), ["page_id", "url"])
