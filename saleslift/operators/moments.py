@@ -118,10 +118,11 @@ def _reducer(read):
         for pdf in batches:
             for part, triple in read(pdf):
                 found[part] = _merge([found[part], triple]) if part in found else triple
-        yield pd.DataFrame({
-            "part": list(found), "n": [n for n, _, _ in found.values()],
-            "mean": [m.tolist() for _, m, _ in found.values()], "m2": [c.ravel().tolist() for _, _, c in found.values()],
-        })
+        if found:
+            yield pd.DataFrame({
+                "part": list(found), "n": [n for n, _, _ in found.values()],
+                "mean": [m.tolist() for _, m, _ in found.values()], "m2": [c.ravel().tolist() for _, _, c in found.values()],
+            })
 
     return reduce_batches
 
