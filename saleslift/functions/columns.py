@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,15 @@ def normal_quantile_sql(q: str, rc: str, r: str) -> str:
     return f"CASE WHEN abs({q}) <= 0.425 THEN {central} WHEN {q} < 0 THEN -{tail} ELSE {tail} END"
 
 
+def normal_quantiles(p: np.ndarray) -> np.ndarray:
+    """Standard normal quantiles of probabilities in (0, 1) (AS 241), for whole arrays."""
+    ratio = lambda above, below, r: np.polynomial.polynomial.polyval(r, above) / np.polynomial.polynomial.polyval(r, below)
+    q = p - 0.5
+    r = np.sqrt(-np.log(np.minimum(p, 1 - p)))
+    tail = np.where(r <= 5, ratio(_AS241_C, _AS241_D, r - 1.6), ratio(_AS241_E, _AS241_F, r - 5))
+    return np.where(np.abs(q) <= 0.425, q * ratio(_AS241_A, _AS241_B, 0.180625 - q * q), np.sign(q) * tail)
+
+
 def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
     """Add ``out``, the standard normal quantile of ``p`` in (0, 1) (AS 241, JVM-side)."""
     helpers = {

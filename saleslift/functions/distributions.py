@@ -114,31 +114,32 @@ def chi2_2df_sf(x: float) -> float:
 
 
 def skewness_test_z(skew: float, n: float) -> float:
-    """D'Agostino's normal approximation to the sample skewness (1970)."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
+    """Normal score of a sample skewness under normality (D'Agostino, 1970).
+
+    The skewness of n normal values is fitted by Johnson's unbounded curve
+    with the same variance and kurtosis; the inverse hyperbolic sine then
+    makes it normal.
+    """
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    omega = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(skew * math.sqrt((omega - 1) / (2 * variance))) * math.sqrt(2 / math.log(omega))
 
 
 def kurtosis_test_z(kurtosis: float, n: float) -> float:
-    """Anscombe and Glynn's normal approximation to the sample kurtosis (1983).
+    """Normal score of a sample kurtosis under normality (Anscombe and Glynn, 1983).
 
-    ``kurtosis`` is the plain fourth standardised moment, not the excess.
+    ``kurtosis`` is the plain fourth standardised moment, not the excess.  The
+    kurtosis of n normal values is fitted by the inverse of a chi-square
+    variable with the same three moments, whose cube root is nearly normal.
+    NaN where no such variable reaches the value.
     """
-    mean_b2 = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (kurtosis - mean_b2) / math.sqrt(var_b2)
-    sqrt_beta1 = (
-        6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-        * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    )
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1.0 + 4.0 / sqrt_beta1**2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
+    expected = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    third = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 * (2 + math.hypot(third, 2)) / third**2
+    stretched = 1 + (kurtosis - expected) * math.sqrt(2 / (variance * (freedom - 4)))
+    if stretched == 0:
         return math.nan
-    term2 = math.copysign(abs((1.0 - 2.0 / a) / denom) ** (1.0 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
+    spread = 2 / (9 * freedom)
+    return (1 - spread - math.cbrt((1 - 2 / freedom) / stretched)) / math.sqrt(spread)

@@ -63,7 +63,8 @@ def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(snap)
 
 
-def _write_next(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+def write_next(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Publish ``rows`` as the next snapshot under ``path``."""
     target = _next_snapshot(spark, path)
     rows.write.parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
@@ -76,7 +77,7 @@ def merge_latest(
     previous = read_current(spark, path, rows.schema)
     payload = [c for c in rows.columns if c not in keys]
     merged = latest_version(previous.unionByName(rows), keys, order, payload).select(*rows.columns)
-    return _write_next(spark, path, merged)
+    return write_next(spark, path, merged)
 
 
 def replace_current(
@@ -88,10 +89,10 @@ def replace_current(
     the old one, and a key that is no longer delivered disappears.
     """
     payload = [c for c in rows.columns if c not in keys]
-    return _write_next(spark, path, latest_version(rows, keys, order, payload).select(*rows.columns))
+    return write_next(spark, path, latest_version(rows, keys, order, payload).select(*rows.columns))
 
 
 def merge_distinct(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Merge ``rows`` into the table at ``path`` as a set of distinct rows."""
     previous = read_current(spark, path, rows.schema)
-    return _write_next(spark, path, previous.unionByName(rows).dropDuplicates())
+    return write_next(spark, path, previous.unionByName(rows).dropDuplicates())

@@ -1,24 +1,23 @@
 """Group-level intercepts and slopes with a shared normal population (empirical Bayes).
 
 Model: within group g, y = X b_g + e with e ~ Normal(0, sigma²), and the
-group coefficients b_g ~ Normal(mu, T) around a population mean.  The
-population (mu, T) and sigma² are estimated from the data -- sigma² from the
-pooled within-group residuals, mu and T with Swamy's (1970) random
-coefficient estimator: the mean and covariance of the groups' own
-least-squares coefficients, less their average sampling covariance, with T
-kept positive semi-definite.  Given those, each group's posterior is the
-conjugate normal update
+group coefficients b_g ~ Normal(mu, T) around a population mean.  Given mu, T
+and sigma², each group's posterior is the conjugate normal update
 
     V_g = (X_gᵀX_g / sigma² + T⁻¹)⁻¹,   m_g = V_g (X_gᵀy_g / sigma² + T⁻¹ mu),
 
-which shrinks small or noisy groups toward the population.
+which shrinks small or noisy groups toward the population.  The population is
+found by expectation-maximisation: mu and T become the mean and the spread of
+the groups' posteriors, sigma² the expected squared residual, until they settle.
+Every group counts, also one with fewer rows than coefficients, or one in
+which a column never varies.
 
 Data pass: every task reduces its rows to (n, XᵀX, Xᵀy, yᵀy) per group with
 NumPy; the per-task rows of a group (at most one per task) are merged by a
 grouped pandas step.  A group holding most of the table is therefore
-combined across all tasks, never gathered into one.  The population
-estimate is one aggregate over the group table, and the posteriors are
-computed per group, distributed.
+combined across all tasks, never gathered into one.  Each step of the
+population estimate is one aggregate over the group table, and the posteriors
+are computed per group, distributed.
 """
 
 from __future__ import annotations
@@ -77,51 +76,86 @@ class Population:
     sigma2: float
     groups: int
 
+    def posterior(self, xtx: np.ndarray, xty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Means and covariances of the coefficients of groups, given their stacked cross-products."""
+        precision = np.linalg.inv(self.cov)
+        cov = np.linalg.inv(xtx / self.sigma2 + precision)
+        return np.einsum("gij,gj->gi", cov, xty / self.sigma2 + precision @ self.mu), cov
 
-POP_SCHEMA = "k bigint, dof double, rss double, sb array<double>, sbb array<double>, sv array<double>"
 
+def _stacked(pdf: pd.DataFrame, p: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack(pdf["xtx"].to_numpy()).reshape(-1, p, p), np.stack(pdf["xty"].to_numpy())
 
-def _population_parts(p: int):
-    def parts(batches):
-        k, dof, rss = 0, 0.0, 0.0
-        sb, sbb, sv = np.zeros(p), np.zeros((p, p)), np.zeros((p, p))
+
+EXPECTED_SCHEMA = "groups long, n long, mean array<double>, spread array<double>, squares double"
+
+
+def _expected(pop: Population):
+    """Sums over the groups of a task that the next population estimate needs."""
+    p = len(pop.mu)
+
+    def sums(batches):
         for pdf in batches:
-            for n, xtx, xty, yty in zip(pdf["n"], pdf["xtx"], pdf["xty"], pdf["yty"]):
-                a = np.asarray(xtx, dtype=float).reshape(p, p)
-                if n <= p or np.linalg.matrix_rank(a) < p:
-                    continue
-                inv = np.linalg.inv(a)
-                b = inv @ np.asarray(xty, dtype=float)
-                rss += max(float(yty - b @ np.asarray(xty)), 0.0)
-                dof += n - p
-                k += 1
-                sb += b
-                sbb += np.outer(b, b)
-                sv += inv
-        yield pd.DataFrame({"k": [k], "dof": [dof], "rss": [rss], "sb": [sb.tolist()],
-                            "sbb": [sbb.ravel().tolist()], "sv": [sv.ravel().tolist()]})
-
-    return parts
-
-
-def estimate_population(groups: DataFrame, p: int) -> Population:
-    """Swamy's estimator of (mu, T) and the pooled sigma², from groups with n > p."""
-    rows = groups.mapInPandas(_population_parts(p), POP_SCHEMA).collect()
-    k = sum(r["k"] for r in rows)
-    if k < 2:
-        raise ValueError("need at least two groups with more rows than coefficients")
-    dof = sum(r["dof"] for r in rows)
-    sigma2 = sum(r["rss"] for r in rows) / dof
-    sb = np.sum([np.array(r["sb"]) for r in rows], axis=0)
-    sbb = np.sum([np.array(r["sbb"]).reshape(p, p) for r in rows], axis=0)
-    sv = np.sum([np.array(r["sv"]).reshape(p, p) for r in rows], axis=0)
-    mu = sb / k
-    spread = (sbb - k * np.outer(mu, mu)) / (k - 1)
-    t = spread - sigma2 * sv / k
-    vals, vecs = np.linalg.eigh((t + t.T) / 2)
-    floor = 1e-8 * max(float(np.max(np.abs(vals))), 1e-12)
-    t = (vecs * np.maximum(vals, floor)) @ vecs.T
-    return Population(mu, t, float(sigma2), k)
+            if pdf.empty:
+                continue
+            xtx, xty = _stacked(pdf, p)
+            m, v = pop.posterior(xtx, xty)
+            spread = v + np.einsum("gi,gj->gij", m, m)
+            squares = pdf["yty"].sum() - 2 * (m * xty).sum() + (xtx * spread).sum()
+            away = m - pop.mu  # centred on the last estimate, so that the spread loses no digits
+            yield pd.DataFrame({
+                "groups": [len(pdf)], "n": [int(pdf["n"].sum())], "mean": [away.sum(axis=0).tolist()],
+                "spread": [(v.sum(axis=0) + away.T @ away).ravel().tolist()], "squares": [float(squares)],
+            })
+
+    return sums
+
+
+def _pooled(p: int):
+    """Sums of the cross-products of a task's groups, in the columns of ``EXPECTED_SCHEMA``."""
+    def sums(batches):
+        for pdf in batches:
+            if not pdf.empty:
+                xtx, xty = _stacked(pdf, p)
+                yield pd.DataFrame({
+                    "groups": [len(pdf)], "n": [int(pdf["n"].sum())], "mean": [xty.sum(axis=0).tolist()],
+                    "spread": [xtx.sum(axis=0).ravel().tolist()], "squares": [float(pdf["yty"].sum())],
+                })
+
+    return sums
+
+
+def _totals(groups: DataFrame, sums, p: int) -> tuple[int, int, np.ndarray, np.ndarray, float]:
+    """What ``sums`` gives over all tasks: one row of fixed size from each."""
+    rows = groups.mapInPandas(sums, EXPECTED_SCHEMA).collect()
+    if not rows:
+        raise ValueError("no rows to fit")
+    return (
+        sum(r["groups"] for r in rows), sum(r["n"] for r in rows), np.sum([r["mean"] for r in rows], axis=0),
+        np.sum([r["spread"] for r in rows], axis=0).reshape(p, p), sum(r["squares"] for r in rows),
+    )
+
+
+def estimate_population(groups: DataFrame, p: int, steps: int = 100, tolerance: float = 0.005) -> Population:
+    """(mu, T, sigma²) by expectation-maximisation over all groups of the table.
+
+    Starts from one fit to all rows.  Stops when no coefficient's mean moves
+    by more than ``tolerance`` of its spread, and no spread by more than that
+    share of itself, or after ``steps`` rounds.
+    """
+    k, n, xty, xtx, yty = _totals(groups, _pooled(p), p)
+    mu = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    pop = Population(mu, np.eye(p) * max(yty / n, 1e-12), max((yty - mu @ xty) / n, 1e-12 * yty / n, 1e-300), k)
+    for _ in range(steps):
+        _, _, away, spread, squares = _totals(groups, _expected(pop), p)
+        step = away / k
+        cov = spread / k - np.outer(step, step)
+        cov = (cov + cov.T) / 2 + 1e-12 * np.trace(cov) / p * np.eye(p)
+        before, sd = np.sqrt(np.diag(pop.cov)), np.sqrt(np.diag(cov))
+        pop = Population(pop.mu + step, cov, max(squares / n, 1e-300), k)
+        if np.all(np.abs(step) <= tolerance * sd) and np.all(np.abs(sd - before) <= tolerance * before):
+            break
+    return pop
 
 
 POSTERIOR_SCHEMA = "grp bigint, n bigint, term int, mean double, sd double"
@@ -130,23 +164,16 @@ POSTERIOR_SCHEMA = "grp bigint, n bigint, term int, mean double, sd double"
 def group_posteriors(groups: DataFrame, pop: Population) -> DataFrame:
     """(group, n, term index, posterior mean, posterior sd) for every group and coefficient."""
     p = len(pop.mu)
-    t_inv = np.linalg.inv(pop.cov)
-    prior = t_inv @ pop.mu
-    s2 = pop.sigma2
 
     def post(batches):
         for pdf in batches:
-            out = {"grp": [], "n": [], "term": [], "mean": [], "sd": []}
-            for g, n, xtx, xty in zip(pdf["grp"], pdf["n"], pdf["xtx"], pdf["xty"]):
-                a = np.asarray(xtx, dtype=float).reshape(p, p)
-                v = np.linalg.inv(a / s2 + t_inv)
-                m = v @ (np.asarray(xty, dtype=float) / s2 + prior)
-                for j in range(p):
-                    out["grp"].append(int(g))
-                    out["n"].append(int(n))
-                    out["term"].append(j)
-                    out["mean"].append(float(m[j]))
-                    out["sd"].append(float(np.sqrt(max(v[j, j], 0.0))))
-            yield pd.DataFrame(out)
+            if pdf.empty:
+                continue
+            m, v = pop.posterior(*_stacked(pdf, p))
+            yield pd.DataFrame({
+                "grp": np.repeat(pdf["grp"].to_numpy(), p), "n": np.repeat(pdf["n"].to_numpy(), p),
+                "term": np.tile(np.arange(p, dtype=np.int32), len(pdf)), "mean": m.ravel(),
+                "sd": np.sqrt(np.einsum("gii->gi", v).clip(0)).ravel(),
+            })
 
     return groups.mapInPandas(post, POSTERIOR_SCHEMA)

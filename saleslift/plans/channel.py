@@ -311,30 +311,44 @@ def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
 
     Sales respond to spend with diminishing returns: the response model is
     least squares of sales on log(1 + budget) per channel, fitted on all
-    complete rows.  Keeping each market's total budget fixed, the allocation
-    that maximises expected sales equalises marginal returns b_c / (1 + x_c)
-    over the channels that get spend (water-filling); channels with a
-    non-positive effect get none.  One row per (market, channel) with the
-    current and optimal budget and the market's expected sales under both.
+    complete rows.  A market keeps its total budget, and each channel stays
+    between the smallest and the largest budget that the market has spent on
+    it in a week, since the data say nothing beyond.  Expected sales are
+    highest where the marginal returns b_c / (1 + x_c) of all channels off
+    their limits are equal; channels with a non-positive effect get what the
+    others can't take.  One row per (market, channel) with the current, the
+    optimal, the lowest and the highest budget, and the market's expected
+    sales under both splits.
     """
     rows = complete_budgets(spark, root)
     fit = _log_response(rows)
     b = {n: float(v) for n, v in zip(CHANNELS, fit.slopes)}
+    spent = {n: F.greatest(F.col(c), F.lit(0.0)) for n, c in CHANNELS.items()}
     markets = rows.groupBy("market_id").agg(
-        *[F.avg(F.greatest(F.col(c), F.lit(0.0))).alias(n) for n, c in CHANNELS.items()]
+        *[F.avg(x).alias(n) for n, x in spent.items()], *[F.min(x).alias(f"min_{n}") for n, x in spent.items()],
+        *[F.max(x).alias(f"max_{n}") for n, x in spent.items()],
     )
     total = sum((F.col(n) for n in CHANNELS), F.lit(0.0))
-    order = sorted((n for n in CHANNELS if b[n] > 0), key=lambda n: -b[n])
-    # Water-filling: with the k best channels active, lambda = sum(b) / (B + k) and
-    # x_c = b_c / lambda - 1.  The active set is the largest k whose weakest
-    # channel still gets a non-negative share; sets are tried smallest first
-    # so that a larger feasible set overrides a smaller one.
-    optimal = {n: F.lit(0.0) for n in CHANNELS}
-    for k in range(1, len(order) + 1):
-        lam = F.lit(sum(b[n] for n in order[:k])) / (total + F.lit(float(k)))
-        feasible = F.lit(b[order[k - 1]]) / lam - 1 >= 0
-        alloc = {n: (F.lit(b[n]) / lam - 1 if n in order[:k] else F.lit(0.0)) for n in CHANNELS}
-        optimal = {n: F.when(feasible, alloc[n]).otherwise(optimal[n]) for n in CHANNELS}
+    # A tiny effect ranks the channels that shouldn't get more behind all others.
+    largest = max(map(abs, b.values())) or 1.0
+    effect = {n: max(b[n], 1e-9 * largest) for n in CHANNELS}
+
+    def spend_at(log_return: F.Column) -> dict[str, F.Column]:
+        """Budgets at one marginal return, each within its limits."""
+        wanted = {n: F.lit(effect[n]) * F.exp(-log_return) - 1 for n in CHANNELS}
+        return {n: F.least(F.greatest(x, F.col(f"min_{n}")), F.col(f"max_{n}")) for n, x in wanted.items()}
+
+    def halve(ends: F.Column, _: F.Column) -> F.Column:
+        middle = (ends["low"] + ends["high"]) / 2
+        above = sum(spend_at(middle).values(), F.lit(0.0)) > total
+        return F.struct(F.when(above, middle).otherwise(ends["low"]).alias("low"),
+                        F.when(above, ends["high"]).otherwise(middle).alias("high"))
+
+    # Spend falls as the marginal return rises: halve its range until the total fits.
+    lowest = F.log(F.lit(min(effect.values()) / 2)) - F.log1p(F.greatest(*[F.col(f"max_{n}") for n in CHANNELS]))
+    ends = F.struct(lowest.alias("low"), F.lit(math.log(2 * max(effect.values()))).alias("high"))
+    markets = markets.withColumn("_return", F.aggregate(F.sequence(F.lit(1), F.lit(80)), ends, halve)["high"])
+    optimal = spend_at(F.col("_return"))
     response = {n: F.lit(b[n]) for n in CHANNELS}
 
     def expected(spend: dict) -> F.Column:
@@ -347,13 +361,14 @@ def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
     plan = markets.select(
         "market_id",
         *[F.col(n).alias(f"cur_{n}") for n in CHANNELS],
-        *[optimal[n].alias(f"opt_{n}") for n in CHANNELS],
+        *[optimal[n].alias(f"opt_{n}") for n in CHANNELS], *[f"{end}_{n}" for end in ("min", "max") for n in CHANNELS],
         expected(current).alias("expected_sales_current"),
         expected(optimal).alias("expected_sales_optimal"),
     )
     per_channel = F.inline(F.array(*[
         F.struct(F.lit(n).alias("channel"), F.col(f"cur_{n}").alias("current_budget"),
-                 F.col(f"opt_{n}").alias("optimal_budget"), F.lit(b[n]).alias("log_response"))
+                 F.col(f"opt_{n}").alias("optimal_budget"), F.col(f"min_{n}").alias("lowest_budget"),
+                 F.col(f"max_{n}").alias("highest_budget"), F.lit(b[n]).alias("log_response"))
         for n in CHANNELS
     ]))
     return plan.select("market_id", per_channel, "expected_sales_current", "expected_sales_optimal")

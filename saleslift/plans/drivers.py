@@ -262,13 +262,14 @@ def hierarchical_store_bayes(spark: SparkSession, root: str) -> DataFrame:
     One row per (store, parameter): the store's posterior mean and sd, and
     the population mean and sd of that parameter.  Store size is constant
     within a store, so it has no store-level slope: its effect is carried by
-    the store intercepts, and ``beta[9]`` is left out.
+    the store intercepts, and ``beta[9]`` is left out.  So is the slope of a
+    feature that never varies on the training rows.
     """
     from saleslift.operators.hierarchical import estimate_population, group_cross_products, group_posteriors
 
     model = DriverModel(spark, root)
     z = model.standardized().where(F.col("split") == "train")
-    kept = [i for i, c in enumerate(FEATURES) if c != "store_size"]
+    kept = [i for i, c in enumerate(FEATURES) if c != "store_size" and model.stats.scaler.sd[i] > 0]
     feats = [f"z_{FEATURES[i]}" for i in kept]
     groups = group_cross_products(z, "store_id", feats, f"z_{TARGET}").checkpoint(eager=True)
     pop = estimate_population(groups, len(feats) + 1)

@@ -55,6 +55,19 @@ def current_sales(spark: SparkSession, root: str) -> DataFrame:
     return current_sales_from(read_table(spark, root, "weekly_dept_sales"))
 
 
+def series_sales(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current sales with each series in one task, so that a window over it needs no shuffle of its own.
+
+    ``columns`` are kept besides the key and the sales.  The source file can
+    only decide between versions that are equal in load time and sales, so it
+    is read and moved only where another column is wanted.
+    """
+    order = sales_version_order() if columns else sales_version_order()[:3]
+    used = [*SALES_KEY, "weekly_sales", "loaded_at", *(["is_holiday", "source_file"] if columns else [])]
+    raw = read_table(spark, root, "weekly_dept_sales").where("dept IS NOT NULL AND week_date IS NOT NULL")
+    return latest_version(raw.select(*used).repartition(*SERIES), SALES_KEY, order, [*columns, "weekly_sales"])
+
+
 def distinct_features(spark: SparkSession, root: str) -> DataFrame:
     """Distinct covariate rows: one per (store_id, week_date), since rows equal on that key are copies."""
     return clean.distinct_rows(read_table(spark, root, "store_week_features"))
@@ -66,7 +79,7 @@ def stores(spark: SparkSession, root: str) -> DataFrame:
 
 def joined_sales(spark: SparkSession, root: str) -> DataFrame:
     """Current sales with their store's covariates (three-key inner join) and attributes."""
-    sales = current_sales(spark, root).select("store_id", "dept", "week_date", "is_holiday", "weekly_sales")
+    sales = series_sales(spark, root, "is_holiday")
     feats = distinct_features(spark, root).select("store_id", "week_date", "is_holiday", *COVARIATES)
     dims = stores(spark, root).select("store_id", "store_type", "store_size")
     return sales.join(feats, ["store_id", "week_date", "is_holiday"], "inner").join(dims, "store_id", "inner")
@@ -119,7 +132,7 @@ FROM ranked WHERE rn = 1
 def weekly_sales_lag(spark: SparkSession, root: str) -> DataFrame:
     """Previous row's sales within each store-department series."""
     w = series_window(SERIES, "week_date")
-    return current_sales(spark, root).select(
+    return series_sales(spark, root).select(
         *SALES_KEY, "weekly_sales", lag_value("weekly_sales", w).alias("weekly_sales_lag_1")
     )
 
@@ -133,7 +146,7 @@ FROM cur a LEFT JOIN cur b ON a.store_id = b.store_id AND a.dept = b.dept AND b.
 def weekly_sales_lag_prev_week(spark: SparkSession, root: str) -> DataFrame:
     """Sales of the same store-department exactly one week earlier; NULL across a gap."""
     w = series_window(SERIES, "week_date")
-    return current_sales(spark, root).select(
+    return series_sales(spark, root).select(
         *SALES_KEY, "weekly_sales", previous_period_value("weekly_sales", "week_date", w, 7).alias("prev_week_sales")
     )
 
@@ -149,7 +162,7 @@ FROM ranked WHERE rn = 1
 def weekly_sales_rolling_4(spark: SparkSession, root: str) -> DataFrame:
     """Mean of the current and up to three previous rows' sales."""
     w = series_window(SERIES, "week_date")
-    return current_sales(spark, root).select(
+    return series_sales(spark, root).select(
         *SALES_KEY, "weekly_sales", rolling_mean("weekly_sales", w, 4, True).alias("rolling_4")
     )
 
@@ -165,7 +178,7 @@ FROM ranked WHERE rn = 1
 def weekly_sales_rolling_4_prior(spark: SparkSession, root: str) -> DataFrame:
     """Mean of up to four previous rows' sales, excluding the current week."""
     w = series_window(SERIES, "week_date")
-    return current_sales(spark, root).select(
+    return series_sales(spark, root).select(
         *SALES_KEY, "weekly_sales", rolling_mean("weekly_sales", w, 4, False).alias("rolling_4_prior")
     )
 

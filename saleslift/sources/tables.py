@@ -9,6 +9,11 @@ the declared schema is only the upper bound of what a plan reads.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,12 +85,55 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str = "table
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def _footer(uri: str, names: Sequence[str]) -> list[str | None]:
+    """The stored type of each column of one Parquet file; None for a missing column."""
+    system, path = pa.fs.FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        found = {f.name.lower(): f.type for f in pq.read_schema(file)}
+    # The unit and zone of a timestamp are up to its writer.
+    kind = lambda t: None if t is None else "timestamp" if pa.types.is_timestamp(t) else str(t)
+    return [kind(found.get(name.lower())) for name in names]
+
+
+def check_table(spark: SparkSession, path: str, declared: T.StructType, name: str) -> None:
+    """Raise :class:`SchemaMismatch` where any file of a table differs from the declared schema.
+
+    Spark takes the schema of a folder from one of its files.  The footers of
+    the others are read on the executors and compared with that one.  Where
+    only Spark's own readers can open the files, a type that differs is still
+    found, but a column that only some files lack is not.
+    """
+    table = spark.read.parquet(path)
+    check_schema(table.schema, declared, name)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return
+    names = declared.names
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uris = batch.column("file").to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array(uris), pa.array([_footer(u, names) for u in uris], pa.list_(pa.string()))], names=["file", "types"])
+
+    if files[0].split(":")[0] not in ("file", "hdfs", "s3", "gs"):
+        check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, declared, name)
+        return
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 256))
+    kinds = listed.mapInArrow(footers, "file string, types array<string>").groupBy("types").agg(F.min("file").alias("file")).collect()
+    for i, column in enumerate(names):
+        without = [k["file"] for k in kinds if k["types"][i] is None]
+        if without:
+            raise SchemaMismatch(f"{name}: {column} is missing in {without[0]}")
+        if len({k["types"][i] for k in kinds}) > 1:
+            raise SchemaMismatch(f"{name}: {column} has several types: " + ", ".join(f"{k['types'][i]} in {k['file']}" for k in kinds))
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
-    """Read a domain table with its declared schema, checking the file first."""
+    """Read a domain table with its declared schema, checking its files first."""
     declared = SCHEMAS[name]
     path = table_path(root, name)
     if validate:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        check_table(spark, path, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 

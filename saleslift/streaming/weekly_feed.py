@@ -3,7 +3,7 @@
 ``weekly_dept_sales`` lands as Parquet files; the stream reads them with the
 declared schema.  Each micro-batch
 
-* appends rows with a NULL dept or week to a quarantine log, and
+* writes rows with a NULL dept or week to a quarantine folder of its own, and
 * reduces its good rows to the latest version per (store_id, dept, week_date)
   and appends those versions to a change log.
 
@@ -30,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saleslift.operators.curate import latest_snapshot, write_next
 from saleslift.operators.panel import latest_version, sales_version_order
 from saleslift.session import output_dir
-from saleslift.sources.tables import SCHEMAS, table_path
+from saleslift.sources.tables import SCHEMAS, check_table, table_path
 
 KEY = ("store_id", "dept", "week_date")
 PAYLOAD = ("is_holiday", "weekly_sales", "loaded_at", "source_file")
@@ -55,7 +56,8 @@ def read_feed(spark: SparkSession, root: str, files_per_batch: int | None = None
     """The sales feed under ``root`` as a stream with the declared schema.
 
     The feed is ``weekly_dept_sales.parquet`` under ``root``: either a folder
-    that landing files are added to, or a single file.
+    that landing files are added to, or a single file.  A landed file without
+    one of the columns, or with another type, fails the read.
     """
     reader = spark.readStream.schema(SCHEMAS["weekly_dept_sales"])
     if files_per_batch:
@@ -65,6 +67,8 @@ def read_feed(spark: SparkSession, root: str, files_per_batch: int | None = None
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        if fs.listStatus(p):
+            check_table(spark, path, SCHEMAS["weekly_dept_sales"], "weekly_dept_sales")
         return reader.parquet(path)
     return reader.option("pathGlobFilter", "weekly_dept_sales.parquet").parquet(root)
 
@@ -101,7 +105,9 @@ def _apply_batch(paths: FeedPaths, with_totals: bool):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bad = batch.where(F.col("dept").isNull() | F.col("week_date").isNull())
-        bad.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(paths.quarantine)
+        # A replayed batch finds its rows there already.
+        if latest_snapshot(spark, f"{paths.quarantine}/batch={batch_id}") is None:
+            write_next(spark, f"{paths.quarantine}/batch={batch_id}", bad)
         good = batch.where(F.col("dept").isNotNull() & F.col("week_date").isNotNull())
         # Partitioned by week, so a batch's totals read only the weeks it touched.
         (_reduce(good).withColumn("batch", F.lit(batch_id)).write.mode("append")

@@ -203,6 +203,22 @@ def test_hierarchical_groups_shrink_toward_the_population(spark):
     assert post[(0, 0)]["n"] == 2000
 
 
+def test_population_of_small_groups(spark):
+    """Made-up groups of two rows each, with three coefficients: no group can be fitted alone."""
+    from saleslift.operators.hierarchical import estimate_population, group_cross_products
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for g in range(3000):
+        a, b, c = rng.normal([1.0, 2.0, -1.0], [0.5, 0.3, 0.2])
+        for x, w in rng.normal(0, 1, (2, 2)):
+            rows.append((g, float(x), float(w), float(a + b * x + c * w + rng.normal(0, 0.2))))
+    groups = group_cross_products(spark.createDataFrame(rows, "g long, x double, w double, y double"), "g", ["x", "w"], "y")
+    pop = estimate_population(groups.checkpoint(), 3)
+    assert pop.groups == 3000 and pop.mu == pytest.approx([1.0, 2.0, -1.0], abs=0.05)
+    assert np.sqrt(np.diag(pop.cov)) == pytest.approx([0.5, 0.3, 0.2], abs=0.08)
+
+
 @pytest.mark.parametrize("merge_tasks", [2, 64])
 def test_wide_moments_match_numpy_through_both_merge_paths(spark, monkeypatch, merge_tasks):
     from saleslift.operators import moments

@@ -32,7 +32,9 @@ def test_budget_reallocation_beats_every_grid_split(spark, small):
         cur = grp.set_index("channel").current_budget
         opt = grp.set_index("channel").optimal_budget
         total = cur.sum()
-        assert opt.sum() == pytest.approx(total, rel=1e-9) and (opt >= -1e-9).all()
+        low, high = grp.set_index("channel").lowest_budget, grp.set_index("channel").highest_budget
+        assert opt.sum() == pytest.approx(total, rel=1e-9) and ((low <= opt) & (opt <= high)).all()
+        tried = 0
 
         def value(x):
             return sum(coef[c] * math.log1p(x[c]) for c in coef.index)
@@ -41,7 +43,10 @@ def test_budget_reallocation_beats_every_grid_split(spark, small):
         for a in np.linspace(0, 1, 41):
             for b in np.linspace(0, 1 - a, 41):
                 x = {"tv": a * total, "radio": b * total, "newspaper": (1 - a - b) * total}
-                assert value(x) <= best + 1e-9
+                if all(low[c] <= x[c] <= high[c] for c in x):
+                    tried += 1
+                    assert value(x) <= best + 1e-9
+        assert tried > 20
         assert grp.expected_sales_optimal.iloc[0] >= grp.expected_sales_current.iloc[0] - 1e-9
 
 

@@ -21,11 +21,19 @@ def root(data_dir):
 
 def test_window_features_share_one_exchange(spark, root):
     plan = _plan(weekly.feature_rows(spark, root))
-    window_exchanges = re.findall(r"Exchange hashpartitioning\(store_id#\d+L?, dept#\d+, \d+\)", plan)
-    assert len(window_exchanges) == 1
+    # None where the joins are broadcast and keep the series together.
+    for_windows = re.findall(r"Exchange hashpartitioning\(store_id#\d+L?, dept#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
+    assert len(for_windows) <= 1
     assert plan.count("Window [") == 1
 
 
+@pytest.mark.parametrize("job", [weekly.weekly_sales_lag, weekly.weekly_sales_rolling_4_prior])
+def test_one_shuffle_of_the_feed_serves_versions_and_windows(spark, root, job):
+    plan = _plan(job(spark, root))
+    assert plan.count("Exchange ") == 1 and plan.count("Window [") == 1
+    assert "source_file" not in plan
+
+
 def test_feed_reduction_aggregates_before_the_shuffle(spark, root):
     plan = _plan(weekly.current_sales(spark, root))
     assert "partial_max" in plan

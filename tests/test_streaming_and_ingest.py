@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from saleslift.plans import ingest, weekly
 from saleslift.sources.tables import SchemaMismatch, read_table
-from saleslift.streaming.weekly_feed import current_rows, run_upsert, running_totals, store_week_totals_from
+from saleslift.streaming.weekly_feed import FeedPaths, _apply_batch, current_rows, run_upsert, running_totals, store_week_totals_from
 from tests.compare import assert_same, duckdb_frame
 
 
@@ -43,6 +44,47 @@ def test_stream_upsert_survives_restart_and_batching(spark, data_dir, tmp_path):
     assert_same(running_totals(spark, paths), _to_frame(store_week_totals_from(current_rows(spark, paths))))
 
 
+def test_replayed_batch_leaves_the_quarantine_as_it_is(spark, data_dir, tmp_path):
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "weekly_dept_sales")
+    bad = raw.where("dept IS NULL OR week_date IS NULL").count()
+    paths = FeedPaths.under(str(tmp_path))
+    for _ in range(2):
+        _apply_batch(paths, with_totals=False)(raw, 0)
+        assert spark.read.parquet(paths.quarantine).count() == bad > 0
+
+
+@pytest.mark.parametrize("change", ["missing", "mistyped"])
+def test_one_bad_file_of_a_folder_fails_the_read(spark, data_dir, tmp_path, change):
+    """Made-up folders of the plans table in which the last file lacks a column or stores it as text."""
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "promo_plans.parquet"))
+    folder = tmp_path / "promo_plans.parquet"
+    folder.mkdir()
+    for i in range(3):
+        pq.write_table(table, str(folder / f"part-{i}.parquet"))
+    assert read_table(spark, str(tmp_path), "promo_plans").count() == 3 * table.num_rows
+    at = table.column_names.index("promotion")
+    other = table.drop(["promotion"]) if change == "missing" else table.set_column(at, "promotion", table["promotion"].cast("string"))
+    pq.write_table(other, str(folder / "part-9.parquet"))
+    with pytest.raises(SchemaMismatch, match="promotion"):
+        read_table(spark, str(tmp_path), "promo_plans")
+
+
+def test_unreadable_newer_covariates_remove_the_older_row(spark, data_dir, tmp_path):
+    """A made-up correction of one store-week whose fuel index doesn't read."""
+    table = pq.read_table(os.path.join(data_dir, "sf0.001", "store_week_features.parquet"))
+    path = str(tmp_path / "store_week_features.parquet")
+    pq.write_table(table, path)
+    before = ingest.ingest_store_features(spark, str(tmp_path))
+    row = before.first()
+    newer = table.slice(0, 1).to_pylist()[0] | {
+        "store_id": row.store_id, "week_date": row.week_date, "cpi": "unknown", "loaded_at": max(table["loaded_at"].to_pylist())}
+    n = before.count()
+    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist([newer], table.schema)]), path)
+    after = ingest.ingest_store_features(spark, str(tmp_path))
+    assert after.count() == n - 1
+    assert after.where((after.store_id == row.store_id) & (after.week_date == row.week_date)).count() == 0
+
+
 def _to_frame(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
