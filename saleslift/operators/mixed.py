@@ -144,13 +144,14 @@ class _Profile:
         return -math.inf if self.objective(self.s.at_zero) <= self.objective(self.sums(t)) else t
 
 
-def has_maximum(s: GroupSummary) -> bool:
+def has_maximum(s: GroupSummary, reml: bool = False) -> bool:
     """Whether the likelihood has one finite maximum.
 
     It has none where a feature is constant or follows from the others, where
     every group has a single row (the two variances can't be told apart), and
     where slopes and group intercepts fit the rows perfectly (it grows without
-    limit as sigma2 falls to 0).
+    limit as sigma2 falls to 0).  The restricted likelihood has none either
+    where the coefficients use up all that differences between groups tell.
     """
     total = s.within + s.between
     p = len(total) - 1
@@ -161,7 +162,10 @@ def has_maximum(s: GroupSummary) -> bool:
     inside = s.within[1:, 1:] / np.outer(scale, scale)
     if p > 1 and np.linalg.matrix_rank(total[1:p, 1:p] / np.outer(scale[:-1], scale[:-1]), tol=1e-10) < p - 1:
         return False
-    free = s.n - s.groups - (np.linalg.matrix_rank(inside[:-1, :-1], tol=1e-10) if p > 1 else 0)
+    slopes = int(np.linalg.matrix_rank(inside[:-1, :-1], tol=1e-10)) if p > 1 else 0
+    if reml and s.groups + slopes <= p:
+        return False
+    free = s.n - s.groups - slopes
     along = inside[:-1, -1]
     left = inside[-1, -1] - along @ np.linalg.pinv(inside[:-1, :-1], rcond=1e-10, hermitian=True) @ along
     return bool(free > 0 and left > PERFECT)
@@ -304,7 +308,7 @@ def fit_from_summary(summary: GroupSummary, features: Sequence[str], method: str
     if method not in ("ml", "reml"):
         raise ValueError("method is 'ml' or 'reml'")
     p = len(features) + 1
-    if not has_maximum(summary):
+    if not has_maximum(summary, method == "reml"):
         nothing = np.full(p, math.nan)
         return MixedFit(method, tuple(features), summary, math.nan, math.nan, nothing, np.full((p, p), math.nan), math.nan, False)
     prof = _Profile(summary, method == "reml")

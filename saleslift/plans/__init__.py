@@ -72,6 +72,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "bayes_posterior_draws": drivers.bayes_posterior_draws,
         "weekly_sales_forecast": drivers.weekly_sales_forecast,
         "weekly_forecast_accuracy": drivers.weekly_forecast_accuracy,
+        "year_ahead_sales_forecast": drivers.year_ahead_sales_forecast,
+        "driver_group_value": drivers.driver_group_value,
+        "markdown_sales_effect": drivers.markdown_sales_effect,
         "sales_driver_report": drivers.sales_driver_report,
         "hierarchical_store_bayes": drivers.hierarchical_store_bayes,
         "store_profile": store.store_profile,
@@ -90,6 +93,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "mixed_random_effects": store.mixed_random_effects,
         "store_ranking": store.store_ranking,
         "regional_marketing_effects": store.regional_marketing_effects,
+        "sales_variance_sources": store.sales_variance_sources,
         "pooled_vs_mixed_aic": store.pooled_vs_mixed_aic,
         "scenario_sales_scoring": store.scenario_sales_scoring,
         "store_effects_report": store.store_effects_report,

@@ -13,20 +13,26 @@ least-squares and Bayesian fits each cost a single pass over the data.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, and_
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslift.functions.columns import strip_space
+from saleslift.functions.columns import is_present, strip_space
 from saleslift.functions.values import small_frame
-from saleslift.operators import clean
+from saleslift.operators import clean, split
+from saleslift.operators.absorbed import absorbed_least_squares
 from saleslift.operators.bayes import BayesPosterior, GaussianData, fit_bayes, posterior_draws
 from saleslift.operators.features import ScalerStats
 from saleslift.operators.moments import Moments, moments_by
 from saleslift.operators.ols import ols_from_moments
 from saleslift.plans import weekly
+from saleslift.plans.ingest import latest_features, typed_features
 from saleslift.session import run_dir, shared_dir
 from saleslift.sources.tables import read_table
 
@@ -44,7 +50,11 @@ CHAINS, DRAWS = 4, 1000
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Complete modelling rows with a time split, covariates as numbers (NA as 0)."""
-    rows = weekly.split_rows(spark, root, include_current=False)
+    return with_numbers(weekly.split_rows(spark, root, include_current=False))
+
+
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Covariates of the weekly modelling table as numbers; NA and other text that doesn't read count as 0."""
     rows = clean.text_to_number_or_zero(rows, weekly.TEXT_COVARIATES)
     return rows.withColumn("store_size", F.col("store_size").cast("double"))
 
@@ -54,6 +64,7 @@ class TrainingStats:
     train_rows: int
     test_rows: int
     moments: Moments  # over training rows, of FEATURES then TARGET
+    test_moments: Moments | None  # the same over test rows, if there are any
     scaler: ScalerStats
 
     def z_moments(self) -> Moments:
@@ -64,10 +75,10 @@ class TrainingStats:
         names = tuple(f"z_{c}" for c in self.moments.names)
         return Moments(names, self.moments.n, np.zeros(len(names)), cov)
 
-    def gaussian_data(self) -> GaussianData:
-        z = self.z_moments()
+    def gaussian_data(self, features: Sequence[str] = FEATURES) -> GaussianData:
+        z = self.z_moments().select([f"z_{c}" for c in (*features, TARGET)])
         n = z.n
-        p = len(FEATURES) + 1
+        p = len(features) + 1
         xtx = np.zeros((p, p))
         xtx[0, 0] = n
         xtx[1:, 1:] = n * z.cov[:-1, :-1]
@@ -75,10 +86,18 @@ class TrainingStats:
         xty[1:] = n * z.cov[:-1, -1]
         return GaussianData(n, xtx, xty, float(n * z.cov[-1, -1]))
 
+    def raw_equation(self, posterior: BayesPosterior, features: Sequence[str] = FEATURES) -> tuple[float, dict[str, float]]:
+        """Intercept and slopes, in units of the raw columns, at the posterior means."""
+        b, _ = posterior.coefficient_moments()
+        mean, sd = (dict(zip(self.scaler.columns, v)) for v in (self.scaler.mean, self.scaler.sd))
+        slopes = {c: float(sd[TARGET] * b_c / sd[c]) if sd[c] > 0 else 0.0 for c, b_c in zip(features, b[1:])}
+        return float(mean[TARGET] + sd[TARGET] * b[0] - sum(slopes[c] * mean[c] for c in features)), slopes
+
 
-def _stats_from(m: Moments, test_rows: int) -> TrainingStats:
+def _stats_from(m: Moments, test: Moments | None) -> TrainingStats:
     sd = tuple(float(np.sqrt(max(v, 0.0))) for v in np.diag(m.cov))
-    return TrainingStats(m.n, int(test_rows), m, ScalerStats(m.names, tuple(map(float, m.mean)), sd))
+    scaler = ScalerStats(m.names, tuple(map(float, m.mean)), sd)
+    return TrainingStats(m.n, test.n if test else 0, m, test, scaler)
 
 
 class DriverModel:
@@ -104,7 +123,7 @@ class DriverModel:
             sides = moments_by(self.rows, [*FEATURES, TARGET], "split")
             if "train" not in sides:
                 raise ValueError("no training rows")
-            self._stats = _stats_from(sides["train"], sides["test"].n if "test" in sides else 0)
+            self._stats = _stats_from(sides["train"], sides.get("test"))
         return self._stats
 
     @property
@@ -230,6 +249,113 @@ def weekly_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return forecast_errors(DriverModel(spark, root).forecast(), read_table(spark, root, "store_master"))
 
 
+#: Drivers that belong together, by the name of their group.
+DRIVER_GROUPS = {
+    "temperature": ("temperature",),
+    "fuel_price": ("fuel_price",),
+    "markdowns": ("markdown1", "markdown2", "markdown3", "markdown4", "markdown5"),
+    "economy": ("cpi", "unemployment"),
+    "store": ("store_size",),
+    "history": ("weekly_sales_lag_1", "rolling_4"),
+}
+
+
+def equation_rmse(m: Moments | None, intercept: float, slopes: dict[str, float]) -> float | None:
+    """Root mean squared error of a linear prediction of sales over the rows that ``m`` describes."""
+    if m is None or not m.n:
+        return None
+    part = m.select([*slopes, TARGET])
+    w = np.array([*(-b for b in slopes.values()), 1.0])
+    return math.sqrt(float((w @ part.mean - intercept) ** 2 + max(0.0, w @ part.cov @ w)))
+
+
+def driver_group_value(spark: SparkSession, root: str) -> DataFrame:
+    """How much worse sales are predicted without each group of drivers, in training and in held-out weeks.
+
+    One pass over the rows gives the moments of both sides; all seven models
+    and their errors follow from them.
+    """
+    stats = DriverModel(spark, root).stats
+    rows = []
+    for left_out, group in {"none": (), **DRIVER_GROUPS}.items():
+        features = [c for c in FEATURES if c not in group]
+        posterior = fit_bayes(stats.gaussian_data(features), ("intercept", *features), PRIOR_SD, NOISE_SD)
+        equation = stats.raw_equation(posterior, features)
+        rows.append((left_out, equation_rmse(stats.moments, *equation), equation_rmse(stats.test_moments, *equation)))
+    return small_frame(spark, rows, "left_out string, train_rmse double, test_rmse double")
+
+
+def forecast_ahead(rows: DataFrame, known: Column, lag_slope: float, trend_slope: float) -> DataFrame:
+    """Predict every row of a series that has ``known`` from its past sales and the predictions before it.
+
+    ``known`` is the part of a prediction that doesn't depend on sales; NULL
+    marks a row that isn't to be predicted.  Past sales are those before the
+    split date.  A series is a few rows a year, so it is folded in order
+    inside one row, without a shuffle for each step.
+    """
+    coming = F.col("week_date") >= F.lit(weekly.SPLIT_DATE)
+    past = F.when(~coming & is_present(TARGET), F.struct("week_date", F.col(TARGET).alias("sales")))
+    ahead = F.when(coming & known.isNotNull(), F.struct("week_date", F.col(TARGET), known.alias("known")))
+    series = rows.groupBy(*weekly.SERIES).agg(
+        F.array_sort(F.collect_list(past)).alias("past"), F.array_sort(F.collect_list(ahead)).alias("ahead")
+    ).where("size(past) > 0 AND size(ahead) > 0")
+    last = F.slice(F.col("past.sales"), F.greatest(F.size("past") - 3, F.lit(1)), F.lit(4))
+
+    def predict(state: Column, row: Column) -> Column:
+        sales = state["last"]
+        mean = F.aggregate(sales, F.lit(0.0), lambda a, b: a + b) / F.size(sales)
+        predicted = F.array(row["known"] + lag_slope * F.element_at(sales, -1) + trend_slope * mean)
+        kept = F.when(F.size(sales) < 4, sales).otherwise(F.slice(sales, 2, 3))
+        return F.struct(F.concat(kept, predicted).alias("last"), F.concat(state["made"], predicted).alias("made"))
+
+    start = F.struct(last.alias("last"), F.array().cast("array<double>").alias("made"))
+    made = F.aggregate("ahead", start, predict, lambda state: state["made"])
+    steps = series.select(*weekly.SERIES, F.posexplode(F.arrays_zip("ahead", made.alias("made"))).alias("step", "row"))
+    return steps.select(
+        *weekly.SERIES, F.col("row.ahead.week_date"), (F.col("step") + 1).alias("step"), F.col(f"row.ahead.{TARGET}"),
+        F.col("row.made").alias("predicted_sales"))
+
+
+def year_ahead_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of every week from 2012 on as they could be predicted at the end of 2011.
+
+    The model is that of :func:`weekly_sales_forecast`, but last week's sales
+    and the trend come from earlier predictions once the known sales end.
+    Series without sales before 2012 are left out.
+    """
+    shared_dir(spark)
+    table = weekly.feature_rows(spark, root, include_current=False).checkpoint(eager=True)
+    complete = with_numbers(split.time_split(clean.drop_incomplete(table), "week_date", weekly.SPLIT_DATE))
+    model = DriverModel(spark, root, complete)
+    intercept, slopes = model.stats.raw_equation(model.posterior)
+    history = {c: slopes.pop(c) for c in DRIVER_GROUPS["history"]}
+    floats = [f.name for f in table.schema if f.dataType.typeName() == "double"]
+    given = [c for c in table.columns if c not in (TARGET, *history)]
+    filled = [~F.isnan(c) if c in floats else F.lit(True) for c in given]
+    rows = table.withColumn("complete", reduce(and_, [F.col(c).isNotNull() & f for c, f in zip(given, filled)]))
+    known = reduce(add, [F.lit(b) * F.col(c) for c, b in slopes.items()], F.lit(intercept))
+    return forecast_ahead(with_numbers(rows), F.when(F.col("complete"), known), *history.values())
+
+
+MARKDOWNS = DRIVER_GROUPS["markdowns"]
+
+
+def markdown_sales_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Extra department sales per unit of each markdown, season and store-department differences removed.
+
+    Every store-department and every week has an intercept of its own.
+    Standard errors allow for any dependence between the rows of a store.
+    """
+    sales = weekly.series_sales(spark, root, "is_holiday").where(is_present(TARGET))
+    covariates = typed_features(latest_features(spark, root)).where("reason IS NULL")
+    covariates = covariates.select("store_id", "week_date", "is_holiday", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in MARKDOWNS])
+    rows = sales.join(covariates, ["store_id", "week_date", "is_holiday"])
+    fit = absorbed_least_squares(rows, TARGET, MARKDOWNS, weekly.SERIES, "week_date", "store_id")
+    return small_frame(
+        spark, [(c, fit.n, b, se) for c, b, se in zip(MARKDOWNS, fit.slopes, fit.std_errors)],
+        "markdown string, n bigint, coefficient double, std_error double")
+
+
 def sales_driver_report(spark: SparkSession, root: str) -> DataFrame:
     """Build features, split by time, standardise, fit the Bayesian model and summarise each driver.
 

@@ -164,20 +164,32 @@ INGEST_STORE_FEATURES_SQL = (
 )
 
 
-def ingest_store_features(spark: SparkSession, root: str) -> DataFrame:
-    """One typed covariate row per (store_id, week_date), the latest load; NA text as NULL."""
+FEATURE_KEY = ("store_id", "week_date")
+
+
+def latest_features(spark: SparkSession, root: str) -> DataFrame:
+    """The latest load of each store's covariates of a week, as delivered."""
     raw = clean.distinct_rows(read_table(spark, root, "store_week_features"))
-    keys = ["store_id", "week_date"]
-    order = [("loaded_at", F.col("loaded_at")), *[(c, F.col(c)) for c in raw.columns if c not in (*keys, "loaded_at")]]
-    payload = [c for c in raw.columns if c not in keys]
-    latest = latest_version(raw, keys, order, payload)
+    order = [("loaded_at", F.col("loaded_at")), *[(c, F.col(c)) for c in raw.columns if c not in (*FEATURE_KEY, "loaded_at")]]
+    return latest_version(raw, FEATURE_KEY, order, [c for c in raw.columns if c not in FEATURE_KEY])
+
+
+def typed_features(latest: DataFrame) -> DataFrame:
+    """Covariates as numbers, NA as NULL; ``reason`` says which text doesn't read as a number."""
     parsed = {c: _covariate_number(c) for c in TEXT_COVARIATES}
     unreadable = [(bad, f"{c} is not a number") for c, (_, bad) in parsed.items()]
-    typed = latest.select(
-        "store_id", "week_date", "is_holiday", "temperature", "fuel_price",
+    return latest.select(
+        *FEATURE_KEY, "is_holiday", "temperature", "fuel_price",
         *[value.alias(c) for c, (value, _) in parsed.items()], "loaded_at",
         first_failure(unreadable).alias("reason"),
     )
+
+
+def ingest_store_features(spark: SparkSession, root: str) -> DataFrame:
+    """One typed covariate row per (store_id, week_date), the latest load; NA text as NULL."""
+    keys = list(FEATURE_KEY)
+    latest = latest_features(spark, root)
+    typed = typed_features(latest)
     out = output_dir(spark, "ingest_store_features", root)
     bad = latest.join(typed.where(F.col("reason").isNotNull()).select(*keys, "reason"), keys)
     merge_distinct(spark, f"{out}/quarantine", bad)

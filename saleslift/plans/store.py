@@ -24,6 +24,7 @@ from saleslift.operators import profile
 from saleslift.operators.features import formula_design as build_design
 from saleslift.operators.mixed import (
     STATS_SCHEMA,
+    GroupSummary,
     MixedFit,
     fit_from_summary,
     fit_mixed_parts,
@@ -314,6 +315,30 @@ def regional_marketing_effects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def variance_sources(summary: GroupSummary | None, method: str) -> list[tuple]:
+    """(method, source, variance, share, converged): marketing, store and other, from one fit."""
+    fit = fit_from_summary(summary, FEATURES, method) if summary else None
+    if fit is None or not fit.converged:
+        return [(method, source, None, None, False) for source in ("marketing", "store", "other")]
+    slopes = fit.beta[1:]
+    spread = (summary.within + summary.between)[1:-1, 1:-1] / summary.n
+    parts = {"marketing": float(slopes @ spread @ slopes), "store": fit.tau2, "other": fit.sigma2}
+    return [(method, source, v, v / sum(parts.values()), True) for source, v in parts.items()]
+
+
+def sales_variance_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the variation in store sales is marketing, how much is the store, and how much neither.
+
+    Both fits, by maximum and by restricted maximum likelihood, are reported;
+    ``converged`` is false where the rows can't determine one.
+    """
+    models = StoreModels(spark, root)
+    summary = None if models.groups.isEmpty() else models.summary
+    return small_frame(
+        spark, [row for method in ("ml", "reml") for row in variance_sources(summary, method)],
+        "method string, source string, variance double, share double, converged boolean")
+
+
 def _ranked(effects: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
 
