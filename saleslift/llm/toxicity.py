@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -121,20 +122,40 @@ def fit_risk(
     return w[:-1], float(w[-1])
 
 
-def telling_features(
-    toxic: tuple[np.ndarray, np.ndarray, int], every: tuple[np.ndarray, np.ndarray, int], n_features: int
-) -> np.ndarray:
-    """Features well over-represented in toxic texts: by a factor of ``RATIO`` and far beyond chance."""
-    here = np.bincount(toxic[1], minlength=n_features)
-    expected = (np.bincount(every[1], minlength=n_features) + 0.5) * (toxic[2] / every[2])
-    return (here >= max(SHARED, SHARE * toxic[2])) & (here >= RATIO * expected) & (here - expected >= 5 * np.sqrt(expected))
+def telling_features(sample: DataFrame, n_toxic: int, n_every: int) -> np.ndarray:
+    """Features well over-represented in the toxic texts of a sample: by a factor of ``RATIO`` and far beyond chance.
+
+    ``sample`` holds (toxic, text).  Spark counts in how many texts of either
+    kind each feature occurs; only those that tell reach the driver.
+    """
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy()
+            for rows, names in features(batch.column("text")):
+                order = np.lexsort((names, rows))
+                rows, names = rows[order], names[order]
+                new = np.ones(len(rows), bool)
+                new[1:] = (rows[1:] != rows[:-1]) | (names[1:] != names[:-1])
+                found, at = np.unique(names[new], return_inverse=True)
+                here = np.bincount(at, toxic[rows[new]], minlength=len(found)).astype(np.int64)
+                counts = np.bincount(at, minlength=len(found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(here), pa.array(counts - here)], names=["name", "here", "every"])
+
+    counted = sample.mapInArrow(seen, "name long, here long, every long").groupBy("name").agg(
+        F.sum("here").alias("here"), F.sum("every").alias("every"))
+    expected = (F.col("every") + 0.5) * (n_toxic / n_every)
+    telling = (F.col("here") >= max(SHARED, SHARE * n_toxic)) & (F.col("here") >= RATIO * expected)
+    telling &= F.col("here") - expected >= 5 * F.sqrt(expected)
+    return np.sort(counted.where(telling).select("name").toArrow()["name"].to_numpy().view(np.uint64))
 
 
 def train(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Model:
     """Fit on (doc_id, text) with the confirmed toxic rows of ``labels`` (doc_id, toxic).
 
-    Only the bounded samples' known features reach the driver.  Without a
-    toxic text to learn from, every text scores close to 0.
+    Only the telling features of the bounded samples reach the driver.
+    Without a toxic text to learn from, every text scores close to 0.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n_toxic, n_labelled = labels.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
@@ -143,23 +164,16 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Model:
     if not n_toxic or not n_docs:
         return nothing
     draw = uniform("doc_id", F.lit(seed))
-    confirmed = labels.where("toxic = 1").where(draw < TOXIC_TEXTS / n_toxic).select("doc_id")
-    sample = docs.where(draw < ALL_TEXTS / n_docs).select(F.lit(0).alias("toxic"), "text")
-    sample = saved(docs.join(confirmed, "doc_id", "left_semi").select(F.lit(1).alias("toxic"), "text").union(sample), "sample")
-
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, names in features(batch.column("text")):
-                order = np.lexsort((names, rows))
-                rows, names = rows[order], names[order]
-                new = np.ones(len(rows), bool)
-                new[1:] = (rows[1:] != rows[:-1]) | (names[1:] != names[:-1])
-                found, counts = np.unique(names[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["name", "n"])
-
-    common = sample.where("toxic = 1").mapInArrow(seen, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    names = common.where(F.col("n") >= SHARED).select("name").toPandas()["name"].to_numpy(np.int64).view(np.uint64)
-    model = Model(np.sort(names), np.zeros(len(names)), 0.0)
+    # About TOXIC_TEXTS ids; the limit, which a draw doesn't reach, bounds what is broadcast.
+    confirmed = labels.where("toxic = 1").where(draw < TOXIC_TEXTS / n_toxic).select("doc_id", F.lit(1).alias("toxic"))
+    drawn = docs.join(F.broadcast(confirmed.limit(2 * TOXIC_TEXTS)), "doc_id", "left")
+    kinds = F.array_compact(F.array("toxic", F.when(draw < ALL_TEXTS / n_docs, 0)))
+    sample = saved(drawn.where(F.size(kinds) > 0).select(F.explode(kinds).alias("toxic"), "text"), "sample")
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return nothing
+    names = telling_features(sample, sizes[1], sizes[0])
+    model = Model(names, np.zeros(len(names)), 0.0)
     bits = model.filter()
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,19 +191,8 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Model:
         lengths = np.asarray(lists.value_lengths())
         return np.repeat(np.arange(len(lengths)), lengths), np.asarray(lists.flatten()), len(lengths)
 
-    toxic, every = gathered(1), gathered(0)
-    if not toxic[2] or not every[2]:
-        return nothing
     prior = min(0.9, max(0.001, n_toxic / n_labelled))
-    telling = telling_features(toxic, every, len(names))
-    place = np.cumsum(telling) - 1
-
-    def reduced(sample: tuple[np.ndarray, np.ndarray, int]) -> tuple[np.ndarray, np.ndarray, int]:
-        kept = telling[sample[1]]
-        return sample[0][kept], place[sample[1][kept]], sample[2]
-
-    model = Model(model.names[telling], np.zeros(0), 0.0)
-    model.weights, model.bias = fit_risk(reduced(toxic), reduced(every), len(model.names), prior)
+    model.weights, model.bias = fit_risk(gathered(1), gathered(0), len(names), prior)
     return model
 
 
