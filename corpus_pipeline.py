@@ -15,26 +15,33 @@ from saleslift.llm import jaccard, jobs, mixing, pieces, repeats, toxicity
 from saleslift.llm.common import saved
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document whole in ``row``, so that its columns can't clash with others, and its id and text hash in ``key``."""
+    return docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't mark as toxic."""
+    """Documents that the toxicity classifier doesn't mark as toxic.
+
+    Null and empty texts stay.  Other columns may have any name.
+    """
     model = jobs.toxicity_model(spark, root, docs.select("doc_id", "text"))
-    scored = toxicity.score_texts(docs, model, out="toxicity score")
-    return scored.where(F.col("toxicity score") < 0.5).drop("toxicity score")
+    scored = toxicity.score_texts(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group with similar word shingles: that of the smallest id.
 
-    Of rows equal in id and text, one stays.
+    Of rows equal in id and text, one stays.  Documents without words are
+    like no other.
     """
-    name = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = jaccard.similar_documents(docs.select(name.alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    first = first.select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash"), "rows")
-    found = (F.xxhash64(docs["text"]) == first["kept_hash"]) & docs["doc_id"].eqNullSafe(first["kept_id"])
-    kept = docs.join(first, found)
-    repeated = kept.where("rows > 1").dropDuplicates(["kept_id", "kept_hash"])
-    return kept.where("rows = 1").union(repeated).select(*[docs[c] for c in docs.columns])
+    rows = keyed(docs)
+    groups = jaccard.similar_documents(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key")).agg(F.count(F.lit(1)).alias("copies"))
+    kept = rows.join(first, "key")
+    repeated = kept.where("copies > 1").dropDuplicates(["key"])
+    return kept.where("copies = 1").union(repeated).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,20 +64,19 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Rows equal in id and text are taken equally often.
     """
-    words = mixing.word_count(F.col("text"))
-    name = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(name.alias("key"), "source", words.alias("size"), "text").withColumn(
-        "quality", mixing.prose_weight(F.col("text"), F.col("size"))
-    )
-    taken = mixing.mix_sources(rows, (5, 2, 1)).where("copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
-    taken = taken.select(F.col("key.doc_id").alias("taken_id"), F.col("key.text_hash").alias("taken_hash"), "copies")
-    found = (F.xxhash64(docs["text"]) == taken["taken_hash"]) & docs["doc_id"].eqNullSafe(taken["taken_id"])
-    mixed = docs.join(taken, found).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return mixed.select(*[docs[c] for c in docs.columns])
+    rows = keyed(docs)
+    sized = rows.select("key", "row.source", mixing.word_count(F.col("row.text")).alias("size"), "row.text")
+    sized = sized.withColumn("quality", mixing.prose_weight(F.col("text"), F.col("size")))
+    taken = mixing.mix_sources(sized, (5, 2, 1)).where("copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
+    mixed = rows.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return mixed.select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with the piece ids of their whole text."""
+    """Documents with the piece ids of their whole text in ``piece_ids``, which replaces a column of that name.
+
+    A null or empty text has no ids.
+    """
     return pieces.encode_texts(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
 
 
