@@ -18,6 +18,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,10 +115,14 @@ def byte_letters() -> dict[int, str]:
 class WordEncoder(dict):
     """Token ids of whole texts by way of their words, each encoded once and remembered.
 
+    Ids are those that the library gives for the whole text, special tokens
+    that the text spells out included.
+
     The byte-level pattern of the tokenizer always breaks before a single
     space between two characters that aren't white space, so the pieces cut
     there can be encoded apart.  Any other white space stays inside a piece.
-    As a mapping, it gives the ids of a piece that follows a space.
+    As a mapping, it gives the ids of a piece that follows a space, or that
+    starts with the line end before it.
     """
 
     def __init__(self, path: str) -> None:
@@ -126,22 +131,28 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.letters = byte_letters()
+        self.space = self.letters[32]
         self.marks = {mark: self.plain(mark) for mark in ",."}
+        self.line = self.plain("\n")
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        end = self.marks.get(word[-1:], b"")
-        core = word[:-1] if end else word
+        line = word.find("\n", 1)
+        if 0 < line < len(word) - 1 and not word[line - 1].isspace() and not word[line + 1].isspace():
+            return self[word[:line]] + self[word[line:]]  # a lone line end is a unit of the pattern, too
+        space = "" if word[0] == "\n" else " "
+        end = self.marks.get(word[-1], b"")
+        core = word[not space : len(word) - bool(end)]
         if core.isalpha():  # one unit of the pattern, which the merges can take as it is
-            letters = (" " + core).encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes() + end
+            letters = core if core.isascii() else core.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(self.space + letters if space else letters)]).tobytes() + end
+            ids = ids if space else self.line + ids
         else:
-            ids = self.plain(" " + word)
+            ids = self.plain(space + word)
         self[word] = ids
         return ids
 

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ def texts():
     rng = random.Random(7)
     word = lambda: "".join(rng.choices("abcdeé", k=rng.randint(2, 6)))
     passage = " ".join(word() for _ in range(130))
-    out = [None, "", " ", "\n\t", "one", "One", "a b  c", "<|endoftext|> it's"]
+    out = [None, "", " ", "\n\t", "one", "One", "a b  c", "<|endoftext|> it's", "a <|endoftext|> b<|endoftext|>c", "  two spaces", "日本語 😀\u00a0 é ▁ x ", "a b\nc.\nD\n\nE \nf, g\n"]
     for i in range(30):
         own = [word() for _ in range(rng.choice([3, 40, 200]))]
         out.append(" ".join(own))
@@ -96,7 +97,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     start = 0
     found = {r.doc_id: r for r in token_codes.read_token_files(spark, token_codes.write_token_files(docs, path, 0)).collect()}
     for i, t in enumerate(texts):
@@ -119,7 +119,24 @@ def test_pieces_match_the_library_and_read_back(docs, texts):
     model = SentencePieceProcessor(model_file=path)
     rows = pieces.decode_ids(pieces.encode_texts(docs, path), path).collect()
     assert {r.doc_id: r.piece_ids for r in rows} == {i: model.encode(t or "") for i, t in enumerate(texts)}
-    assert all(r.decoded == (r.text or "") for r in rows)
+    assert all(r.decoded == (r.text or "").replace("▁", " ") for r in rows)
+
+
+def test_long_words_are_encoded_like_short_ones():
+    """Made-up words of up to 100,000 characters, after one space and after two."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, library = pieces.transducer(path), SentencePieceProcessor(model_file=path)
+    long = "".join(random.Random(2).choices("abcdeé", k=100_000))
+    texts = [f"a{space}{long[:n]}" for space in (" ", "  ") for n in (60, 70, 100_000)]
+    found = [ids for part in model.encode_column(pa.array(texts)) for ids in part.to_pylist()]
+    assert found == [library.encode(t) for t in texts]
+
+
+def test_ids_that_are_no_text():
+    model = pieces.transducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert model.decode_column(pa.array([[model.bytes[0xC3]], None, [], [model.bytes[65]]], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", "", "", "A"]
 
 
 def test_shards_are_even_gapless_and_repeatable(docs, texts):
