@@ -51,10 +51,10 @@ class StretchHash:
         return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def chunks(texts: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """A string column as (first row, bytes, bounds); row ``first + i`` is ``bytes[bounds[i]:bounds[i + 1]]``.
 
-    A null text has no bytes.
+    A chunk has up to ``size`` bytes, or one row.  A null text has no bytes.
     """
     if texts.null_count:
         texts = texts.fill_null("")
@@ -64,7 +64,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         yield first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
 
@@ -79,3 +79,9 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, ends = cuts[:-1], cuts[1:]
     real = inside[starts] if len(inside) else np.zeros(0, bool)
     return starts[real], ends[real]
+
+
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of stretches of the given sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
