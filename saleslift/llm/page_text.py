@@ -30,10 +30,16 @@ INLINE = frozenset(
 #: Elements that hold other things than the article.
 ASIDE = frozenset("nav footer aside button menu dialog".split())
 #: Words in a class, id or role that name other things than the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+ASIDE_WORDS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|nav\w*|menu|breadcrumbs?|side-?bar|footer|masthead|comments?|disqus|repl(?:y|ies)|share|social|related"
-    r"|recommend\w*|widget|pagination|pager|toolbar|login|search|complementary|contentinfo)(?:$|[^a-z])"
+    r"|recommend\w*|widget|pagination|pager|toolbar|login|search|complementary|contentinfo)"
+)
+ASIDE_NAMES = re.compile(rf"(?:^|[^a-z]){ASIDE_WORDS}(?:$|[^a-z])")
+#: Within an article such a word must be the whole name, or all but the kind of box: sites derive names from headings, too.
+ASIDE_INSIDE = re.compile(
+    rf"(?<!\S){ASIDE_WORDS}(?:[-_]+(?:area|articles?|bar|block|box|buttons?|container|form|items?|links?|list|posts?|section"
+    r"|signup|slot|stories|unit|widget|wrapper))?(?!\S)"
 )
 #: Names that tell what a page has or lacks elsewhere, as ``no-sidebar`` or ``comments-open``.
 LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)(?!\S))")
@@ -55,7 +61,7 @@ SCOPES = frozenset("article main section div td th table ul ol nav aside footer
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)",
     re.DOTALL,
 )
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -66,16 +72,19 @@ PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 class Element:
     """An open tag; ``aside`` holds for certain, ``named`` only where it doesn't enclose the article."""
 
-    __slots__ = ("name", "parent", "main", "aside", "named", "replies", "size")
+    __slots__ = ("name", "parent", "main", "aside", "named", "replies", "size", "path")
 
-    def __init__(self, name: str, parent: Element | None, names: str) -> None:
+    def __init__(self, name: str, parent: Element | None, names: str, path: int) -> None:
         self.name, self.parent = name, parent
         self.main = name in MAIN or (parent is not None and parent.main)
         self.aside = name in ASIDE or (name == "header" and not self.main)
         names = LAYOUT.sub(" ", names)
-        self.named = name not in ("html", "body") and (name == "form" or bool(ASIDE_NAMES.search(names)))
+        telling = ASIDE_INSIDE if parent is not None and parent.main else ASIDE_NAMES
+        text = name in ("html", "body") or (telling is ASIDE_INSIDE and name in PROSE)
+        self.named = not text and (name == "form" or bool(telling.search(names)))
         self.replies = self.named and bool(REPLIES.search(names))
         self.size = 0
+        self.path = path
 
     def chain(self) -> Iterator[Element]:
         """The element and all around it, from the inside out."""
@@ -90,7 +99,7 @@ class Block:
 
     __slots__ = ("path", "parts", "within", "linked")
 
-    def __init__(self, path: str, within: Element | None) -> None:
+    def __init__(self, path: int, within: Element | None) -> None:
         self.path, self.within = path, within
         self.parts: list[str] = []
         self.linked = 0
@@ -108,6 +117,10 @@ class Block:
             inner = inner and e.name in INLINE
         return None
 
+    def listed(self) -> bool:
+        """Whether the block is an item of a list."""
+        return next((e.name for e in self.around() if e.name not in INLINE), "") in ("li", "dd")
+
     def heading(self) -> str:
         """The name of the heading that the block is in, or nothing."""
         return next((e.name for e in self.around() if e.name in HEADINGS), "")
@@ -122,6 +135,7 @@ def blocks(html: str) -> list[Block]:
     stack: list[Element] = []
     out: list[Block] = []
     open_block: Block | None = None
+    paths: dict[tuple[int, str], int] = {}  # a number for each tag path, by that of its parent
     links = at = 0
 
     def add(raw: str) -> None:
@@ -131,7 +145,7 @@ def blocks(html: str) -> list[Block]:
         if open_block is None:
             if not raw.strip():
                 return
-            open_block = Block("/".join(t.name for t in stack if t.name not in INLINE), stack[-1] if stack else None)
+            open_block = Block(stack[-1].path if stack else 0, stack[-1] if stack else None)
             out.append(open_block)
         text = unescape(raw)
         open_block.parts.append(text)
@@ -183,7 +197,10 @@ def blocks(html: str) -> list[Block]:
                     if stack[i].name in SCOPES:
                         break
             names = " ".join("".join(n) for n in NAMES.findall(tag[3])).lower()
-            stack.append(Element(name, stack[-1] if stack else None, names))
+            path = stack[-1].path if stack else 0
+            if name not in INLINE:
+                path = paths.setdefault((path, name), len(paths) + 1)
+            stack.append(Element(name, stack[-1] if stack else None, names, path))
             links += name == "a"
     return out
 
@@ -214,9 +231,9 @@ def without_asides(found: list[tuple[Block, str]]) -> list[tuple[Block, str]]:
 
 def scores(found: list[tuple[Block, str]]) -> list[float]:
     """How full the text is on each block's path and around the block."""
-    lengths: dict[str, int] = {}
-    marks: dict[str, int] = {}
-    nodes: dict[str, int] = {}
+    lengths: dict[int, int] = {}
+    marks: dict[int, int] = {}
+    nodes: dict[int, int] = {}
     for b, t in found:
         lengths[b.path] = lengths.get(b.path, 0) + min(FULL[0], max(0, len(t) - b.linked))
         marks[b.path] = marks.get(b.path, 0) + min(FULL[1], len(PUNCTUATION.findall(t)))
@@ -248,6 +265,8 @@ def with_companions(found: list[tuple[Block, str]], chosen: list[bool]) -> list[
     full = {h for h, c in zip(homes, chosen) if c}
     # In an article, lists and paragraphs belong to the text wherever they are; main also holds other things.
     full |= {a for a, c in zip(articles, chosen) if c and a and a.name == "article"}
+    # Sources listed in an article are its text although they are links.
+    prose = [p or (a is not None and a in full and a.name == "article" and b.listed()) for p, a, (b, _) in zip(prose, articles, found)]
     told = [next((e for e in b.around() if e.name not in INLINE), None) is not h for (b, _), h in zip(found, homes)]
     out = [c or (p and (h in full or (t and a in full))) for c, p, h, t, a in zip(chosen, prose, homes, told, articles)]
     # The title may stand apart, but not in another article.

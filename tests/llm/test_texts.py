@@ -219,6 +219,24 @@ def test_ratios_choose_the_text_on_marked_pages_too():
     assert page_text.main_text(page) == " ".join(["A title", *STORY])
 
 
+@pytest.mark.parametrize(
+    "part,text",
+    [
+        ("<h2 id='related-work'>Related work</h2>", "Related work"),
+        ("<section id='social-impact'><p>It changed a lot, as many say. Others disagree.</p></section>", "It changed a lot, as many say. Others disagree."),
+        ("<p class='search'>We looked for it, and we found it.</p>", "We looked for it, and we found it."),
+        ("<ul><li><a href='/1'>The first source</a><li><a href='/2'>The second source</a></ul>", "The first source The second source"),
+        ("<p title=it's>It is here, and it stays.</p>", "It is here, and it stays."),
+        ("<div class='share-buttons'>Share this, now!</div>", ""),
+        ("<div id='comments'><p>Nice, really nice.</p></div>", ""),
+    ],
+)
+def test_parts_of_an_article(part, text):
+    """Made-up articles with a part in the middle whose markup could be mistaken, and with one that isn't text."""
+    page = f"<nav>Home</nav><article><p>{STORY[0]}</p><p>{STORY[1]}</p>{part}<p>{STORY[2]}</p></article><footer>Us</footer>"
+    assert page_text.main_text(page) == " ".join(t for t in (*STORY[:2], text, STORY[2]) if t)
+
+
 def test_toxicity_of_unseen_texts(spark):
     """Made-up words; every toxic text holds one of two marked words."""
     rng = random.Random(3)
