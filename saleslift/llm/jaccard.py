@@ -109,10 +109,11 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, text_hash, n, class, rare): set size, a hash of the set, and its rarest shingles.
+    """(doc_id, text_hash, n, class, rare, bits): set size, a hash of the set, its rarest shingles and its bitmap.
 
     Of two sets similar enough, the first ``n - ceil(percent * n / 100) + 1``
-    shingles of each, in any common order, have one in common.
+    shingles of each, in any common order, have one in common.  Of equal sets
+    that a task meets close together, only the first has ``rare`` and ``bits``.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, words))
     mask = np.uint64(COUNTERS - 1)
@@ -126,18 +127,25 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 name = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + n.astype(np.uint64))
                 order = np.lexsort((found, frequency.value[found & mask], row))
                 place = np.arange(len(found)) - bounds[row]
-                taken = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+                new = np.zeros(len(n), bool)
+                new[np.unique(name, return_index=True)[1]] = True
+                new &= n > 0
+                taken = np.where(new, n - -(-percent * n // 100) + 1, 0)
+                bits = [bitmap(found[a:b]).tobytes() if is_new else None for a, b, is_new in zip(bounds[:-1], bounds[1:], new)]
                 kept = found[order][place < taken[row]]
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(taken)]), pa.int32()), pa.array(kept.view(np.int64))
                 )
                 part = batch.slice(first, len(n))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_hash"), pa.array(n, pa.int64()), pa.array(name.view(np.int64)), lists],
-                    names=["doc_id", "text_hash", "n", "class", "rare"],
+                    [
+                        part.column("doc_id"), part.column("text_hash"), pa.array(n, pa.int64()), pa.array(name.view(np.int64)), lists,
+                        pa.array(bits, pa.binary()),
+                    ],
+                    names=["doc_id", "text_hash", "n", "class", "rare", "bits"],
                 )
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n long, class long, rare array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, n long, class long, rare array<long>, bits binary"
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(select, schema)
 
 
@@ -175,23 +183,36 @@ def shared_each(a: np.ndarray, n_a: int, others: list[np.ndarray], n_b: np.ndarr
     return np.add.reduceat(found, np.cumsum(n_b) - n_b, dtype=np.int64)
 
 
-def narrowed(probes: DataFrame, sets: DataFrame, value: str, shared: Callable[..., np.ndarray], percent: int) -> DataFrame:
-    """``probes`` without the others whose overlap, by ``shared`` on the column ``value``, is too small.
+def bitmaps(values: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_buffer(), np.uint64) for v in values]
+
+
+def shingle_sets(words: int) -> Callable[[pa.Array], list[np.ndarray]]:
+    def read(texts: pa.Array) -> list[np.ndarray]:
+        return [found[a:b] for _, bounds, found in shingles(texts, words) for a, b in zip(bounds[:-1], bounds[1:])]
+
+    return read
+
 
-    A probe (block, a, others) asks one class about others of one block.  A
-    task holds the sets of a block while its probes stream past, so a set
-    travels once per block and not once per pair.  A block that many ask about
-    is held by several tasks.
+def narrowed(
+    pairs: DataFrame, sets: DataFrame, blocks: int, read: Callable[[pa.Array], list[np.ndarray]],
+    shared: Callable[..., np.ndarray], percent: int,
+) -> DataFrame:
+    """The ``pairs`` (a, b) of classes whose overlap, by ``shared`` on what ``read`` makes of their values, is large enough.
+
+    ``sets`` holds (class, n, value).  A task holds the sets of a block of
+    ``b`` while those that ask about them stream past, so a set travels once
+    per block and not once per pair.  A block that many ask about is held by
+    several tasks.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[int, np.ndarray]] = {}
         place = None
         for batch in batches:
-            kept: list[tuple[int, int, list[int]]] = []
+            near: list[tuple[int, int]] = []
             columns = [batch.column(c).to_pylist() for c in ("block", "part", "class", "n", "others")]
-            for block, part, name, n, others, data in zip(*columns, batch.column(value)):
-                found = np.frombuffer(data.as_buffer(), np.uint64)
+            for block, part, name, n, others, found in zip(*columns, read(batch.column("value"))):
                 if (block, part) != place:
                     place, held = (block, part), {}
                 if others is None:
@@ -199,36 +220,46 @@ def narrowed(probes: DataFrame, sets: DataFrame, value: str, shared: Callable[..
                     continue
                 n_b = np.array([held[o][0] for o in others])
                 overlap = shared(found, n, [held[o][1] for o in others], n_b)
-                near = (100 + percent) * overlap >= percent * (n + n_b)
-                if near.any():
-                    kept.append((block, name, [o for o, is_near in zip(others, near) if is_near]))
-            if kept:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*kept), (pa.int64(), pa.int64(), pa.list_(pa.int64())))],
-                    names=["block", "a", "others"],
-                )
+                near += [(name, o) for o, fits in zip(others, (100 + percent) * overlap >= percent * (n + n_b)) if fits]
+            if near:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*near)], names=["a", "b"])
 
+    block = F.pmod(F.xxhash64("b"), F.lit(blocks)).alias("block")
+    probes = pairs.groupBy(block, "a").agg(F.collect_set("b").alias("others"))
     parts = probes.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PROBES).cast("int").alias("parts"))
-    sets = sets.select("class", "n", value)
     asking = probes.join(parts, "block").withColumn("part", F.expr("CAST(pmod(xxhash64(a), parts) AS INT)"))
     asking = asking.withColumnRenamed("a", "class").join(sets, "class")
-    wanted = probes.select("block", F.explode("others").alias("class")).distinct().join(parts, "block")
+    wanted = pairs.select(block, F.col("b").alias("class")).distinct().join(parts, "block")
     wanted = wanted.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).join(sets, "class")
     rows = wanted.unionByName(asking, allowMissingColumns=True).drop("parts").repartition("block", "part")
     rows = rows.sortWithinPartitions("block", "part", F.col("others").isNotNull())
-    return rows.mapInArrow(ask, "block long, a long, others array<long>")
+    return rows.mapInArrow(ask, "a long, b long")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose Jaccard similarity is at least ``percent`` per cent.
+class Comparison:
+    """Compares pairs of classes: first their bitmaps, then the shingles of those texts that are still needed."""
 
-    Cheapest where few different ``a`` meet many ``b``.  Repeated pairs count once.
-    """
-    block = F.pmod(F.xxhash64("b"), F.lit(max(1, sets.count() // BLOCK))).alias("block")
-    probes = saved(pairs.groupBy(block, "a").agg(F.collect_set("b").alias("others")), "probes")
-    near = saved(narrowed(probes, sets, "bits", most_shared_each, percent), "probes")
-    near = narrowed(near, sets, "shingles", shared_each, percent)
-    return near.select("a", F.explode("others").alias("b"))
+    def __init__(self, docs: DataFrame, rows: DataFrame, words: int, percent: int):
+        self.texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+        kinds = rows.where("n > 0").groupBy("class", "n").agg(
+            F.min("text_hash").alias("text_hash"), F.first("bits", ignorenulls=True).alias("bits"))
+        self.kinds = saved(kinds, "classes")
+        self.blocks = max(1, self.kinds.count() // BLOCK)
+        self.words, self.percent = words, percent
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose Jaccard similarity is at least ``percent`` per cent; repeated pairs count once.
+
+        Cheapest where few different ``a`` meet many ``b``.
+        """
+        pairs = saved(pairs.distinct(), "pairs")
+        bits = self.kinds.select("class", "n", F.col("bits").alias("value"))
+        near = saved(narrowed(pairs, bits, self.blocks, bitmaps, most_shared_each, self.percent), "near")
+        wanted = near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "class")
+        wanted = self.kinds.select("class", "n", "text_hash").join(wanted, "class")
+        texts = self.texts.join(wanted, "text_hash").groupBy("class", "n").agg(F.first("text").alias("value"))
+        texts = saved(texts, "texts")
+        return saved(narrowed(near, texts, self.blocks, shingle_sets(self.words), shared_each, self.percent), "links")
 
 
 def ungrouped(tiles: DataFrame, links: DataFrame) -> DataFrame:
@@ -256,40 +287,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     links with nothing.  Rows that repeat an id are rows of their own; a null
     id is never the smallest.  Other columns are ignored.
     """
-    rows = saved(rare_shingles(docs.select("doc_id", "text"), words, percent), "shingles")
-    classes = rows.where("n > 0").groupBy("class", "n").agg(F.first("rare").alias("rare"))
-    shared = classes.select("class", "n", F.explode("rare").alias("shingle"))
-    shared = shared.withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("others > 1")
+    docs = docs.select("doc_id", "text")
+    rows = saved(rare_shingles(docs, words, percent), "shingles")
+    comparison = Comparison(docs, rows, words, percent)
+    several = lambda w: F.min("class").over(w) < F.max("class").over(w)
+    shared = rows.where("size(rare) > 0").select("class", "n", F.explode("rare").alias("shingle"))
+    shared = shared.withColumn("several", several(Window.partitionBy("shingle"))).where("several")
     # Sizes within the threshold of each other lie in the same or the next band.
     band_of = lambda n: F.floor(F.log(n) / float(np.log(100 / percent)) + 1e-9)
     band = band_of(F.col("n"))
     tiles = shared.select("class", "n", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
+    tiles = tiles.dropDuplicates(["shingle", "band", "class"])
     tile = Window.partitionBy("shingle", "band")
-    tiles = tiles.withColumn("others", F.count(F.lit(1)).over(tile)).where("others > 1")
-    tiles = saved(tiles.withColumn("leader", F.min(F.struct("n", "class")).over(tile)).drop("others"), "tiles")
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, bounds, found in shingles(batch.column("text"), words):
-                lists = [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("class").slice(first, len(lists)), pa.array([len(x) for x in lists], pa.int64()),
-                        pa.array([bitmap(x).tobytes() for x in lists], pa.binary()),
-                        pa.array([x.tobytes() for x in lists], pa.binary()),
-                    ],
-                    names=["class", "n", "bits", "shingles"],
-                )
-
-    wanted = rows.join(tiles.select("class").distinct(), "class").groupBy("class").agg(F.min("text_hash").alias("text_hash"))
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(wanted, "text_hash").select("class", "text")
-    sets = texts.mapInArrow(collect, "class long, n long, bits binary, shingles binary")
-    sets = saved(sets.dropDuplicates(["class"]), "sets")
+    tiles = tiles.withColumn("members", F.count(F.lit(1)).over(tile)).where("members > 1")
+    tiles = saved(tiles.withColumn("leader", F.min(F.struct("n", "class")).over(tile)), "tiles")
 
     # First every member of a tile is compared with the tile's smallest.
     close = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     led = tiles.where((F.col("class") != F.col("leader.class")) & close(F.col("n"), F.col("leader.n")))
-    links = saved(similar_pairs(led.select(F.col("leader.class").alias("a"), F.col("class").alias("b")), sets, percent), "links")
+    links = comparison.similar(led.select(F.col("leader.class").alias("a"), F.col("class").alias("b")))
+    tiles = tiles.where("members > 2")  # a tile of two is done
 
     # Then members that are not connected with most of their tile yet are compared with one
     # of those, a different one in each tile; whoever has many links finds one soon.
@@ -299,12 +316,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
         main = apart.where("group = largest").groupBy("shingle", "band").agg(F.min_by(F.struct("n", "class"), pick).alias("leader"))
         tried = apart.where("group <> largest").join(main, ["shingle", "band"]).where(close(F.col("n"), F.col("leader.n")))
         tried = tried.select(F.col("leader.class").alias("a"), F.col("class").alias("b"))
-        links = links.union(saved(similar_pairs(tried, sets, percent), "links"))
+        links = links.union(comparison.similar(tried))
 
     # Last, every pair of a tile that is still apart: members of its largest group meet only the
     # others.  In busy tiles a pair counts only if they share no earlier shingle.
     apart = ungrouped(tiles, links)
-    busy = apart.where(F.col("left") > BUSY).join(classes.select("class", "rare"), "class")
+    busy = apart.where(F.col("left") > BUSY)
+    rare = rows.where("size(rare) > 0").join(busy.select("class").distinct(), "class").groupBy("class").agg(F.first("rare").alias("rare"))
+    busy = busy.join(rare, "class")
     apart = busy.unionByName(apart.where(F.col("left") <= BUSY), allowMissingColumns=True)
     apart = apart.withColumn("earlier", F.expr("slice(rare, 1, CAST(array_position(rare, shingle) AS INT) - 1)"))
     x, y = apart.where("group <> largest").alias("x"), apart.alias("y")
@@ -313,9 +332,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     new &= (F.col("x.band") == band_of(F.greatest("x.n", "y.n"))) & ~F.coalesce(F.arrays_overlap("x.earlier", "y.rare"), F.lit(False))
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band")) & new)
     rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
-    more = saved(similar_pairs(rest, sets, percent), "links")
-
-    groups = components(links.union(more)).toDF("class", "group")
+    groups = components(links.union(comparison.similar(rest))).toDF("class", "group")
     rows = rows.select("doc_id", "n", "class").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     first = rows.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("first_id"))
     own = F.when(F.col("n") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
