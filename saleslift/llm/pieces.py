@@ -31,7 +31,7 @@ MARK = "▁"
 #: Words, and pairs of pieces, that a Python worker remembers at a time.
 CACHED = 500_000
 #: Bytes of text whose different words are encoded together, and of the longest such word.
-TOGETHER, LONGEST = 1 << 21, 64
+TOGETHER, LONGEST = 1_000_000, 64
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -284,8 +284,9 @@ class WordLattices:
             left = np.flatnonzero((sizes[:reached] == end) | ~inner[np.minimum(starts[:reached] + end, len(data) - 1)])
             stop = starts[left] + end
             possible = self.endings[data[stop - 2], data[stop - 1]]
+            present = int(np.bitwise_or.reduce(possible, initial=np.uint64(0)))
             for size in self.lengths:
-                if size > end:
+                if size > end or not present >> size & 1:
                     continue
                 tried = np.flatnonzero(possible & np.uint64(1 << size))
                 name = hashed(stop[tried] - size, stop[tried])
