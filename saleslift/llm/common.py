@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslift.session import shared_dir
@@ -18,10 +20,33 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/saleslift/llm/{name}-{uuid.uuid4().hex}"
+    for paths in _watching:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+_watching: list[list[str]] = []
+
+
+@contextmanager
+def tables_saved() -> Iterator[list[str]]:
+    """The paths of all tables that :func:`saved` writes while the context is open."""
+    paths: list[str] = []
+    _watching.append(paths)
+    try:
+        yield paths
+    finally:
+        _watching[:] = [w for w in _watching if w is not paths]
+
+
+def remove_tables(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Delete tables that :func:`saved` wrote, once nothing reads them any more."""
+    for path in paths:
+        at = spark._jvm.org.apache.hadoop.fs.Path(path)
+        at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def uniform(*keys: Column | str) -> Column:
     """A repeatable number strictly between 0 and 1 from the values of ``keys``."""
     bits = F.shiftrightunsigned(F.xxhash64(*keys), 12).cast("double")

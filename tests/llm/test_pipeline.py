@@ -70,3 +70,10 @@ def test_encoding_keeps_every_row(spark, docs, made_up):
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_empty_tables(spark, docs, made_up, name, stage):
     assert stage(spark, docs.limit(0), made_up).count() == 0
+
+
+def test_all_stages_in_turn(spark, made_up):
+    """Each stage reads what the one before wrote, though the tables saved in between are gone."""
+    coded = corpus_pipeline.run(spark, made_up)
+    found = {r.doc_id for r in coded.select("doc_id").collect()}
+    assert 400 < len(found) <= 482 and not any(i % 5 == 0 for i in found if i < 600)
