@@ -4,15 +4,40 @@ Five stages, each a function of (spark, docs, root) over all that the stage
 before it kept.  All but the last return the columns of ``documents``; each
 result is written as Parquet and read again, so a later stage never
 recomputes an earlier one.
+
+On its way a stage saves tables of its own, which its result still reads.  The
+next stage removes them, so write a stage's result before you call the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslift.llm import jaccard, jobs, mixing, pieces, repeats, toxicity
-from saleslift.llm.common import saved
+from saleslift.llm.common import remove_tables, saved, tables_saved
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Tables that the last stage saved on its way.
+_between: list[str] = []
+
+
+def stage(work: Stage) -> Stage:
+    """``work`` as a stage that removes what the stage before it saved on its way."""
+
+    @wraps(work)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        remove_tables(spark, _between)
+        _between.clear()
+        with tables_saved() as paths:
+            out = work(spark, docs, root)
+        _between.extend(paths)
+        return out
+
+    return run_stage
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -20,6 +45,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
 
 
+@stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't mark as toxic.
 
@@ -30,6 +56,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return scored.where("score < 0.5").select("row.*")
 
 
+@stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group with similar word shingles: that of the smallest id.
 
@@ -44,6 +71,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return kept.where("copies = 1").union(repeated).select("row.*")
 
 
+@stage
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages of more than 50 words that occur anywhere else.
 
@@ -59,6 +87,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return kept.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
+@stage
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as a mix of 150% of the corpus takes them, sources weighted 5, 2, 1 in turn.
 
@@ -72,6 +101,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return mixed.select("row.*")
 
 
+@stage
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with the piece ids of their whole text in ``piece_ids``, which replaces a column of that name.
 
@@ -92,6 +122,6 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the ``documents`` of a folder."""
     docs = jobs.table(spark, root, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, root), name.replace(" ", "-"))
+    for name, work in STAGES:
+        docs = saved(work(spark, docs, root), name.replace(" ", "-"))
     return docs
