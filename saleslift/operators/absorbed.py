@@ -37,20 +37,39 @@ class AbsorbedFit:
     std_errors: list[float | None]
 
 
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of whole units, about a batch at a time.
+
+    The rows of a unit follow each other, but need not lie in one batch.
+    """
+    begun: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        unit = batch.column("unit").to_numpy()
+        cut = int(np.searchsorted(unit, unit[-1]))
+        if unit[-1] != last and (begun or cut):
+            yield pa.Table.from_batches([*begun, batch.slice(0, cut)])
+            begun = []
+        begun.append(batch.slice(cut))
+        last = unit[-1]
+    if begun:
+        yield pa.Table.from_batches(begun)
+
+
 class Units:
-    """The rows of whole units in a batch, each column less its mean over the unit."""
+    """The rows of whole units, each column less its mean over the unit."""
 
-    def __init__(self, rows: pa.ListArray, periods: np.ndarray):
-        sizes = rows.value_lengths().to_numpy()
-        flat = rows.flatten()
+    def __init__(self, rows: pa.Table, periods: np.ndarray, width: int):
+        _, self.first, self.unit, sizes = np.unique(
+            rows.column("unit").to_numpy(), return_index=True, return_inverse=True, return_counts=True)
         self.count = len(sizes)
-        self.unit = np.repeat(np.arange(self.count), sizes)
         self.size = sizes.astype(float)
-        self.period = np.searchsorted(periods, flat.field(0).to_numpy())
-        values = np.column_stack([flat.field(i).to_numpy() for i in range(1, flat.type.num_fields)])
+        self.period = np.searchsorted(periods, rows.column("period").to_numpy())
+        values = np.column_stack([rows.column(f"v{i}").to_numpy() for i in range(width)])
         # Taken from the unit's first row, a column that is constant in the unit becomes 0 exactly.
-        first = np.cumsum(sizes) - sizes
-        self.values = self.centred(values - values[first[self.unit]])
+        self.values = self.centred(values - values[self.first[self.unit]])
 
     def centred(self, values: np.ndarray) -> np.ndarray:
         return values - (self.sums(values) / self.size[:, None])[self.unit]
@@ -70,15 +89,14 @@ def _period_sums(series: DataFrame, periods: np.ndarray, width: int) -> tuple[np
 
     def reduce_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, products = np.zeros((n, n + width)), np.zeros(width * width)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                units = Units(batch.column("rows").slice(start, 1024), periods)
-                held = np.zeros((units.count, n))
-                np.add.at(held, (units.unit, units.period), 1)
-                system[:, :n] += np.diag(held.sum(axis=0)) - held.T @ (held / units.size[:, None])
-                for i, column in enumerate(units.values.T):
-                    system[:, n + i] += np.bincount(units.period, column, minlength=n)
-                products += (units.values.T @ units.values).ravel()
+        for rows in whole_units(batches):
+            units = Units(rows, periods, width)
+            held = np.zeros((units.count, n))
+            np.add.at(held, (units.unit, units.period), 1)
+            system[:, :n] += np.diag(held.sum(axis=0)) - held.T @ (held / units.size[:, None])
+            for i, column in enumerate(units.values.T):
+                system[:, n + i] += np.bincount(units.period, column, minlength=n)
+            products += (units.values.T @ units.values).ravel()
         yield rows_of({-1: products, **dict(enumerate(system))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +114,7 @@ def _period_sums(series: DataFrame, periods: np.ndarray, width: int) -> tuple[np
             names=["period", "sums"])
 
     schema = "period int, sums array<double>"
-    added = series.select("rows").mapInArrow(reduce_units, schema).repartition("period").mapInArrow(add, schema)
+    added = series.mapInArrow(reduce_units, schema).repartition("period").mapInArrow(add, schema)
     found = {r["period"]: r["sums"] for r in added.collect()}
     system = np.array([found[i] for i in range(n)])
     return system[:, :n], system[:, n:], np.array(found[-1]).reshape(width, width)
@@ -107,16 +125,16 @@ def _scores(series: DataFrame, periods: np.ndarray, effects: np.ndarray, slopes:
     k = len(slopes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = Units(batch.column("rows"), periods)
+        for rows in whole_units(batches):
+            units = Units(rows, periods, k + 1)
             left = units.values - units.centred(effects[units.period])
             error = left[:, k] - left[:, :k] @ slopes
             sums = units.sums(left[:, :k] * error[:, None])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(cluster), *[pa.array(s) for s in sums.T]], names=["cluster", *[f"g{i}" for i in range(k)]])
+                [rows.column(cluster).combine_chunks().take(pa.array(units.first)), *[pa.array(s) for s in sums.T]], names=["cluster", *[f"g{i}" for i in range(k)]])
 
     kind = series.schema[cluster].dataType.simpleString()
-    scores = series.select(cluster, "rows").mapInArrow(score, f"cluster {kind}, " + ", ".join(f"g{i} double" for i in range(k)))
+    scores = series.mapInArrow(score, f"cluster {kind}, " + ", ".join(f"g{i} double" for i in range(k)))
     scores = scores.groupBy("cluster").agg(*[F.sum(f"g{i}").alias(f"g{i}") for i in range(k)])
     pairs = [F.sum(F.col(f"g{i}") * F.col(f"g{j}")) for i in range(k) for j in range(k)]
     return np.array(scores.agg(*pairs).first(), dtype=float).reshape(k, k)
@@ -134,7 +152,9 @@ def absorbed_least_squares(
     values = [F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate([*features, label])]
     series = rows.groupBy(*unit).agg(F.collect_list(F.struct(F.unix_date(period).alias("period"), *values)).alias("rows"))
     series = series.select(cluster, "rows").checkpoint(eager=True)  # read for the slopes and for their errors
-    seen = series.select(F.explode("rows.period").alias("period")).groupBy("period").count().collect()
+    # Tasks read rows and not whole units at a time, so what they hold doesn't grow with the number of units.
+    series = series.withColumn("unit", F.monotonically_increasing_id()).select("unit", cluster, F.inline("rows"))
+    seen = series.groupBy("period").count().collect()
     n, k = sum(r["count"] for r in seen), len(features)
     undetermined = AbsorbedFit(n, [None] * k, [None] * k)
     if not n:

@@ -7,9 +7,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from saleslift.operators import absorbed
 from saleslift.operators.absorbed import absorbed_least_squares
 from saleslift.operators.mixed import group_table, summarize_groups
 from saleslift.plans import drivers, ingest, store, weekly
@@ -58,6 +60,17 @@ def test_absorbed_intercepts_equal_dummy_columns(spark):
     assert fit.slopes == pytest.approx(b, rel=1e-9) and fit.std_errors == pytest.approx(se, rel=1e-9)
 
 
+def test_tasks_hold_few_rows_of_many_units():
+    """6,000 made-up units of 12 weeks, more than one batch holds; some lie in two batches."""
+    unit = np.repeat(np.arange(6000), 12)
+    rows = pa.RecordBatch.from_pydict({"unit": unit})
+    held = [t.num_rows for t in absorbed.whole_units(rows.slice(at, 10000) for at in range(0, 72000, 10000))]
+    assert sum(held) == 72000 and max(held) < 10012 and all(n % 12 == 0 for n in held)
+    # A unit of several batches stays whole, and so does the one after it.
+    long = pa.RecordBatch.from_pydict({"unit": np.repeat([1, 2, 3], [25, 20, 1])})
+    assert [t.num_rows for t in absorbed.whole_units(long.slice(at, 5) for at in range(0, 46, 5))] == [25, 20, 1]
+
+
 def test_absorbed_intercepts_that_explain_a_feature(spark):
     """Made-up features that depend on the week alone, on the unit alone, or on each other."""
     rows = _panel(np.random.default_rng(4))
