@@ -134,6 +134,21 @@ def test_long_words_are_encoded_like_short_ones():
     assert found == [library.encode(t) for t in texts]
 
 
+def test_tried_pairs_of_pieces_take_fixed_room(monkeypatch):
+    """Pairs drawn at random, first with a slot for each and then with four slots for all."""
+    lattices = pieces.PieceTransducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).lattices
+    room = lattices.pairs.nbytes
+    left, right = np.random.default_rng(6).choice(list(lattices.pieces), (2, 3000))
+    name = lattices.pieces
+    expected = [lattices.model.merged(name[a] + name[b]) == [name[a], name[b]] for a, b in zip(left.tolist(), right.tolist())]
+    for slots in (None, 4):
+        if slots:
+            monkeypatch.setattr(pieces, "_PAIRS", np.uint64(slots - 1))
+        for _ in range(2):
+            assert lattices.may_follow(left, right).tolist() == expected
+    assert lattices.pairs.nbytes == room
+
+
 def test_ids_that_are_no_text():
     model = pieces.transducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert model.decode_column(pa.array([[model.bytes[0xC3]], None, [], [model.bytes[65]]], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", "", "", "A"]
