@@ -75,6 +75,21 @@ def test_remove_repeats(docs, texts, crowd, monkeypatch):
         )
 
 
+def test_only_segments_around_shared_anchors_are_kept(spark, monkeypatch):
+    """Made-up texts of random letters, two of which share a passage."""
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared = letters(300)
+    docs = spark.createDataFrame([(i, letters(4000) + (shared if i < 2 else "")) for i in range(20)], "doc_id long, text string")
+    tables = {}
+    save = repeats.saved
+    monkeypatch.setattr(repeats, "saved", lambda df, name: tables.setdefault(name, save(df, name)))
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs, length=100).collect()}
+    assert removed == {i: 300 if i < 2 else 0 for i in range(20)}
+    kept = tables["segments"]
+    assert {r.doc_id for r in kept.select("doc_id").distinct().collect()} == {0, 1} and kept.count() < 40
+
+
 def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
     """Made-up words: shared passages of 51 short words go; 50 words, and two shorter passages side by side, stay."""
     rng = random.Random(5)
