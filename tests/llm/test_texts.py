@@ -90,6 +90,24 @@ def test_only_segments_around_shared_anchors_are_kept(spark, monkeypatch):
     assert {r.doc_id for r in kept.select("doc_id").distinct().collect()} == {0, 1} and kept.count() < 40
 
 
+def test_segments_around_a_very_common_anchor_are_spread_over_tasks(spark, monkeypatch):
+    """Made-up copies of one text, too short for a second anchor."""
+    text = "".join(random.Random(5).choices("abcdefgh ", k=400))
+    rows = spark.sparkContext.parallelize([(i, text) for i in range(801)], 2)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tables = {}
+    save = repeats.saved
+    monkeypatch.setattr(repeats, "saved", lambda df, name: tables.setdefault(name, save(df, name)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert removed == dict.fromkeys(range(801), 400)
+    written = [r["count"] for r in tables["segments"].groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 801 and max(written) < 200
+
+
 def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
     """Made-up words: shared passages of 51 short words go; 50 words, and two shorter passages side by side, stay."""
     rng = random.Random(5)
